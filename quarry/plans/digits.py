@@ -141,3 +141,40 @@ def export_model_weights(spark: SparkSession, folder: str) -> DataFrame:
     """The trained classifier's parameters, one row per tensor."""
     result = train_model(spark, folder, world_size=1)
     return T.weights_table(spark, result.params)
+
+
+# --- reference SQL (DuckDB) over ``digit_images`` -------------------------------
+
+LOAD_IMAGE_SPLIT_SQL = "SELECT image_id, label, pixels FROM digit_images WHERE split = 'train'"
+
+NORMALIZE_PIXELS_SQL = """
+SELECT image_id, label, list_transform(pixels, lambda p: (p / 255.0 - 0.1307) / 0.3081) AS values
+FROM digit_images WHERE split = 'train'
+"""
+
+FIRST_N_IMAGES_SQL = """
+SELECT image_id, label, pixels FROM digit_images WHERE split = 'train' ORDER BY image_id LIMIT 1000
+"""
+
+VALIDATE_DIGIT_IMAGES_SQL = """
+WITH r AS (SELECT *, count(*) OVER (PARTITION BY image_id) AS copies FROM digit_images)
+SELECT image_id, CASE
+    WHEN pixels IS NULL OR len(pixels) <> 784 THEN 'pixels_shape'
+    WHEN list_bool_or(list_transform(pixels, lambda p: p IS NULL OR p < 0 OR p > 255)) THEN 'pixel_range'
+    WHEN label IS NULL OR label < 0 OR label > 9 THEN 'label_range'
+    WHEN split IS NULL OR split NOT IN ('train', 'test') THEN 'split_value'
+    WHEN copies > 1 THEN 'duplicate_id' END AS reason
+FROM r WHERE reason IS NOT NULL
+"""
+
+LABEL_DISTRIBUTION_SQL = """
+SELECT split, label, count(*) AS images,
+       count(*) / sum(count(*)) OVER (PARTITION BY split) AS share
+FROM digit_images GROUP BY split, label
+"""
+
+PIXEL_MEAN_STD_SQL = """
+WITH p AS (SELECT unnest(pixels) / 255.0 AS v, image_id FROM digit_images WHERE split = 'train')
+SELECT (SELECT count(*) FROM digit_images WHERE split = 'train') AS images,
+       count(v) AS pixel_values, avg(v) AS mean, stddev_pop(v) AS std FROM p
+"""

@@ -268,3 +268,139 @@ def dashboard_stats(spark: SparkSession, folder: str, span_s: int = 1800) -> Dat
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# --- reference SQL (DuckDB) -----------------------------------------------------
+# Brute force: every grid time is joined with every sample of its window and
+# the window's samples are ordered explicitly, independent of the pair
+# expansion the Spark jobs use.  Times are epoch microseconds.
+
+def _duck_rates(mode_filter: str) -> str:
+    return f"""
+s AS (SELECT DISTINCT instance, cpu, mode, epoch_us(ts) AS us, value FROM cpu_samples
+      WHERE NOT isnan(value) {mode_filter}),
+g AS (SELECT DISTINCT instance, cpu, mode, (us // 30000000 + k) * 30000000 AS t
+      FROM s, range(0, 11) r(k)),
+w AS (SELECT g.instance, g.cpu, g.mode, g.t, s.us, s.value FROM g JOIN s
+      ON s.instance = g.instance AND s.cpu = g.cpu AND s.mode = g.mode
+      AND s.us > g.t - 300000000 AND s.us <= g.t),
+p AS (SELECT *, lag(value) OVER (PARTITION BY instance, cpu, mode, t ORDER BY us) AS pv FROM w),
+r AS (SELECT instance, cpu, mode, t,
+             sum(CASE WHEN pv IS NULL THEN 0 WHEN value < pv THEN value ELSE value - pv END)
+               / ((max(us) - min(us)) / 1e6) AS rate
+      FROM p GROUP BY instance, cpu, mode, t HAVING count(*) >= 2)"""
+
+
+CPU_UTILIZATION_PANEL_SQL = f"""
+WITH {_duck_rates("AND mode = 'idle'")}
+SELECT instance, make_timestamp(t) AS t, 100 * (1 - avg(rate)) AS value FROM r GROUP BY instance, t
+"""
+
+CPU_COUNTER_RATE_SQL = f"""
+WITH {_duck_rates("")}
+SELECT instance, cpu, mode, make_timestamp(t) AS t, rate FROM r
+"""
+
+CPU_MODE_BREAKDOWN_SQL = f"""
+WITH {_duck_rates("")}
+SELECT instance, mode, make_timestamp(t) AS t, 100 * avg(rate) AS percent FROM r
+GROUP BY instance, mode, t
+"""
+
+CLUSTER_CPU_UTILIZATION_SQL = f"""
+WITH {_duck_rates("AND mode = 'idle'")}
+SELECT make_timestamp(t) AS t, 100 * (1 - avg(rate)) AS value FROM r GROUP BY t
+"""
+
+_DUCK_MEMORY_LATEST = """
+s AS (SELECT DISTINCT metric, instance, epoch_us(ts) AS us, value FROM node_memory_samples),
+g AS (SELECT DISTINCT metric, instance, (us // 30000000 + k) * 30000000 AS t
+      FROM s, range(0, 11) r(k)),
+v AS (SELECT g.metric, g.instance, g.t, arg_max(s.value, s.us) AS value, max(s.us) AS sample_us
+      FROM g JOIN s ON s.metric = g.metric AND s.instance = g.instance
+      AND s.us > g.t - 300000000 AND s.us <= g.t
+      GROUP BY g.metric, g.instance, g.t)"""
+
+INSTANT_VECTOR_GRID_SQL = f"""
+WITH {_DUCK_MEMORY_LATEST}
+SELECT metric, instance, make_timestamp(t) AS t, value, make_timestamp(sample_us) AS sample_ts
+FROM v WHERE NOT isnan(value)
+"""
+
+MEMORY_UTILIZATION_PANEL_SQL = f"""
+WITH {_DUCK_MEMORY_LATEST},
+pv AS (SELECT instance, t,
+              max(value) FILTER (WHERE metric = '{MEM_AVAILABLE}') AS a,
+              max(value) FILTER (WHERE metric = '{MEM_TOTAL}') AS tot
+       FROM v WHERE NOT isnan(value) GROUP BY instance, t)
+SELECT instance, make_timestamp(t) AS t, CASE WHEN tot <> 0 THEN 100 * (1 - a / tot) END AS value
+FROM pv WHERE a IS NOT NULL AND tot IS NOT NULL
+"""
+
+_DUCK_CONTAINERS = """
+c AS (SELECT DISTINCT coalesce(namespace, '') AS namespace, coalesce(pod, '') AS pod,
+             coalesce(container, '') AS container, instance, epoch_us(ts) AS us, value
+      FROM container_memory_samples)"""
+
+POD_MEMORY_BY_NAMESPACE_SQL = f"""
+WITH {_DUCK_CONTAINERS},
+s AS (SELECT * FROM c WHERE container <> '' AND pod <> ''),
+g AS (SELECT DISTINCT namespace, pod, container, instance, (us // 30000000 + k) * 30000000 AS t
+      FROM s, range(0, 11) r(k)),
+v AS (SELECT g.namespace, g.pod, g.container, g.instance, g.t, arg_max(s.value, s.us) AS value
+      FROM g JOIN s ON s.namespace = g.namespace AND s.pod = g.pod AND s.container = g.container
+      AND s.instance = g.instance AND s.us > g.t - 300000000 AND s.us <= g.t
+      GROUP BY ALL)
+SELECT namespace, make_timestamp(t) AS t, sum(value) / 1048576 AS value_mib FROM v
+WHERE NOT isnan(value) GROUP BY namespace, t
+"""
+
+TOP_POD_MEMORY_PANEL_SQL = f"""
+WITH {_DUCK_CONTAINERS},
+now AS (SELECT max(us) // 30000000 * 30000000 AS t FROM c),
+v AS (SELECT namespace, pod, container, instance, arg_max(value, us) AS value
+      FROM c, now WHERE container <> '' AND pod <> '' AND us > now.t - 300000000 AND us <= now.t
+      GROUP BY ALL)
+SELECT namespace, pod, sum(value) / 1048576 AS value FROM v WHERE NOT isnan(value)
+GROUP BY namespace, pod ORDER BY value DESC, namespace, pod LIMIT 20
+"""
+
+COUNTER_RESET_EVENTS_SQL = """
+WITH s AS (SELECT DISTINCT instance, cpu, mode, ts, value FROM cpu_samples WHERE NOT isnan(value)),
+p AS (SELECT *, lag(value) OVER (PARTITION BY instance, cpu, mode ORDER BY ts) AS pv FROM s)
+SELECT instance, cpu, mode, count(*) AS resets, min(ts)::TIMESTAMP AS first_reset_ts FROM p
+WHERE value < pv GROUP BY instance, cpu, mode
+"""
+
+STALE_SERIES_REPORT_SQL = f"""
+WITH {_DUCK_CONTAINERS},
+e AS (SELECT max(us) AS us FROM c),
+l AS (SELECT namespace, pod, container, instance, max(us) AS last_us, arg_max(value, us) AS last_value
+      FROM c WHERE NOT isnan(value) GROUP BY ALL)
+SELECT namespace, pod, container, instance, make_timestamp(last_us) AS last_ts, last_value
+FROM l, e WHERE e.us - l.last_us > 300000000
+"""
+
+SCRAPE_GAP_REPORT_SQL = """
+WITH t AS (SELECT DISTINCT instance, epoch_us(ts) AS us FROM cpu_samples),
+p AS (SELECT instance, lag(us) OVER (PARTITION BY instance ORDER BY us) AS s, us AS e FROM t)
+SELECT instance, make_timestamp(s) AS gap_start, make_timestamp(e) AS gap_end,
+       CAST(round((e - s) / 30000000.0) AS BIGINT) - 1 AS missed
+FROM p WHERE s IS NOT NULL AND e - s > 45000000
+"""
+
+SELECT_METRIC_SERIES_SQL = """
+WITH e AS (SELECT max(ts) AS ts FROM container_memory_samples)
+SELECT coalesce(namespace, '') AS namespace, coalesce(pod, '') AS pod,
+       coalesce(container, '') AS container, instance, c.ts::TIMESTAMP AS ts, value
+FROM container_memory_samples c, e
+WHERE c.ts > e.ts - INTERVAL 30 MINUTE AND c.ts <= e.ts
+  AND coalesce(container, '') <> '' AND coalesce(pod, '') <> ''
+"""
+
+CONTAINER_SAMPLE_INGEST_SQL = """
+SELECT DISTINCT coalesce(namespace, '') AS namespace, coalesce(pod, '') AS pod,
+       coalesce(container, '') AS container, instance, ts::TIMESTAMP AS ts, value
+FROM container_memory_samples
+"""
+

@@ -309,3 +309,215 @@ def movie_sql_analysis(spark: SparkSession, folder: str) -> DataFrame:
     """The per-genre relation behind the SQL analysis (one row per cleaned row and tag)."""
     tagged, _ = movie_sql_analysis_job(spark, folder)
     return tagged
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------
+# The same results stated in DuckDB SQL over the raw table ``movie_catalog``,
+# used by the tests as an independent check.  Means are rounded half-up from
+# exact integer sums (in units of 1e-10), since DuckDB averages decimals in
+# floating point.
+
+def _duck_mean(col: str, places: int) -> str:
+    num = f"sum(CAST(round({col} * 1e10) AS HUGEINT))"
+    den = f"(count({col}) * CAST(1e{10 - places} AS HUGEINT))"
+    return (f"CASE WHEN count({col}) > 0 THEN CAST(sign({num}) * ((2 * abs({num}) + {den}) "
+            f"// (2 * {den})) AS DOUBLE) / 1e{places} END")
+
+
+_DUCK_YEAR = ("CASE WHEN regexp_full_match(trim(year, ' '), "
+              "'[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') "
+              "THEN TRY_CAST(trunc(TRY_CAST(trim(year, ' ') AS DECIMAL(38,10))) AS INTEGER) END")
+_DUCK_KEPT = ("genres IS NOT NULL AND year IS NOT NULL AND rating_score IS NOT NULL "
+              "AND NOT isnan(rating_score)")
+_DUCK_CLEAN = f"""
+clean AS (
+  SELECT movie_id, title, original_title, {_DUCK_YEAR} AS year, rating_score,
+         TRY_CAST(trunc(rating_count) AS BIGINT) AS rating_count, collect_count, genres,
+         coalesce(directors, '未知导演') AS directors, coalesce(countries, '未知地区') AS countries,
+         coalesce(summary, '暂无简介') AS summary
+  FROM movie_catalog WHERE {_DUCK_KEPT})"""
+
+
+def _duck_tags(col: str) -> str:
+    return (f"unnest(list_filter(list_transform(string_split({col}, '/'), "
+            f"lambda x: trim(x, ' ')), lambda x: x <> ''))")
+
+
+_DUCK_MEASURES = (f"count(*) AS movie_count, {_duck_mean('rating_score', 3)} AS avg_rating, "
+                  f"{_duck_mean('rating_count', 1)} AS avg_rating_count")
+
+GENRE_STATS_SQL = f"""
+WITH {_DUCK_CLEAN},
+tagged AS (SELECT *, {_duck_tags('genres')} AS genre FROM clean)
+SELECT genre, {_DUCK_MEASURES} FROM tagged GROUP BY genre HAVING count(*) >= 100
+ORDER BY movie_count DESC, genre LIMIT 15
+"""
+
+GENRE_STATS_COERCED_SQL = f"""
+WITH parsed AS (
+  SELECT movie_id, genres,
+         CASE WHEN regexp_full_match(trim(year, ' '), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
+              THEN TRY_CAST(trim(year, ' ') AS DECIMAL(38,10)) END AS year_num,
+         CASE WHEN NOT isnan(rating_score) THEN rating_score END AS rating_score,
+         TRY_CAST(trunc(rating_count) AS BIGINT) AS rating_count
+  FROM movie_catalog),
+tagged AS (SELECT *, {_duck_tags('genres')} AS genre FROM parsed
+           WHERE genres IS NOT NULL AND year_num IS NOT NULL AND rating_score IS NOT NULL)
+SELECT genre, count(movie_id) AS movie_count, {_duck_mean('rating_score', 3)} AS avg_rating,
+       {_duck_mean('rating_count', 1)} AS avg_rating_count
+FROM tagged GROUP BY genre HAVING count(movie_id) >= 100
+ORDER BY movie_count DESC, genre LIMIT 15
+"""
+
+YEARLY_TREND_SQL = f"""
+WITH {_DUCK_CLEAN}
+SELECT year, {_DUCK_MEASURES} FROM clean WHERE year BETWEEN 2000 AND 2021
+GROUP BY year ORDER BY year
+"""
+
+TOP_RATED_MOVIES_SQL = f"""
+WITH {_DUCK_CLEAN}
+SELECT title, original_title, year, rating_score, rating_count, collect_count FROM clean
+WHERE rating_count >= 5000
+ORDER BY rating_score DESC, rating_count DESC, movie_id, title NULLS FIRST,
+         original_title NULLS FIRST, year NULLS FIRST, collect_count NULLS FIRST
+LIMIT 10
+"""
+
+TOP_MOVIES_PER_GENRE_SQL = f"""
+WITH {_DUCK_CLEAN},
+tagged AS (SELECT *, {_duck_tags('genres')} AS genre FROM clean),
+ranked AS (SELECT genre, title, original_title, year, rating_score, rating_count,
+                  CAST(row_number() OVER (PARTITION BY genre ORDER BY rating_score DESC,
+                      rating_count DESC NULLS LAST, movie_id, title NULLS FIRST,
+                      original_title NULLS FIRST, year NULLS FIRST) AS INTEGER) AS rank_in_genre
+           FROM tagged)
+SELECT genre, rank_in_genre, title, original_title, year, rating_score, rating_count
+FROM ranked WHERE rank_in_genre <= 3
+"""
+
+GENRE_YEARLY_TREND_SQL = f"""
+WITH {_DUCK_CLEAN},
+tagged AS (SELECT *, {_duck_tags('genres')} AS genre FROM clean)
+SELECT genre, year, {_DUCK_MEASURES} FROM tagged WHERE year BETWEEN 2000 AND 2021
+GROUP BY genre, year
+"""
+
+COUNTRY_STATS_SQL = f"""
+WITH {_DUCK_CLEAN},
+tagged AS (SELECT *, {_duck_tags('countries')} AS country FROM clean)
+SELECT country, {_DUCK_MEASURES} FROM tagged GROUP BY country
+"""
+
+DIRECTOR_STATS_SQL = f"""
+WITH {_DUCK_CLEAN},
+tagged AS (SELECT *, {_duck_tags('directors')} AS director FROM clean)
+SELECT director, count(*) AS movie_count, {_duck_mean('rating_score', 3)} AS avg_rating
+FROM tagged GROUP BY director
+"""
+
+DUPLICATE_MOVIE_IDS_SQL = """
+WITH versions AS (SELECT DISTINCT * FROM movie_catalog)
+SELECT r.movie_id, r.rows, v.versions
+FROM (SELECT movie_id, count(*) AS rows FROM movie_catalog GROUP BY movie_id HAVING count(*) > 1) r
+JOIN (SELECT movie_id, count(*) AS versions FROM versions GROUP BY movie_id) v USING (movie_id)
+"""
+
+MOVIE_QUARANTINE_SQL = """
+SELECT *, CASE WHEN genres IS NULL THEN 'genres_missing'
+               WHEN year IS NULL THEN 'year_missing'
+               WHEN rating_score IS NULL OR isnan(rating_score) THEN 'score_missing'
+               ELSE 'year_unreadable' END AS reason
+FROM movie_catalog
+WHERE genres IS NULL OR year IS NULL OR rating_score IS NULL OR isnan(rating_score)
+   OR NOT regexp_full_match(trim(year, ' '), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
+"""
+
+DROP_INCOMPLETE_MOVIES_SQL = f"SELECT * FROM movie_catalog WHERE {_DUCK_KEPT}"
+
+FILL_MOVIE_DEFAULTS_SQL = """
+SELECT movie_id, title, original_title, year, rating_score, rating_count, collect_count, genres,
+       coalesce(directors, '未知导演') AS directors, coalesce(countries, '未知地区') AS countries,
+       coalesce(summary, '暂无简介') AS summary
+FROM movie_catalog
+"""
+
+CAST_MOVIE_COLUMNS_SQL = f"""
+SELECT movie_id, title, original_title, {_DUCK_YEAR} AS year, rating_score,
+       TRY_CAST(trunc(rating_count) AS BIGINT) AS rating_count, collect_count, genres,
+       directors, countries, summary
+FROM movie_catalog
+"""
+
+COERCE_NUMERIC_MOVIES_SQL = f"""
+SELECT movie_id, title, original_title, {_DUCK_YEAR} AS year, rating_score,
+       TRY_CAST(trunc(rating_count) AS BIGINT) AS rating_count, collect_count, genres,
+       directors, countries, summary
+FROM movie_catalog
+WHERE genres IS NOT NULL AND rating_score IS NOT NULL AND NOT isnan(rating_score)
+  AND regexp_full_match(trim(year, ' '), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
+"""
+
+EXPLODE_GENRES_SQL = f"SELECT movie_id, genres, {_duck_tags('genres')} AS genre FROM movie_catalog"
+
+MOVIES_IN_YEAR_RANGE_SQL = f"WITH {_DUCK_CLEAN} SELECT * FROM clean WHERE year BETWEEN 2000 AND 2021"
+
+CLEANED_MOVIES_SQL = f"WITH {_DUCK_CLEAN} SELECT * FROM clean"
+
+GENRE_MOVIES_SQL = f"WITH {_DUCK_CLEAN} SELECT *, {_duck_tags('genres')} AS genre FROM clean"
+
+CLEANING_AUDIT_SQL = f"""
+SELECT count(*) AS rows_before, count(*) FILTER (WHERE {_DUCK_KEPT}) AS rows_after,
+       count(*) - count(*) FILTER (WHERE {_DUCK_KEPT}) AS rows_removed
+FROM movie_catalog
+"""
+
+_DUCK_MISSING = {
+    "movie_id": "movie_id IS NULL", "title": "title IS NULL OR trim(title, ' ') = ''",
+    "original_title": "original_title IS NULL OR trim(original_title, ' ') = ''",
+    "year": "year IS NULL OR trim(year, ' ') = ''",
+    "rating_score": "rating_score IS NULL OR isnan(rating_score)",
+    "rating_count": "rating_count IS NULL OR isnan(rating_count)",
+    "collect_count": "collect_count IS NULL",
+    "genres": "genres IS NULL OR trim(genres, ' ') = ''",
+    "directors": "directors IS NULL OR trim(directors, ' ') = ''",
+    "countries": "countries IS NULL OR trim(countries, ' ') = ''",
+    "summary": "summary IS NULL OR trim(summary, ' ') = ''",
+}
+MISSING_VALUE_PROFILE_SQL = "WITH m AS (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {cond}) AS missing_count, "
+    f"count(*) AS n FROM movie_catalog" for c, cond in _DUCK_MISSING.items()) + """)
+SELECT column_name, missing_count,
+       CASE WHEN n = 0 THEN 0.0
+            ELSE CAST((2 * missing_count * 10000 + n) // (2 * n) AS DOUBLE) / 10000 END AS missing_ratio
+FROM m ORDER BY missing_ratio DESC, column_name
+"""
+
+MOVIE_NUMERIC_SUMMARY_SQL = f"WITH {_DUCK_CLEAN} " + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count({c}) AS count, avg(CAST({c} AS DOUBLE)) AS mean, "
+    f"stddev_samp(CAST({c} AS DOUBLE)) AS stddev, CAST(min({c}) AS DOUBLE) AS min, "
+    f"CAST(max({c}) AS DOUBLE) AS max FROM clean"
+    for c in NUMERIC_COLUMNS)
+
+NON_NULL_COUNTS_SQL = f"WITH {_DUCK_CLEAN} SELECT " + ", ".join(
+    f"count({c}) AS {c}" for c in MOVIE_CATALOG.fieldNames()) + " FROM clean"
+
+MOVIE_CSV_ROUND_TRIP_SQL = "SELECT * FROM movie_catalog"
+
+# Whitespace as a regular-expression class in DuckDB's dialect.
+_DUCK_WORDS = r"[\s\p{Z}\x0b\x1c-\x1f\x85]+"
+
+
+def _duck_lower(word: str) -> str:
+    """Full Unicode lower-casing in DuckDB: its ``lower`` maps U+0130 to a bare
+    ``i`` and ignores the final-sigma rule, so both are applied first."""
+    cased = r"\p{Lu}\p{Ll}\p{Lt}"
+    sigma = (f"regexp_replace({word}, '([{cased}])Σ([^{cased}]|$)', '\\1ς\\2', 'g')")
+    return f"lower(replace({sigma}, 'İ', 'i' || chr(775)))"
+
+SUMMARY_WORD_COUNT_SQL = f"""
+WITH w AS (SELECT unnest(string_split_regex(summary, '{_DUCK_WORDS}')) AS piece
+           FROM movie_catalog WHERE summary IS NOT NULL)
+SELECT {_duck_lower('piece')} AS word, count(*) AS count FROM w WHERE piece <> ''
+GROUP BY 1
+"""

@@ -21,3 +21,25 @@ def word_count(spark: SparkSession, folder: str) -> DataFrame:
 def word_count_top10(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """The word-count job: the ten most frequent words of all lines."""
     return top_words(count_words(_lines(spark, folder)), n)
+
+
+# --- reference SQL (DuckDB) over ``text_lines`` ---------------------------------
+
+# Whitespace as a regular-expression class in DuckDB's dialect.
+_DUCK_WORDS = r"[\s\p{Z}\x0b\x1c-\x1f\x85]+"
+
+
+def _duck_lower(word: str) -> str:
+    """Full Unicode lower-casing in DuckDB: its ``lower`` maps U+0130 to a bare
+    ``i`` and ignores the final-sigma rule, so both are applied first."""
+    cased = r"\p{Lu}\p{Ll}\p{Lt}"
+    sigma = (f"regexp_replace({word}, '([{cased}])Σ([^{cased}]|$)', '\\1ς\\2', 'g')")
+    return f"lower(replace({sigma}, 'İ', 'i' || chr(775)))"
+
+WORD_COUNT_SQL = f"""
+WITH w AS (SELECT unnest(string_split_regex(value, '{_DUCK_WORDS}')) AS piece FROM text_lines)
+SELECT {_duck_lower('piece')} AS word, count(*) AS count FROM w WHERE piece <> ''
+GROUP BY 1
+"""
+
+WORD_COUNT_TOP10_SQL = WORD_COUNT_SQL + "ORDER BY count DESC, word LIMIT 10\n"

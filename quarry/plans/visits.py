@@ -44,3 +44,17 @@ def visit_count(spark: SparkSession, folder: str) -> DataFrame:
 def visit_count_by_pod(spark: SparkSession, folder: str) -> DataFrame:
     """Successful visits to the counter endpoint per serving pod (NULL is a group)."""
     return count_visits(read_table(spark, folder, "api_requests"), by=("pod",))
+
+
+# --- reference SQL (DuckDB) over ``api_requests`` -------------------------------
+
+_DUCK_VISIT = "status = 200 AND split_part(path, '?', 1) = '/api/redis'"
+
+VISIT_COUNT_SQL = f"SELECT count(DISTINCT request_id) AS visit_count FROM api_requests WHERE {_DUCK_VISIT}"
+
+VISIT_COUNT_BY_POD_SQL = f"""
+SELECT pod, count(DISTINCT request_id) AS visit_count FROM api_requests WHERE {_DUCK_VISIT}
+GROUP BY pod
+"""
+
+REQUEST_LOG_DEDUP_SQL = "SELECT DISTINCT ON (request_id) * FROM api_requests"
