@@ -8,6 +8,7 @@ it.
 
 from __future__ import annotations
 
+import logging
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from quarry.sources.schemas import MOVIE_CATALOG
 from quarry.sources.tables import read_table
 
 TABLE = "movie_catalog"
+log = logging.getLogger(__name__)
 NUMERIC_COLUMNS = ("year", "rating_score", "rating_count", "collect_count")
 
 
@@ -128,8 +130,8 @@ def timed_genre_stats(spark: SparkSession, folder: str) -> tuple[DataFrame, dict
     rows = genre_stats(spark, folder).collect()
     elapsed = time.perf_counter() - start
     sc = spark.sparkContext
-    status = sc._jsc.sc().getExecutorMemoryStatus()
-    executors = max(status.size() - 1, 1) if not sc.master.startswith("local") else 1
+    configured = int(sc.getConf().get("spark.executor.instances", "1"))
+    executors = 1 if sc.master.startswith("local") else max(configured, 1)
     report = {"seconds": elapsed, "executors": executors, "rows": len(rows),
               "parallelism": sc.defaultParallelism}
     schema = "genre string, movie_count bigint, avg_rating double, avg_rating_count double"
@@ -137,10 +139,13 @@ def timed_genre_stats(spark: SparkSession, folder: str) -> tuple[DataFrame, dict
 
 
 def genre_stats_timed(spark: SparkSession, folder: str) -> DataFrame:
-    """Benchmark form of Query 1: same rows as ``genre_stats``, timed end to end."""
+    """Benchmark form of Query 1: same rows as ``genre_stats``, timed end to end.
+
+    The elapsed seconds and executor count are logged; ``timed_genre_stats``
+    returns them.
+    """
     df, report = timed_genre_stats(spark, folder)
-    spark.sparkContext.setJobDescription(
-        f"genre_stats_timed: {report['seconds']:.3f}s on {report['executors']} executor(s)")
+    log.info("genre_stats_timed: %.3f s on %d executor(s)", report["seconds"], report["executors"])
     return df
 
 
