@@ -143,7 +143,7 @@ def export_model_weights(spark: SparkSession, folder: str) -> DataFrame:
     return T.weights_table(spark, result.params)
 
 
-# --- reference SQL (DuckDB) over ``digit_images`` -------------------------------
+# --- results as DuckDB SQL over ``digit_images`` -------------------------------
 
 LOAD_IMAGE_SPLIT_SQL = "SELECT image_id, label, pixels FROM digit_images WHERE split = 'train'"
 

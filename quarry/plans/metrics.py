@@ -8,7 +8,7 @@ timestamps; ``t`` is always a multiple of 30 s.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import metrics as M
@@ -179,7 +179,6 @@ def stale_series_report(spark: SparkSession, folder: str, stale_s: int = 300) ->
 
 def scrape_gap_report(spark: SparkSession, folder: str, interval_s: int = 30) -> DataFrame:
     """Missed scrapes per node: consecutive scrape times more than 1.5 intervals apart."""
-    from pyspark.sql import Window
     times = _cpu(spark, folder).select("instance", F.unix_micros("ts").alias("us")).distinct()
     w = Window.partitionBy("instance").orderBy("us")
     gaps = (times.select("instance", F.lag("us").over(w).alias("start_us"), F.col("us").alias("end_us"))
@@ -270,7 +269,7 @@ def dashboard_stats(spark: SparkSession, folder: str, span_s: int = 1800) -> Dat
     return out
 
 
-# --- reference SQL (DuckDB) -----------------------------------------------------
+# --- results as DuckDB SQL -----------------------------------------------------
 # Brute force: every grid time is joined with every sample of its window and
 # the window's samples are ordered explicitly, independent of the pair
 # expansion the Spark jobs use.  Times are epoch microseconds.

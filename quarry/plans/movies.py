@@ -316,7 +316,7 @@ def movie_sql_analysis(spark: SparkSession, folder: str) -> DataFrame:
     return tagged
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------
+# --- results as DuckDB SQL ---------------------------------------------------
 # The same results stated in DuckDB SQL over the raw table ``movie_catalog``,
 # used by the tests as an independent check.  Means are rounded half-up from
 # exact integer sums (in units of 1e-10), since DuckDB averages decimals in

@@ -23,7 +23,7 @@ def word_count_top10(spark: SparkSession, folder: str, n: int = 10) -> DataFrame
     return top_words(count_words(_lines(spark, folder)), n)
 
 
-# --- reference SQL (DuckDB) over ``text_lines`` ---------------------------------
+# --- results as DuckDB SQL over ``text_lines`` ---------------------------------
 
 # Whitespace as a regular-expression class in DuckDB's dialect.
 _DUCK_WORDS = r"[\s\p{Z}\x0b\x1c-\x1f\x85]+"

@@ -46,7 +46,7 @@ def visit_count_by_pod(spark: SparkSession, folder: str) -> DataFrame:
     return count_visits(read_table(spark, folder, "api_requests"), by=("pod",))
 
 
-# --- reference SQL (DuckDB) over ``api_requests`` -------------------------------
+# --- results as DuckDB SQL over ``api_requests`` -------------------------------
 
 _DUCK_VISIT = "status = 200 AND split_part(path, '?', 1) = '/api/redis'"
 

@@ -64,7 +64,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, folder, job, sql, ordered):
+def test_matches_sql_statement(spark, folder, job, sql, ordered):
     d = data_dir(folder)
     got = job(spark, d)
     want = duck(d).execute(sql)
