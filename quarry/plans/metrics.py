@@ -403,3 +403,79 @@ SELECT DISTINCT coalesce(namespace, '') AS namespace, coalesce(pod, '') AS pod,
 FROM container_memory_samples
 """
 
+
+TOP_POD_MEMORY_STREAM_SQL = f"""
+WITH {_DUCK_CONTAINERS},
+s AS (SELECT * FROM c WHERE container <> '' AND pod <> ''),
+g AS (SELECT DISTINCT namespace, pod, container, instance, (us // 30000000 + k) * 30000000 AS t
+      FROM s, range(0, 11) r(k)),
+v AS (SELECT g.namespace, g.pod, g.container, g.instance, g.t, arg_max(s.value, s.us) AS value
+      FROM g JOIN s ON s.namespace = g.namespace AND s.pod = g.pod AND s.container = g.container
+      AND s.instance = g.instance AND s.us > g.t - 300000000 AND s.us <= g.t
+      GROUP BY ALL),
+p AS (SELECT t, namespace, pod, sum(value) / 1048576 AS value FROM v WHERE NOT isnan(value)
+      GROUP BY t, namespace, pod),
+r AS (SELECT *, row_number() OVER (PARTITION BY t ORDER BY value DESC, namespace, pod) AS rk FROM p)
+SELECT make_timestamp(t) AS t, namespace, pod, value FROM r WHERE rk <= 20
+"""
+
+LIVE_DASHBOARD_STREAM_SQL = f"""
+SELECT 'cpu' AS panel, instance AS series, t, value FROM ({CPU_UTILIZATION_PANEL_SQL})
+UNION ALL
+SELECT 'memory' AS panel, instance AS series, t, value FROM ({MEMORY_UTILIZATION_PANEL_SQL})
+UNION ALL
+SELECT 'pod_memory' AS panel, namespace || '/' || pod AS series, t, value
+FROM ({TOP_POD_MEMORY_STREAM_SQL})
+"""
+
+
+def _duck_legend(panel: str, sql: str, table: str) -> str:
+    return f"""
+SELECT '{panel}' AS panel, p.instance AS series, arg_max(p.value, p.t) AS last_value,
+       avg(p.value) AS mean_value
+FROM ({sql}) p, (SELECT max(epoch_us(ts)) // 30000000 * 30000000 AS now FROM {table}) n
+WHERE p.value IS NOT NULL AND epoch_us(p.t) > n.now - 1800000000 AND epoch_us(p.t) <= n.now
+GROUP BY p.instance"""
+
+
+DASHBOARD_STATS_SQL = f"""
+WITH legend AS (
+  {_duck_legend('cpu', CPU_UTILIZATION_PANEL_SQL, 'cpu_samples')}
+  UNION ALL
+  {_duck_legend('memory', MEMORY_UTILIZATION_PANEL_SQL, 'node_memory_samples')}
+  UNION ALL
+  SELECT 'pod_memory' AS panel, namespace || '/' || pod AS series, value AS last_value,
+         CAST(NULL AS DOUBLE) AS mean_value
+  FROM ({TOP_POD_MEMORY_PANEL_SQL}))
+SELECT panel, series, last_value, mean_value,
+       CASE WHEN panel = 'pod_memory' THEN
+              CASE WHEN last_value >= 600 THEN 'red' WHEN last_value >= 300 THEN 'orange'
+                   ELSE 'green' END
+            ELSE CASE WHEN last_value >= 90 THEN 'red' WHEN last_value >= 70 THEN 'orange'
+                      ELSE 'green' END END AS band
+FROM legend
+"""
+
+CPU_RATE_EXTRAPOLATED_SQL = """
+WITH s AS (SELECT DISTINCT instance, cpu, mode, epoch_us(ts) AS us, value FROM cpu_samples
+           WHERE NOT isnan(value) AND mode = 'idle'),
+g AS (SELECT DISTINCT instance, cpu, mode, (us // 30000000 + k) * 30000000 AS t
+      FROM s, range(0, 11) r(k)),
+w AS (SELECT g.instance, g.cpu, g.mode, g.t, s.us, s.value FROM g JOIN s
+      ON s.instance = g.instance AND s.cpu = g.cpu AND s.mode = g.mode
+      AND s.us > g.t - 300000000 AND s.us <= g.t),
+p AS (SELECT *, lag(value) OVER (PARTITION BY instance, cpu, mode, t ORDER BY us) AS pv FROM w),
+a AS (SELECT instance, cpu, mode, t, count(*) AS n,
+             sum(CASE WHEN pv IS NULL THEN 0 WHEN value < pv THEN value ELSE value - pv END) AS inc,
+             (max(us) - min(us)) / 1e6 AS sampled, arg_min(value, us) AS first_v,
+             (min(us) - (t - 300000000)) / 1e6 AS to_start0, (t - max(us)) / 1e6 AS to_end
+      FROM p GROUP BY instance, cpu, mode, t HAVING count(*) >= 2),
+e AS (SELECT *, sampled / (n - 1) AS avg_gap,
+             CASE WHEN inc > 0 AND first_v >= 0 AND sampled * (first_v / inc) < to_start0
+                  THEN sampled * (first_v / inc) ELSE to_start0 END AS to_start FROM a),
+r AS (SELECT instance, t, inc * ((sampled
+               + CASE WHEN to_start < avg_gap * 1.1 THEN to_start ELSE avg_gap / 2 END
+               + CASE WHEN to_end < avg_gap * 1.1 THEN to_end ELSE avg_gap / 2 END) / sampled)
+             / 300.0 AS rate FROM e)
+SELECT instance, make_timestamp(t) AS t, 100 * (1 - avg(rate)) AS value FROM r GROUP BY instance, t
+"""

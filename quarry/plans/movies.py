@@ -526,3 +526,11 @@ WITH w AS (SELECT unnest(string_split_regex(summary, '{_DUCK_WORDS}')) AS piece
 SELECT {_duck_lower('piece')} AS word, count(*) AS count FROM w WHERE piece <> ''
 GROUP BY 1
 """
+
+MOVIE_SCHEMA_REPORT_SQL = """
+SELECT CAST(ordinal_position AS INTEGER) AS position, column_name,
+       CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'bigint'
+                      WHEN 'DOUBLE' THEN 'double' WHEN 'INTEGER' THEN 'int'
+                      ELSE lower(data_type) END AS data_type
+FROM information_schema.columns WHERE table_name = 'movie_catalog' ORDER BY ordinal_position
+"""

@@ -52,6 +52,11 @@ CASES = [
     (streams.cpu_utilization_stream, metrics.CPU_UTILIZATION_PANEL_SQL, False),
     (streams.memory_utilization_stream, metrics.MEMORY_UTILIZATION_PANEL_SQL, False),
     (streams.visit_counter_stream, visits.VISIT_COUNT_SQL, False),
+    (streams.top_pod_memory_stream, metrics.TOP_POD_MEMORY_STREAM_SQL, False),
+    (streams.live_dashboard_stream, metrics.LIVE_DASHBOARD_STREAM_SQL, False),
+    (metrics.dashboard_stats, metrics.DASHBOARD_STATS_SQL, False),
+    (metrics.cpu_rate_extrapolated, metrics.CPU_RATE_EXTRAPOLATED_SQL, False),
+    (movies.movie_schema_report, movies.MOVIE_SCHEMA_REPORT_SQL, True),
     (streams.request_log_dedup_stream, visits.REQUEST_LOG_DEDUP_SQL, False),
     (digits.load_image_split, digits.LOAD_IMAGE_SPLIT_SQL, False),
     (digits.normalize_pixels, digits.NORMALIZE_PIXELS_SQL, False),
