@@ -36,8 +36,9 @@ def validate_images(df: DataFrame) -> DataFrame:
     """``image_id, reason`` for every row failing a check (first failure only).
 
     Checks in order: picture shape, pixel range, label range, split value,
-    repeated id.  Repeated ids are found with a window over the id, which is
-    partitioned by id; an id cannot hold more rows than it has copies.
+    repeated id.  Rows per id are counted with a two-phase aggregate and
+    joined back, so an id repeated very many times is counted on every task
+    and its rows can be split across tasks by adaptive skew-join handling.
     """
     px = F.col("pixels")
     bad_shape = px.isNull() | (F.size(px) != PIXELS)
@@ -45,13 +46,15 @@ def validate_images(df: DataFrame) -> DataFrame:
     label = F.col("label")
     bad_label = label.isNull() | (label < 0) | (label > 9)
     bad_split = F.col("split").isNull() | ~F.col("split").isin("train", "test")
-    repeats = F.count(F.lit(1)).over(Window.partitionBy("image_id"))
+    copies = df.groupBy("image_id").agg(F.count(F.lit(1)).alias("_copies"))
     reason = (F.when(bad_shape, F.lit("pixels_shape"))
               .when(bad_pixel, F.lit("pixel_range"))
               .when(bad_label, F.lit("label_range"))
               .when(bad_split, F.lit("split_value"))
-              .when(repeats > 1, F.lit("duplicate_id")))
-    return (df.select("image_id", reason.alias("reason"))
+              .when(F.col("_copies") > 1, F.lit("duplicate_id")))
+    # NULL ids are never equal to each other, so they join to no count.
+    return (df.join(copies, "image_id", "left")
+            .select("image_id", reason.alias("reason"))
             .filter(F.col("reason").isNotNull()))
 
 

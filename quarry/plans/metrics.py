@@ -211,18 +211,20 @@ def container_sample_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return container_samples_clean(_containers(spark, folder))
 
 
-def ingest_container_samples(spark: SparkSession, source: str, target: str) -> dict:
+def ingest_container_samples(spark: SparkSession, source: str, target: str,
+                             overwrite: bool = False) -> dict:
     """Load container samples from ``source`` into a clean Parquet table at ``target``.
 
     Rows are range-partitioned and sorted by time before writing, so each
     file covers a narrow time range and time-range reads skip most files and
-    row groups by their statistics.  Returns rows read, written and removed.
+    row groups by their statistics.  An existing table is replaced only with
+    ``overwrite``.  Returns rows read, written and removed.
     """
     from quarry.sources.schemas import CONTAINER_MEMORY_SAMPLES
     raw = spark.read.schema(CONTAINER_MEMORY_SAMPLES).parquet(source)
     clean = container_samples_clean(raw)
     (clean.repartitionByRange("ts").sortWithinPartitions("ts")
-          .write.mode("overwrite").parquet(target))
+          .write.mode("overwrite" if overwrite else "errorifexists").parquet(target))
     read = raw.count()
     written = spark.read.parquet(target).count()
     return {"rows_read": read, "rows_written": written, "repeats_removed": read - written}

@@ -194,12 +194,15 @@ def movie_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.quarantine(raw_movies(spark, folder))
 
 
-def write_quarantine(spark: SparkSession, folder: str, out: str) -> DataFrame:
+def write_quarantine(spark: SparkSession, folder: str, out: str,
+                     overwrite: bool = False) -> DataFrame:
     """Write the quarantined rows to their own Parquet table at ``out``.
 
-    Returns the count per reason, read back from what was written.
+    An existing table is replaced only with ``overwrite``.  Returns the count
+    per reason, read back from what was written.
     """
-    movie_quarantine(spark, folder).write.mode("overwrite").parquet(out)
+    (movie_quarantine(spark, folder).write
+     .mode("overwrite" if overwrite else "errorifexists").parquet(out))
     written = spark.read.parquet(out)
     return written.groupBy("reason").agg(F.count(F.lit(1)).alias("rows")).orderBy("reason")
 
@@ -223,12 +226,12 @@ def movie_csv_round_trip(spark: SparkSession, folder: str, out: str | None = Non
     return read_csv(spark, out, MOVIE_CATALOG)
 
 
-def clean_movie_catalog_job(spark: SparkSession, source: str, output: str | None = None
-                            ) -> tuple[DataFrame, dict[str, DataFrame]]:
+def clean_movie_catalog_job(spark: SparkSession, source: str, output: str | None = None,
+                            overwrite: bool = False) -> tuple[DataFrame, dict[str, DataFrame]]:
     """The cleaning job: profile the raw rows, clean, report, write CSV.
 
     ``source`` is the raw Parquet table; ``output`` the CSV folder (skipped
-    when empty).  The raw rows are read once; the cleaned rows are written
+    when empty), replaced only when ``overwrite`` is set.  The raw rows are read once; the cleaned rows are written
     and, when written, the reports and the returned rows come from the
     written files so nothing is recomputed from the source.
     """
@@ -237,7 +240,7 @@ def clean_movie_catalog_job(spark: SparkSession, source: str, output: str | None
     reports = {"schema": profile.schema_table(spark, raw),
                "missing": profile.missing_profile(raw),
                "audit": profile.cleaning_audit(raw)}
-    if write_csv(cleaned, output):
+    if write_csv(cleaned, output, "overwrite" if overwrite else "errorifexists"):
         cleaned = read_csv(spark, output, cleaned.schema)
     reports["summary"] = profile.numeric_summary(cleaned, NUMERIC_COLUMNS)
     reports["non_null"] = profile.non_null_counts(cleaned)

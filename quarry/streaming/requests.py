@@ -57,7 +57,8 @@ def start_visit_counter(spark: SparkSession, source: str, visits_table: str, tot
 
     Visit ids are merged into ``visits_table`` as in ``start_request_ingest``;
     after every micro-batch the total is recounted from that table (a Parquet
-    row count, answered from file footers) and replaces the previous total.
+    row count, answered from file footers) and published as that batch's
+    partition of ``total_table``; the newest batch's total is the current one.
     """
     def handle(batch, batch_id):
         visits = batch.filter(is_visit()).select("request_id", "ts")
@@ -65,7 +66,7 @@ def start_visit_counter(spark: SparkSession, source: str, visits_table: str, tot
                            batch_id)
         stored = tables.read_batches(spark, visits_table, before=batch_id + 1)
         total = stored.agg(F.count(F.lit(1)).alias("visit_count"))
-        total.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(total_table)
+        tables.write_batch(total, total_table, batch_id)
     writer = (request_stream(spark, source, files_per_trigger).writeStream
               .option("checkpointLocation", checkpoint).foreachBatch(handle))
     writer = writer.trigger(availableNow=True) if trigger_once else writer
@@ -80,7 +81,8 @@ def ingested_requests(spark: SparkSession, table: str) -> DataFrame:
 
 
 def visit_total(spark: SparkSession, total_table: str) -> DataFrame:
-    try:
-        return spark.read.parquet(total_table).select("visit_count")
-    except Exception:
+    """The current total: the one published by the newest micro-batch."""
+    totals = tables.read_batches(spark, total_table)
+    if totals is None:
         return spark.createDataFrame([(0,)], "visit_count bigint")
+    return totals.agg(F.max_by("visit_count", tables.BATCH).alias("visit_count"))
