@@ -209,6 +209,21 @@ def aggregate_by(series: DataFrame, by: Sequence[str], fn: str, col: str,
     return series.groupBy(*by, "t_us").agg(getattr(F, fn)(col).alias(out))
 
 
+def series_ratio(left: DataFrame, right: DataFrame, labels: Sequence[str],
+                 value: str = "value") -> DataFrame:
+    """``left / right`` for series matched on ``labels`` and ``t_us``.
+
+    Unmatched rows drop out; a zero divisor gives NULL.  When both series
+    come from one table, a conditional aggregate per labels and time (as the
+    memory panel does) avoids this join altogether.
+    """
+    keys = [*labels, "t_us"]
+    l = left.select(*keys, F.col(value).alias("_num"))
+    r = right.select(*keys, F.col(value).alias("_den"))
+    return l.join(r, keys).select(*keys, F.when(F.col("_den") != 0, F.col("_num") / F.col("_den"))
+                                  .alias(value))
+
+
 def top_series(df: DataFrame, k: int, value: str, labels: Sequence[str],
                by: Sequence[str] = ()) -> DataFrame:
     """The ``k`` largest rows per ``by`` group (or overall), ties by labels ascending."""
