@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators.text import top_words, word_count as count_words
 from quarry.sources.tables import read_table
+from quarry.sources.text import read_lines
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,6 +24,11 @@ def word_count_top10(spark: SparkSession, folder: str, n: int = 10) -> DataFrame
     return top_words(count_words(_lines(spark, folder)), n)
 
 
+def top_words_in_files(spark: SparkSession, path: str, n: int = 10) -> DataFrame:
+    """The word-count job over plain text file(s) at ``path``, one line per row."""
+    return top_words(count_words(read_lines(spark, path)), n)
+
+
 # --- results as DuckDB SQL over ``text_lines`` ---------------------------------
 
 # Whitespace as a regular-expression class in DuckDB's dialect.

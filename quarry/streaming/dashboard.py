@@ -184,7 +184,11 @@ def start_pod_panel(spark: SparkSession, source: str, paths: PanelPaths,
         values = pod_values(batch).persist()
         tables.write_batch(values, paths.output, batch_id)
         touched = values.select("t_us").distinct()
-        history = tables.read_batches(spark, paths.output)
+        lo, hi = touched.agg(F.min("t_us"), F.max("t_us")).first()
+        # Only history in the touched time range is read; files are written
+        # per batch, so their statistics let the scan skip older batches.
+        history = tables.read_batches(spark, paths.output).filter(
+            F.col("t_us").between(lo, hi))
         current = tables.latest(history, ["namespace", "pod", "t_us"]).join(
             touched, "t_us", "left_semi")
         ranked = rank_pods(current, k).select("t_us", "namespace", "pod", "value")

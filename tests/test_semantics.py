@@ -152,3 +152,11 @@ def test_csv_reads_bom(spark, tmp_path):
     p.write_bytes("﻿a,b\n1,\"x, \"\"y\"\"\nz\"\n".encode("utf-8"))
     rows = read_csv(spark, str(p), None).collect()
     assert rows[0].asDict() == {"a": 1, "b": 'x, "y"\nz'}
+
+
+def test_word_count_over_text_files(spark, tmp_path):
+    from quarry.plans.text import top_words_in_files
+    # Made-up notes for the test.
+    (tmp_path / "notes.txt").write_text("Spark on Kubernetes\nspark  cloud\n\nSPARK, cloud\n")
+    got = [(r.word, r["count"]) for r in top_words_in_files(spark, str(tmp_path)).collect()]
+    assert got == [("cloud", 2), ("spark", 2), ("kubernetes", 1), ("on", 1), ("spark,", 1)]
