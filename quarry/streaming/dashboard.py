@@ -30,6 +30,7 @@ from quarry.sources.schemas import (CONTAINER_MEMORY_SAMPLES, CPU_SAMPLES,
 from quarry.streaming import tables
 
 WATERMARK = "11 minutes"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 RANGE, SLIDE = "5 minutes", "30 seconds"
 
 
@@ -143,37 +144,58 @@ def rank_pods(values: DataFrame, k: int = 20) -> DataFrame:
 
 # --- running the panels ------------------------------------------------------
 
-def _run(windows: DataFrame, handler, checkpoint: str, trigger_once: bool):
+def _run(windows: DataFrame, handler, checkpoint: str, trigger_once: bool,
+         state_partitions: int | None = None):
+    """Start the windowed query in update mode with ``foreachBatch``.
+
+    The number of state partitions is fixed when a checkpoint is created, so
+    it is chosen here (default: the cluster's parallelism) rather than
+    inherited from whatever shuffle setting the session has.  The query runs
+    on a copy of the session taken at start, so the caller's setting is put
+    back right after.
+    """
+    spark = windows.sparkSession
+    parts = state_partitions or spark.sparkContext.defaultParallelism
     writer = (windows.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
               .foreachBatch(handler))
     writer = writer.trigger(availableNow=True) if trigger_once else \
         writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    previous = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, str(parts))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, previous)
 
 
 def start_cpu_panel(spark: SparkSession, source: str, paths: PanelPaths,
-                    files_per_trigger: int | None = None, trigger_once: bool = True):
+                    files_per_trigger: int | None = None, trigger_once: bool = True,
+                    state_partitions: int | None = None):
     stream = sample_stream(spark, source, "cpu_samples", CPU_SAMPLES, files_per_trigger)
 
     def handle(batch, batch_id):
+        batch = batch.persist()         # read twice: changed keys and their values
         tables.write_batch(cpu_values(batch), paths.output, batch_id)
-    return _run(cpu_windows(stream), handle, paths.checkpoint, trigger_once)
+        batch.unpersist()
+    return _run(cpu_windows(stream), handle, paths.checkpoint, trigger_once, state_partitions)
 
 
 def start_memory_panel(spark: SparkSession, source: str, paths: PanelPaths,
-                       files_per_trigger: int | None = None, trigger_once: bool = True):
+                    files_per_trigger: int | None = None, trigger_once: bool = True,
+                    state_partitions: int | None = None):
     stream = sample_stream(spark, source, "node_memory_samples", NODE_MEMORY_SAMPLES,
                            files_per_trigger)
 
     def handle(batch, batch_id):
         tables.write_batch(memory_values(batch), paths.output, batch_id)
-    return _run(memory_windows(stream), handle, paths.checkpoint, trigger_once)
+    return _run(memory_windows(stream), handle, paths.checkpoint, trigger_once,
+                state_partitions)
 
 
 def start_pod_panel(spark: SparkSession, source: str, paths: PanelPaths,
                     files_per_trigger: int | None = None, trigger_once: bool = True,
-                    k: int = 20):
+                    k: int = 20, state_partitions: int | None = None):
     """Pod values go to ``paths.output``; each refresh's ranking of every
     evaluation time it touched goes to ``paths.ranking``, with one marker row
     per time so a time whose pods all vanished is re-ranked as empty."""
@@ -181,6 +203,7 @@ def start_pod_panel(spark: SparkSession, source: str, paths: PanelPaths,
                            CONTAINER_MEMORY_SAMPLES, files_per_trigger)
 
     def handle(batch, batch_id):
+        batch = batch.persist()         # read twice: changed keys and their values
         values = pod_values(batch).persist()
         tables.write_batch(values, paths.output, batch_id)
         touched = values.select("t_us").distinct()
@@ -197,7 +220,8 @@ def start_pod_panel(spark: SparkSession, source: str, paths: PanelPaths,
                                  F.lit(None).cast("double").alias("value"))
         tables.write_batch(ranked.unionByName(markers), paths.ranking, batch_id)
         values.unpersist()
-    return _run(pod_windows(stream), handle, paths.checkpoint, trigger_once)
+        batch.unpersist()
+    return _run(pod_windows(stream), handle, paths.checkpoint, trigger_once, state_partitions)
 
 
 # --- reading the panel tables -------------------------------------------------
