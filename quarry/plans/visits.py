@@ -1,4 +1,4 @@
-"""Visit counting over the request log.
+"""Visit counting and request rates over the request log.
 
 A visit is a successful (status 200) request whose path, up to any ``?``, is
 exactly the counter endpoint; routes are case-sensitive.  A request
@@ -36,6 +36,32 @@ def count_visits(requests: DataFrame, by: tuple[str, ...] = (), path: str = COUN
     return v.groupBy(*by).agg(F.count_distinct("request_id").alias("visit_count"))
 
 
+def request_rates(requests: DataFrame, by: tuple[str, ...] = ("status",), step_s: int = 30,
+                  range_s: int = 300) -> DataFrame:
+    """Requests per second per ``by`` group over ``(t - range, t]``, every ``step``.
+
+    Copies of a request count once.  A request served at ``ts`` falls in the
+    windows of exactly ``range / step`` grid times, starting at the first grid
+    time at or after ``ts``; requests are therefore counted per group and
+    first grid time first (a two-phase aggregate), and only those counts are
+    expanded to the windows and summed.  Output ``by..., t, rate``.
+    """
+    step, windows = step_s * 1_000_000, range_s // step_s
+    us = F.unix_micros(F.col("ts"))
+    first = us + F.lit(step - 1) - F.pmod(us + F.lit(step - 1), F.lit(step))
+    once = requests.dropDuplicates(["request_id"])
+    buckets = once.groupBy(*by, first.alias("_first")).agg(F.count(F.lit(1)).alias("_n"))
+    spread = buckets.select(*by, "_n", F.explode(F.sequence(
+        F.col("_first"), F.col("_first") + F.lit((windows - 1) * step), F.lit(step))).alias("_t"))
+    return (spread.groupBy(*by, "_t").agg((F.sum("_n") / F.lit(float(range_s))).alias("rate"))
+            .select(*by, F.timestamp_micros("_t").alias("t"), "rate"))
+
+
+def request_rate_by_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests per second per HTTP status every 30 s over the previous five minutes."""
+    return request_rates(read_table(spark, folder, "api_requests").select("request_id", "ts", "status"))
+
+
 def visit_count(spark: SparkSession, folder: str) -> DataFrame:
     """Batch total of successful visits to the counter endpoint."""
     return count_visits(read_table(spark, folder, "api_requests"))
@@ -58,3 +84,11 @@ GROUP BY pod
 """
 
 REQUEST_LOG_DEDUP_SQL = "SELECT DISTINCT ON (request_id) * FROM api_requests"
+
+REQUEST_RATE_BY_STATUS_SQL = """
+WITH r AS (SELECT DISTINCT ON (request_id) status, epoch_us(ts) AS us FROM api_requests),
+g AS (SELECT DISTINCT (us // 30000000 + k) * 30000000 AS t FROM r, range(0, 11) x(k))
+SELECT r.status, make_timestamp(g.t) AS t, count(*) / 300.0 AS rate
+FROM g JOIN r ON r.us > g.t - 300000000 AND r.us <= g.t
+GROUP BY r.status, g.t
+"""
