@@ -4,7 +4,6 @@ statistics, training on one or two workers, scoring and export."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quarry.operators import images as I
 from quarry.operators import training as T

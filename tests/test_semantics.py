@@ -3,7 +3,6 @@ tables built here (all rows are made up for the tests)."""
 
 from collections import Counter
 
-import pytest
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 

@@ -1,7 +1,6 @@
 """Batch dealing and data-parallel training on small image tables built here."""
 
 import numpy as np
-import pytest
 
 from quarry.operators import cnn
 from quarry.operators import images as I
