@@ -89,3 +89,33 @@ def test_request_ingest_one_row_per_request(spark):
     raw = spark.read.parquet(os.path.join(data_dir("sf0.001"), "api_requests.parquet"))
     assert table.count() == raw.select("request_id").distinct().count()
     _panel_equal(table, raw.dropDuplicates(["request_id"]))
+
+
+def test_late_sample_still_counts(spark):
+    """A sample delivered after newer ones (within the lateness bound) changes
+    the windows it belongs to exactly as in the batch panel."""
+    from datetime import datetime, timedelta
+    import pandas as pd
+    import pyarrow as pa
+    from quarry.sources.schemas import CPU_SAMPLES
+    start = datetime(2026, 3, 2, 0, 0, 7)
+    # Made-up idle counter of one CPU, scraped every 30 s.
+    rows = [("n1:9100", "0", "idle", start + timedelta(seconds=30 * i), 25.0 * i)
+            for i in range(60)]
+    late = rows.pop(40)            # arrives 9.5 minutes behind the newest sample
+    first, second = rows[:55], rows[55:] + [late]
+    folder = scratch_path(spark, "late-src").replace("file:", "")
+    os.makedirs(folder)
+    schema = pa.schema([("instance", pa.string()), ("cpu", pa.string()), ("mode", pa.string()),
+                        ("ts", pa.timestamp("us", tz="UTC")), ("value", pa.float64())])
+    frame = lambda rs: pa.Table.from_pandas(pd.DataFrame(rs, columns=schema.names).assign(
+        ts=lambda d: pd.to_datetime(d.ts).dt.tz_localize("UTC")), schema=schema, preserve_index=False)
+    paths = D.PanelPaths(scratch_path(spark, "ck"), scratch_path(spark, "out"))
+    pq.write_table(frame(first), os.path.join(folder, "cpu_samples-000.parquet"))
+    D.start_cpu_panel(spark, folder, paths).awaitTermination()
+    pq.write_table(frame(second), os.path.join(folder, "cpu_samples-001.parquet"))
+    D.start_cpu_panel(spark, folder, paths).awaitTermination()
+    whole = spark.createDataFrame(first + second, CPU_SAMPLES)
+    from quarry.operators import metrics as M
+    batch = M.with_time(metrics.cpu_panel(whole))
+    _panel_equal(D.node_panel_table(spark, paths.output), batch)

@@ -68,18 +68,21 @@ def test_exported_weights_reproduce_predictions(spark):
     assert again == scored
 
 
-def test_learns_above_chance(spark):
-    # Two bright bars whose rows encode the label: a separable made-up task.
-    rng = np.random.default_rng(2)
+def _bars(spark, n, seed):
+    # Made-up pictures: noise plus a bright band whose rows encode the label.
+    rng = np.random.default_rng(seed)
     rows = []
-    for i in range(600):
+    for i in range(n):
         label = i % 10
         px = rng.integers(0, 40, 784)
         px[(label + 2) * 56:(label + 3) * 56] += 200
-        rows.append((i, label, np.minimum(px, 255).tolist()))
-    df = spark.createDataFrame(rows, "image_id long, label int, pixels array<int>")
-    result = T.train(spark, df, world_size=2, epochs=3, batch_size=32, seed=1)
+        rows.append((seed * 100_000 + i, label, np.minimum(px, 255).tolist()))
+    return spark.createDataFrame(rows, "image_id long, label int, pixels array<int>")
+
+
+def test_learns_above_chance_on_held_out_images(spark):
+    result = T.train(spark, _bars(spark, 600, 2), world_size=2, epochs=3, batch_size=32, seed=1)
     losses = {(e, r): l for e, r, _, l in result.history}
     assert losses[(3, 0)] < losses[(1, 0)] and losses[(3, 1)] < losses[(1, 1)]
-    acc = T.accuracy(T.predict(spark, df, result.params)).first()
-    assert acc.accuracy > 0.5
+    acc = T.accuracy(T.predict(spark, _bars(spark, 200, 3), result.params)).first()
+    assert acc.total == 200 and acc.accuracy > 0.5
