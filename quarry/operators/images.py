@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import ensure_checkpoint_dir
+
 MEAN, STD = 0.1307, 0.3081
 PIXELS = 784
 
@@ -102,6 +104,7 @@ def assign_batches(df: DataFrame, world_size: int, batch_size: int = 128, seed:
     ``pos % world_size`` at ``pos // world_size`` within the shard, and
     ``step = position // batch_size``.  Adds ``rank, position, step``.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     key = F.xxhash64(F.lit(seed), F.lit(epoch), F.col(id_col)).alias("_h")
     ordered = (df.select("*", key)
                .repartitionByRange("_h", id_col)
