@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import metrics as M
-from quarry.sources.tables import read_table
+from quarry.session import scratch_path
+from quarry.sources.tables import read_table, table_path
 
 CPU_SERIES = ("instance", "cpu", "mode")
 MEMORY_SERIES = ("metric", "instance")
@@ -207,8 +208,14 @@ def container_samples_clean(containers: DataFrame) -> DataFrame:
 
 
 def container_sample_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Container samples with normalised labels and without repeated rows."""
-    return container_samples_clean(_containers(spark, folder))
+    """Ingest job: load container samples into a clean table under the
+    checkpoint root, log rows read, written and removed, and return the table."""
+    import logging
+    target = scratch_path(spark, "container-samples")
+    report = ingest_container_samples(spark, table_path(folder, "container_memory_samples"),
+                                      target)
+    logging.getLogger(__name__).info("container_sample_ingest: %s into %s", report, target)
+    return spark.read.parquet(target)
 
 
 def ingest_container_samples(spark: SparkSession, source: str, target: str,

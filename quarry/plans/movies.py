@@ -189,11 +189,21 @@ def duplicate_movie_ids(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.duplicate_ids(raw_movies(spark, folder))
 
 
-def movie_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+def quarantined_movies(spark: SparkSession, folder: str) -> DataFrame:
     """Raw rows that cleaning rejects or whose year is unreadable, with the reason."""
     return catalog.quarantine(raw_movies(spark, folder))
 
 
+def movie_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine job: write the rejected rows to their own table, log the count
+    per reason, and return the rows as written."""
+    out = scratch_path(spark, "movie-quarantine")
+    counts = write_quarantine(spark, folder, out).collect()
+    log.info("movie_quarantine: %s written to %s",
+             {r["reason"]: r["rows"] for r in counts}, out)
+    return spark.read.parquet(out)
+
+
 def write_quarantine(spark: SparkSession, folder: str, out: str,
                      overwrite: bool = False) -> DataFrame:
     """Write the quarantined rows to their own Parquet table at ``out``.
@@ -201,7 +211,7 @@ def write_quarantine(spark: SparkSession, folder: str, out: str,
     An existing table is replaced only with ``overwrite``.  Returns the count
     per reason, read back from what was written.
     """
-    (movie_quarantine(spark, folder).write
+    (quarantined_movies(spark, folder).write
      .mode("overwrite" if overwrite else "errorifexists").parquet(out))
     written = spark.read.parquet(out)
     return written.groupBy("reason").agg(F.count(F.lit(1)).alias("rows")).orderBy("reason")
@@ -248,10 +258,14 @@ def clean_movie_catalog_job(spark: SparkSession, source: str, output: str | None
 
 
 def clean_movie_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """Profile, clean and write the catalogue as CSV; returns the cleaned rows."""
+    """Profile, clean and write the catalogue as CSV; log the reports and
+    return the cleaned rows as read back from the CSV folder."""
     from quarry.sources.tables import table_path
-    cleaned, _ = clean_movie_catalog_job(spark, table_path(folder, TABLE),
-                                         scratch_path(spark, "clean-movies"))
+    out = scratch_path(spark, "clean-movies")
+    cleaned, reports = clean_movie_catalog_job(spark, table_path(folder, TABLE), out)
+    for name, report in reports.items():
+        # Each report has at most one row per column of the table.
+        log.info("clean_movie_catalog %s: %s", name, [r.asDict() for r in report.collect()])
     return cleaned
 
 
@@ -314,8 +328,14 @@ def movie_sql_analysis_job(spark: SparkSession, folder: str) -> tuple[DataFrame,
 
 
 def movie_sql_analysis(spark: SparkSession, folder: str) -> DataFrame:
-    """The per-genre relation behind the SQL analysis (one row per cleaned row and tag)."""
-    tagged, _ = movie_sql_analysis_job(spark, folder)
+    """Run the SQL analysis, writing its four results as Parquet tables under the
+    checkpoint root, and return the per-genre relation (one row per cleaned
+    row and tag)."""
+    tagged, results = movie_sql_analysis_job(spark, folder)
+    out = scratch_path(spark, "movie-analysis")
+    for name, result in results.items():
+        result.write.parquet(f"{out}/{name}")
+    log.info("movie_sql_analysis: results written under %s", out)
     return tagged
 
 

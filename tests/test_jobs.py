@@ -15,7 +15,7 @@ from tests.conftest import data_dir, rows_equal
 def test_quarantine_job_writes_its_own_table(spark):
     out = scratch_path(spark, "quarantine")
     counts = {r.reason: r.rows for r in movies.write_quarantine(spark, data_dir("odd"), out).collect()}
-    direct = movies.movie_quarantine(spark, data_dir("odd"))
+    direct = movies.quarantined_movies(spark, data_dir("odd"))
     assert sum(counts.values()) == direct.count()
     assert set(counts) <= {"genres_missing", "year_missing", "score_missing", "year_unreadable"}
     with pytest.raises(AnalysisException):

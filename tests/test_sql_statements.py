@@ -18,6 +18,7 @@ CASES = [
     (movies.director_stats, movies.DIRECTOR_STATS_SQL, False),
     (movies.duplicate_movie_ids, movies.DUPLICATE_MOVIE_IDS_SQL, False),
     (movies.movie_quarantine, movies.MOVIE_QUARANTINE_SQL, False),
+    (movies.quarantined_movies, movies.MOVIE_QUARANTINE_SQL, False),
     (movies.drop_incomplete_movies, movies.DROP_INCOMPLETE_MOVIES_SQL, False),
     (movies.fill_movie_defaults, movies.FILL_MOVIE_DEFAULTS_SQL, False),
     (movies.cast_movie_columns, movies.CAST_MOVIE_COLUMNS_SQL, False),
