@@ -65,3 +65,13 @@ def test_independent_of_partitioning(spark, job):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     ok, extra, missing = rows_equal(few, many)
     assert ok, (extra, missing)
+
+
+def test_command_line(spark, capsys):
+    from quarry.__main__ import find_job, main
+    assert find_job("genre_stats") is movies.genre_stats
+    out = scratch_path(spark, "cli")
+    assert main(["yearly_trend", data_dir("sf0.01"), "--out", out]) == 0
+    assert spark.read.parquet(out).count() == movies.yearly_trend(spark, data_dir("sf0.01")).count()
+    with pytest.raises(SystemExit):
+        find_job("no_such_job")
