@@ -208,6 +208,10 @@ def start_pod_panel(spark: SparkSession, source: str, paths: PanelPaths,
         tables.write_batch(values, paths.output, batch_id)
         touched = values.select("t_us").distinct()
         lo, hi = touched.agg(F.min("t_us"), F.max("t_us")).first()
+        if lo is None:                  # a batch that only advanced the watermark
+            values.unpersist()
+            batch.unpersist()
+            return
         # Only history in the touched time range is read; files are written
         # per batch, so their statistics let the scan skip older batches.
         history = tables.read_batches(spark, paths.output).filter(
