@@ -2,6 +2,8 @@
 
 from datetime import datetime, timezone
 
+from hypothesis import given, settings, strategies as st
+
 
 from quarry.operators import metrics as M
 
@@ -47,3 +49,54 @@ def test_bands(spark):
     df = spark.createDataFrame([(69.9,), (70.0,), (90.0,), (None,)], "v double")
     got = [r[0] for r in df.select(M.threshold_band("v", 70, 90)).collect()]
     assert got == ["green", "orange", "red", None]
+
+
+def _brute_rates(points, step=30, rng=300):
+    """Rate per grid time from first principles: the window's non-NaN samples
+    in time order, increases with resets, over the seconds they span."""
+    samples = sorted({s: v for s, v in points if v == v}.items())
+    out = {}
+    if not samples:
+        return out
+    for t in range(0, max(s for s, _ in samples) + rng + step, step):
+        inside = [(s, v) for s, v in samples if t - rng < s <= t]
+        if len(inside) < 2:
+            continue
+        inc = sum(v if v < p else v - p for (_, p), (_, v) in zip(inside, inside[1:]))
+        out[t] = inc / (inside[-1][0] - inside[0][0])
+    return out
+
+
+def _brute_latest(points, step=30, look=300):
+    samples = sorted({s: v for s, v in points}.items())
+    out = {}
+    for t in range(0, max((s for s, _ in samples), default=0) + look + step, step):
+        inside = [(s, v) for s, v in samples if t - look < s <= t]
+        if inside and inside[-1][1] == inside[-1][1]:
+            out[t] = inside[-1][1]
+    return out
+
+
+_POINTS = st.dictionaries(st.integers(0, 900), st.one_of(
+    st.floats(0, 1000, allow_nan=False), st.just(float("nan"))), min_size=1, max_size=25)
+
+
+@settings(max_examples=12, deadline=None)
+@given(_POINTS, st.lists(st.integers(0, 900), max_size=5))
+def test_rates_match_brute_force(spark, by_time, repeat):
+    points = list(by_time.items()) + [(s, by_time[s]) for s in repeat if s in by_time]
+    df = _samples(spark, points)
+    got = {r.t_us // M.US - T0: r.rate for r in
+           M.counter_rate(M.dedupe(df, ["s"]), ["s"]).collect()}
+    want = _brute_rates(points)
+    assert got.keys() == want.keys()
+    assert all(abs(got[t] - want[t]) <= 1e-9 * max(1.0, abs(want[t])) for t in want)
+
+
+@settings(max_examples=12, deadline=None)
+@given(_POINTS)
+def test_instant_vector_matches_brute_force(spark, by_time):
+    points = list(by_time.items())
+    got = {r.t_us // M.US - T0: r.value for r in
+           M.instant_vector(M.dedupe(_samples(spark, points), ["s"]), ["s"]).collect()}
+    assert got == _brute_latest(points)
