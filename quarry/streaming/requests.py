@@ -43,7 +43,10 @@ def start_request_ingest(spark: SparkSession, source: str, table: str, checkpoin
                          files_per_trigger: int | None = None, trigger_once: bool = True):
     """Ingest the request log into ``table``, one row per request."""
     def handle(batch, batch_id):
-        tables.write_batch(merge_new(spark, batch, table, batch_id), table, batch_id)
+        # Sorted by time within each file, so later merges that look up a
+        # time range skip most row groups by their statistics.
+        fresh = merge_new(spark, batch, table, batch_id).sortWithinPartitions("ts")
+        tables.write_batch(fresh, table, batch_id)
     writer = (request_stream(spark, source, files_per_trigger).writeStream
               .option("checkpointLocation", checkpoint).foreachBatch(handle))
     writer = writer.trigger(availableNow=True) if trigger_once else writer
@@ -62,8 +65,8 @@ def start_visit_counter(spark: SparkSession, source: str, visits_table: str, tot
     """
     def handle(batch, batch_id):
         visits = batch.filter(is_visit()).select("request_id", "ts")
-        tables.write_batch(merge_new(spark, visits, visits_table, batch_id), visits_table,
-                           batch_id)
+        fresh = merge_new(spark, visits, visits_table, batch_id).sortWithinPartitions("ts")
+        tables.write_batch(fresh, visits_table, batch_id)
         stored = tables.read_batches(spark, visits_table, before=batch_id + 1)
         total = stored.agg(F.count(F.lit(1)).alias("visit_count"))
         tables.write_batch(total, total_table, batch_id)
