@@ -19,7 +19,7 @@ from quarry.operators.text import word_count
 from quarry.session import scratch_path
 from quarry.sources.csv import read_csv, write_csv
 from quarry.sources.schemas import MOVIE_CATALOG
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, spread_small_scan
 
 TABLE = "movie_catalog"
 log = logging.getLogger(__name__)
@@ -220,7 +220,7 @@ def write_quarantine(spark: SparkSession, folder: str, out: str,
 def summary_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts over the raw synopses, with the text word-count rule."""
     summaries = raw_movies(spark, folder).select(F.col("summary").alias("value"))
-    return word_count(summaries.filter(F.col("value").isNotNull()), "value")
+    return word_count(spread_small_scan(summaries.filter(F.col("value").isNotNull())), "value")
 
 
 # --- CSV round trip and the two whole jobs ------------------------------------

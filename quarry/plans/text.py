@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators.text import top_words, word_count as count_words
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, spread_small_scan
 from quarry.sources.text import read_lines
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
     # Only the text column is read from the table.
-    return read_table(spark, folder, "text_lines").select("value")
+    return spread_small_scan(read_table(spark, folder, "text_lines").select("value"))
 
 
 def word_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,7 +26,7 @@ def word_count_top10(spark: SparkSession, folder: str, n: int = 10) -> DataFrame
 
 def top_words_in_files(spark: SparkSession, path: str, n: int = 10) -> DataFrame:
     """The word-count job over plain text file(s) at ``path``, one line per row."""
-    return top_words(count_words(read_lines(spark, path)), n)
+    return top_words(count_words(spread_small_scan(read_lines(spark, path))), n)
 
 
 # --- results as DuckDB SQL over ``text_lines`` ---------------------------------

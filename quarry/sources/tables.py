@@ -22,3 +22,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(folder, name))
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread rows round-robin when a scan yields fewer partitions than cores.
+
+    Used before CPU-heavy per-row work (tokenising, scoring).  A large input
+    arrives in many files and row groups and is left alone, so the extra
+    shuffle is only paid when a file would otherwise be processed by one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
