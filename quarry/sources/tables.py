@@ -27,7 +27,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def spread_small_scan(df: DataFrame) -> DataFrame:
     """Spread rows round-robin when a scan yields fewer partitions than cores.
 
-    Used before CPU-heavy per-row work (tokenising, scoring).  A large input
+    Used before CPU-heavy per-row work in the JVM, such as tokenising.  A large input
     arrives in many files and row groups and is left alone, so the extra
     shuffle is only paid when a file would otherwise be processed by one task.
     """
