@@ -8,7 +8,7 @@ counted as distinct request ids.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.sources.tables import read_table
@@ -62,6 +62,22 @@ def request_rate_by_status(spark: SparkSession, folder: str) -> DataFrame:
     return request_rates(read_table(spark, folder, "api_requests").select("request_id", "ts", "status"))
 
 
+def visit_count_by_minute(spark: SparkSession, folder: str) -> DataFrame:
+    """Successful visits to the counter endpoint per minute of request time,
+    and the running total of the counter at the end of each minute.
+
+    The running total is a window over the per-minute counts (one row per
+    minute of the log's span), not over requests.
+    """
+    requests = read_table(spark, folder, "api_requests")
+    minute = F.date_trunc("minute", F.col("ts")).alias("minute")
+    per_minute = (visits(requests).groupBy(minute)
+                  .agg(F.count_distinct("request_id").alias("visits")))
+    running = F.sum("visits").over(Window.orderBy("minute").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow))
+    return per_minute.select("minute", "visits", running.alias("visit_count"))
+
+
 def visit_count(spark: SparkSession, folder: str) -> DataFrame:
     """Batch total of successful visits to the counter endpoint."""
     return count_visits(read_table(spark, folder, "api_requests"))
@@ -92,3 +108,9 @@ SELECT r.status, make_timestamp(g.t) AS t, count(*) / 300.0 AS rate
 FROM g JOIN r ON r.us > g.t - 300000000 AND r.us <= g.t
 GROUP BY r.status, g.t
 """
+
+VISIT_COUNT_BY_MINUTE_SQL = f"""
+WITH m AS (SELECT date_trunc('minute', ts)::TIMESTAMP AS minute, count(DISTINCT request_id) AS visits
+           FROM api_requests WHERE {_DUCK_VISIT} GROUP BY 1)
+SELECT minute, visits, CAST(sum(visits) OVER (ORDER BY minute) AS BIGINT) AS visit_count FROM m
+"""

@@ -38,6 +38,7 @@ CASES = [
     (visits.visit_count, visits.VISIT_COUNT_SQL, False),
     (visits.visit_count_by_pod, visits.VISIT_COUNT_BY_POD_SQL, False),
     (visits.request_rate_by_status, visits.REQUEST_RATE_BY_STATUS_SQL, False),
+    (visits.visit_count_by_minute, visits.VISIT_COUNT_BY_MINUTE_SQL, False),
     (metrics.cpu_utilization_panel, metrics.CPU_UTILIZATION_PANEL_SQL, False),
     (metrics.cpu_counter_rate, metrics.CPU_COUNTER_RATE_SQL, False),
     (metrics.cpu_mode_breakdown, metrics.CPU_MODE_BREAKDOWN_SQL, False),
