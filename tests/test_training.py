@@ -86,3 +86,14 @@ def test_learns_above_chance_on_held_out_images(spark):
     assert losses[(3, 0)] < losses[(1, 0)] and losses[(3, 1)] < losses[(1, 1)]
     acc = T.accuracy(T.predict(spark, _bars(spark, 200, 3), result.params)).first()
     assert acc.total == 200 and acc.accuracy > 0.5
+
+
+def test_more_ranks_than_tasks(spark):
+    # Four ranks in two barrier tasks: each task reports two ranks, and the
+    # update equals the one-rank update over the same eight images.
+    df = _images(spark, 8)
+    one = T.train(spark, df, world_size=1, batch_size=8, seed=4)
+    many = T.train(spark, df, world_size=4, batch_size=2, seed=4, tasks=2)
+    for name in cnn.PARAM_NAMES:
+        assert np.allclose(one.params[name], many.params[name], atol=1e-6)
+    assert [h[2] for h in many.history] == [2, 2, 2, 2]
