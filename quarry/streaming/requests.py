@@ -58,24 +58,44 @@ def start_visit_counter(spark: SparkSession, source: str, visits_table: str, tot
                         trigger_once: bool = True):
     """Keep the running total of distinct visiting requests in ``total_table``.
 
-    Visit ids are merged into ``visits_table`` as in ``start_request_ingest``;
-    after every micro-batch the total is recounted from that table (a Parquet
-    row count, answered from file footers) and published as that batch's
-    partition of ``total_table``; the newest batch's total is the current one.
+    Visit ids are merged into ``visits_table`` as in ``start_request_ingest``.
+    After every micro-batch the total is the previous batch's total plus the
+    ids this batch added, published as that batch's partition of
+    ``total_table``; the newest batch's total is the current one.  The
+    previous total is kept in memory between consecutive batches and read
+    from ``total_table`` after a restart, so the work per batch does not grow
+    with the age of the stream, and a replayed batch recomputes the same total.
     """
+    last = {}
+
     def handle(batch, batch_id):
         visits = batch.filter(is_visit()).select("request_id", "ts")
         fresh = merge_new(spark, visits, visits_table, batch_id).sortWithinPartitions("ts")
         tables.write_batch(fresh, visits_table, batch_id)
-        stored = tables.read_batches(spark, visits_table, before=batch_id + 1)
-        total = stored.agg(F.count(F.lit(1)).alias("visit_count"))
-        tables.write_batch(total, total_table, batch_id)
+        added = spark.read.parquet(f"{visits_table}/{tables.BATCH}={batch_id}").count()
+        if last.get("batch") == batch_id - 1:
+            previous = last["total"]
+        else:
+            previous = _total_before(spark, total_table, batch_id)
+        total = previous + added
+        tables.write_batch(spark.createDataFrame([(total,)], "visit_count bigint"),
+                           total_table, batch_id)
+        last.update(batch=batch_id, total=total)
     writer = (request_stream(spark, source, files_per_trigger).writeStream
               .option("checkpointLocation", checkpoint).foreachBatch(handle))
     writer = writer.trigger(availableNow=True) if trigger_once else writer
     return writer.start()
 
 
+def _total_before(spark: SparkSession, total_table: str, batch_id: int) -> int:
+    """The total published by the newest batch before ``batch_id`` (0 if none)."""
+    totals = tables.read_batches(spark, total_table, before=batch_id)
+    if totals is None:
+        return 0
+    value = totals.agg(F.max_by("visit_count", tables.BATCH)).first()[0]
+    return int(value or 0)
+
+
 def ingested_requests(spark: SparkSession, table: str) -> DataFrame:
     stored = tables.read_batches(spark, table)
     if stored is None:
