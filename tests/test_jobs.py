@@ -75,3 +75,33 @@ def test_command_line(spark, capsys):
     assert spark.read.parquet(out).count() == movies.yearly_trend(spark, data_dir("sf0.01")).count()
     with pytest.raises(SystemExit):
         find_job("no_such_job")
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_preview_rows_come_from_the_table(spark, folder):
+    from collections import Counter
+    d = data_dir(folder)
+    shown = movies.movie_preview(spark, d).collect()
+    raw = movies.raw_movies(spark, d)
+    assert len(shown) == min(5, raw.count())
+    key = lambda r: tuple(repr(v) for v in r)
+    available = Counter(map(key, raw.collect()))
+    assert not Counter(map(key, shown)) - available
+
+
+@pytest.mark.parametrize("world_size,batch", [(2, 128), (3, 16)])
+def test_dealing_the_training_split(spark, world_size, batch):
+    from collections import Counter
+    from quarry.plans import digits
+    d = data_dir("sf0.01")
+    rows = digits.assign_training_batches(spark, d, world_size, batch).collect()
+    n = digits.load_image_split(spark, d).count()
+    per_rank = -(-n // world_size)
+    assert len(rows) == world_size * per_rank
+    for rank in range(world_size):
+        mine = sorted(r.position for r in rows if r.rank == rank)
+        assert mine == list(range(per_rank))
+    assert all(r.step == r.position // batch for r in rows)
+    seen = Counter(r.image_id for r in rows)
+    assert len(seen) == n and max(seen.values()) <= 2
+    assert sum(1 for c in seen.values() if c == 2) == world_size * per_rank - n
