@@ -172,6 +172,7 @@ def _run(windows: DataFrame, handler, checkpoint: str, trigger_once: bool,
 def start_cpu_panel(spark: SparkSession, source: str, paths: PanelPaths,
                     files_per_trigger: int | None = None, trigger_once: bool = True,
                     state_partitions: int | None = None):
+    """CPU busy percent per node; values of changed windows go to ``paths.output``."""
     stream = sample_stream(spark, source, "cpu_samples", CPU_SAMPLES, files_per_trigger)
 
     def handle(batch, batch_id):
@@ -182,8 +183,9 @@ def start_cpu_panel(spark: SparkSession, source: str, paths: PanelPaths,
 
 
 def start_memory_panel(spark: SparkSession, source: str, paths: PanelPaths,
-                    files_per_trigger: int | None = None, trigger_once: bool = True,
-                    state_partitions: int | None = None):
+                       files_per_trigger: int | None = None, trigger_once: bool = True,
+                       state_partitions: int | None = None):
+    """Memory used percent per node; values of changed windows go to ``paths.output``."""
     stream = sample_stream(spark, source, "node_memory_samples", NODE_MEMORY_SAMPLES,
                            files_per_trigger)
 
@@ -205,7 +207,8 @@ def start_pod_panel(spark: SparkSession, source: str, paths: PanelPaths,
     def handle(batch, batch_id):
         batch = batch.persist()         # read twice: changed keys and their values
         values = pod_values(batch).persist()
-        tables.write_batch(values, paths.output, batch_id)
+        # Sorted by time within each file: later batches read a time range.
+        tables.write_batch(values.sortWithinPartitions("t_us"), paths.output, batch_id)
         touched = values.select("t_us").distinct()
         lo, hi = touched.agg(F.min("t_us"), F.max("t_us")).first()
         if lo is None:                  # a batch that only advanced the watermark
