@@ -159,3 +159,50 @@ def test_word_count_over_text_files(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("Spark on Kubernetes\nspark  cloud\n\nSPARK, cloud\n")
     got = [(r.word, r["count"]) for r in top_words_in_files(spark, str(tmp_path)).collect()]
     assert got == [("cloud", 2), ("spark", 2), ("kubernetes", 1), ("on", 1), ("spark,", 1)]
+
+
+def _python_genre_stats(rows, min_count, limit):
+    """Query 1 by the rule, in plain Python with exact decimal rounding."""
+    import re
+    from decimal import ROUND_HALF_UP, Decimal
+    groups = {}
+    for r in rows:
+        if r["genres"] is None or r["year"] is None or r["rating_score"] is None \
+                or r["rating_score"] != r["rating_score"]:
+            continue
+        votes = r["rating_count"]
+        votes = None if votes is None or votes != votes else int(votes)
+        for tag in r["genres"].split("/"):
+            tag = tag.strip(" ")
+            if tag:
+                groups.setdefault(tag, []).append((r["rating_score"], votes))
+    def mean(values, places):
+        values = [Decimal(repr(v)) for v in values if v is not None]
+        if not values:
+            return None
+        q = Decimal(1).scaleb(-places)
+        return float((sum(values) / len(values)).quantize(q, rounding=ROUND_HALF_UP))
+    out = [(g, len(v), mean([s for s, _ in v], 3), mean([c for _, c in v], 1))
+           for g, v in groups.items() if len(v) >= min_count]
+    return sorted(out, key=lambda x: (-x[1], x[0].encode("utf-8")))[:limit]
+
+
+# Made-up catalogue fields for the test: tag lists with padding, empties,
+# repeats, tabs and U+3000, one-decimal scores, NaN and NULL.
+_GENRES = st.one_of(st.none(), st.lists(st.sampled_from(
+    ["a", " a", "b ", "", "  ", "\tc", "　d", "A"]), max_size=4).map("/".join))
+_SCORE = st.one_of(st.none(), st.just(float("nan")),
+                   st.integers(0, 99).map(lambda i: i / 10))
+_VOTES = st.one_of(st.none(), st.just(float("nan")), st.integers(0, 10_000).map(float),
+                   st.just(2.5))
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.fixed_dictionaries({
+    "genres": _GENRES, "year": st.sampled_from([None, "2001", " 1999 ", "(1994)", ""]),
+    "rating_score": _SCORE, "rating_count": _VOTES}), max_size=40))
+def test_genre_stats_matches_the_rule(spark, rows):
+    raw = _movies(spark, rows)
+    tagged = catalog.explode_tags(clean.clean_movies(raw))
+    got = [tuple(r) for r in catalog.tag_stats(tagged, min_count=2, limit=3).collect()]
+    assert got == _python_genre_stats(rows, 2, 3)
