@@ -206,3 +206,24 @@ def test_genre_stats_matches_the_rule(spark, rows):
     tagged = catalog.explode_tags(clean.clean_movies(raw))
     got = [tuple(r) for r in catalog.tag_stats(tagged, min_count=2, limit=3).collect()]
     assert got == _python_genre_stats(rows, 2, 3)
+
+
+def _python_lenient_int(text):
+    import re
+    from decimal import Decimal
+    if text is None:
+        return None
+    core = text.strip(" ")
+    if not re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)", core):
+        return None
+    value = int(Decimal(core))                    # truncates toward zero
+    return value if -2**31 <= value < 2**31 else None
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.text(alphabet=st.sampled_from("0123456789.+- \tx"),
+                                             max_size=14)), min_size=1, max_size=30))
+def test_lenient_int_matches_the_rule(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "y string")
+    got = [r[0] for r in df.select(lenient_int(F.col("y"))).collect()]
+    assert got == [_python_lenient_int(t) for t in texts]
