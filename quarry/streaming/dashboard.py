@@ -77,18 +77,19 @@ def cpu_windows(samples: DataFrame) -> DataFrame:
 
 
 def cpu_values(windows: DataFrame) -> DataFrame:
-    """Panel value per changed (node, window); ``present`` false when no rate."""
-    keys = windows.select("instance", _t_us())
+    """Panel value per changed (node, window) that has a rate.
+
+    A window only ever gains samples, and a new sample only splits a pair,
+    so a window that once had a rate keeps one: no deletion markers needed.
+    """
     rows = windows.select("instance", _t_us(), F.explode("samples").alias("s")).select(
         "instance", "t_us", "s.cpu", "s.ts", "s.value")
     pairs = M.counter_pairs(rows, ["instance", "t_us", "cpu"])
     rates = pairs.groupBy("instance", "t_us", "cpu").agg(
         (F.sum("increase") / (F.sum(F.col("cur_us") - F.col("prev_us")) / F.lit(M.US)))
         .alias("rate"))
-    per_node = rates.groupBy("instance", "t_us").agg(
+    return rates.groupBy("instance", "t_us").agg(
         (F.lit(100.0) * (F.lit(1.0) - F.avg("rate"))).alias("value"))
-    return (keys.join(per_node, ["instance", "t_us"], "left")
-            .withColumn("present", F.col("value").isNotNull()))
 
 
 # --- memory -----------------------------------------------------------------
@@ -176,9 +177,7 @@ def start_cpu_panel(spark: SparkSession, source: str, paths: PanelPaths,
     stream = sample_stream(spark, source, "cpu_samples", CPU_SAMPLES, files_per_trigger)
 
     def handle(batch, batch_id):
-        batch = batch.persist()         # read twice: changed keys and their values
         tables.write_batch(cpu_values(batch), paths.output, batch_id)
-        batch.unpersist()
     return _run(cpu_windows(stream), handle, paths.checkpoint, trigger_once, state_partitions)
 
 
