@@ -31,6 +31,8 @@ from quarry.streaming import tables
 
 WATERMARK = "11 minutes"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 RANGE, SLIDE = "5 minutes", "30 seconds"
 
 
@@ -149,11 +151,12 @@ def _run(windows: DataFrame, handler, checkpoint: str, trigger_once: bool,
          state_partitions: int | None = None):
     """Start the windowed query in update mode with ``foreachBatch``.
 
-    The number of state partitions is fixed when a checkpoint is created, so
-    it is chosen here (default: the cluster's parallelism) rather than
-    inherited from whatever shuffle setting the session has.  The query runs
-    on a copy of the session taken at start, so the caller's setting is put
-    back right after.
+    The number of state partitions and the state store are fixed when a
+    checkpoint is created, so they are chosen here: the cluster's parallelism
+    rather than whatever shuffle setting the session has, and the RocksDB
+    store (window state off the JVM heap) unless the session names a store.
+    The query runs on a copy of the session taken at start, so the caller's
+    settings are put back right after.
     """
     spark = windows.sparkSession
     parts = state_partitions or spark.sparkContext.defaultParallelism
@@ -163,11 +166,16 @@ def _run(windows: DataFrame, handler, checkpoint: str, trigger_once: bool,
     writer = writer.trigger(availableNow=True) if trigger_once else \
         writer.trigger(processingTime="30 seconds")
     previous = spark.conf.get(SHUFFLE_PARTITIONS)
+    store = spark.conf.get(STATE_STORE, None)
     spark.conf.set(SHUFFLE_PARTITIONS, str(parts))
+    if store is None:
+        spark.conf.set(STATE_STORE, ROCKSDB)
     try:
         return writer.start()
     finally:
         spark.conf.set(SHUFFLE_PARTITIONS, previous)
+        if store is None:
+            spark.conf.unset(STATE_STORE)
 
 
 def start_cpu_panel(spark: SparkSession, source: str, paths: PanelPaths,
