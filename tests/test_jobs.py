@@ -105,3 +105,20 @@ def test_dealing_the_training_split(spark, world_size, batch):
     seen = Counter(r.image_id for r in rows)
     assert len(seen) == n and max(seen.values()) <= 2
     assert sum(1 for c in seen.values() if c == 2) == world_size * per_rank - n
+
+
+@pytest.mark.parametrize("job", [movies.cast_movie_columns, movies.genre_stats_coerced,
+                                 movies.missing_value_profile, metrics.memory_utilization_panel,
+                                 metrics.scrape_gap_report])
+def test_independent_of_ansi_mode(spark, job):
+    folder = data_dir("odd")
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+        strict = job(spark, folder).collect()
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        lenient = job(spark, folder).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    ok, extra, missing = rows_equal(strict, lenient)
+    assert ok, (extra, missing)
