@@ -38,10 +38,22 @@ RANGE, SLIDE = "5 minutes", "30 seconds"
 
 @dataclass
 class PanelPaths:
-    """Where one panel query keeps its progress and output."""
+    """Where one panel query keeps its progress and output.
+
+    Every ``compact_every`` micro-batches the output tables are folded into a
+    snapshot (see ``quarry.streaming.tables.compact``).
+    """
     checkpoint: str
     output: str
     ranking: str | None = None
+    compact_every: int = 200
+
+
+def _maybe_compact(spark, paths: PanelPaths, batch_id: int, keys, ranking_keys=None):
+    if paths.compact_every and batch_id > 0 and batch_id % paths.compact_every == 0:
+        tables.compact(spark, paths.output, keys)
+        if ranking_keys is not None:
+            tables.compact(spark, paths.ranking, ranking_keys, whole_groups=True)
 
 
 def sample_stream(spark: SparkSession, source: str, table: str, schema,
@@ -186,6 +198,7 @@ def start_cpu_panel(spark: SparkSession, source: str, paths: PanelPaths,
 
     def handle(batch, batch_id):
         tables.write_batch(cpu_values(batch), paths.output, batch_id)
+        _maybe_compact(spark, paths, batch_id, ["instance", "t_us"])
     return _run(cpu_windows(stream), handle, paths.checkpoint, trigger_once, state_partitions)
 
 
@@ -198,6 +211,7 @@ def start_memory_panel(spark: SparkSession, source: str, paths: PanelPaths,
 
     def handle(batch, batch_id):
         tables.write_batch(memory_values(batch), paths.output, batch_id)
+        _maybe_compact(spark, paths, batch_id, ["instance", "t_us"])
     return _run(memory_windows(stream), handle, paths.checkpoint, trigger_once,
                 state_partitions)
 
@@ -224,7 +238,7 @@ def start_pod_panel(spark: SparkSession, source: str, paths: PanelPaths,
             return
         # Only history in the touched time range is read; files are written
         # per batch, so their statistics let the scan skip older batches.
-        history = tables.read_batches(spark, paths.output).filter(
+        history = tables.read_current(spark, paths.output).filter(
             F.col("t_us").between(lo, hi))
         current = tables.latest(history, ["namespace", "pod", "t_us"]).join(
             touched, "t_us", "left_semi")
@@ -233,6 +247,7 @@ def start_pod_panel(spark: SparkSession, source: str, paths: PanelPaths,
                                  F.lit(None).cast("string").alias("pod"),
                                  F.lit(None).cast("double").alias("value"))
         tables.write_batch(ranked.unionByName(markers), paths.ranking, batch_id)
+        _maybe_compact(spark, paths, batch_id, ["namespace", "pod", "t_us"], ["t_us"])
         values.unpersist()
         batch.unpersist()
     return _run(pod_windows(stream), handle, paths.checkpoint, trigger_once, state_partitions)
@@ -242,7 +257,7 @@ def start_pod_panel(spark: SparkSession, source: str, paths: PanelPaths,
 
 def node_panel_table(spark: SparkSession, output: str) -> DataFrame:
     """Current ``instance, t, value`` rows of a CPU or memory panel table."""
-    df = tables.read_batches(spark, output)
+    df = tables.read_current(spark, output)
     if df is None:
         return spark.createDataFrame([], "instance string, t timestamp, value double")
     return M.with_time(tables.latest(df, ["instance", "t_us"])).select("instance", "t", "value")
@@ -250,7 +265,7 @@ def node_panel_table(spark: SparkSession, output: str) -> DataFrame:
 
 def pod_ranking_table(spark: SparkSession, ranking: str) -> DataFrame:
     """Current ``t, namespace, pod, value`` rows: each time's newest ranking."""
-    df = tables.read_batches(spark, ranking)
+    df = tables.read_current(spark, ranking)
     if df is None:
         return spark.createDataFrame([], "t timestamp, namespace string, pod string, value double")
     newest = df.groupBy("t_us").agg(F.max(tables.BATCH).alias(tables.BATCH))

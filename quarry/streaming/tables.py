@@ -4,7 +4,9 @@ Every micro-batch writes its rows into its own ``batch_id=<n>`` partition,
 replacing whatever an earlier attempt of the same batch left there, so a
 replay after a failure is idempotent.  A *latest-wins* table keeps, for each
 key, the row of the newest batch; a row whose ``present`` flag is false is a
-deletion marker for that key.
+deletion marker for that key.  ``compact`` folds the batches written so far
+into a snapshot, so readers need not read every batch of a long-running
+stream.
 """
 
 from __future__ import annotations
@@ -52,3 +54,57 @@ def latest(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     if "present" in values:
         out = out.filter(F.col("present")).drop("present")
     return out
+
+
+SNAPSHOTS = "_compacted"
+
+
+def _newest_snapshot(spark: SparkSession, table: str):
+    try:
+        snaps = spark.read.parquet(f"{table}/{SNAPSHOTS}")
+    except AnalysisException:
+        return None, None
+    through = snaps.agg(F.max("through")).first()[0]
+    if through is None:
+        return None, None
+    return snaps.filter(F.col("through") == through).drop("through"), through
+
+
+def read_current(spark: SparkSession, table: str) -> DataFrame | None:
+    """The rows readers of a latest-wins table need: the newest snapshot
+    written by ``compact`` plus the batches after it (or every batch)."""
+    batches = read_batches(spark, table)
+    snapshot, through = _newest_snapshot(spark, table)
+    if snapshot is None:
+        return batches
+    if batches is None:
+        return snapshot
+    return snapshot.unionByName(batches.filter(F.col(BATCH) > F.lit(through)))
+
+
+def compact(spark: SparkSession, table: str, keys: Sequence[str],
+            whole_groups: bool = False) -> int | None:
+    """Write the current content of a latest-wins table as a new snapshot.
+
+    Per key the newest row is kept, deletion markers and batch ids included,
+    so newer batches still win over it.  With ``whole_groups`` the keys name
+    groups (such as one ranking per time) and all rows of each group's newest
+    batch are kept.  The snapshot goes to a new folder under
+    ``<table>/_compacted`` (hidden from readers of the batch partitions);
+    nothing is deleted.  Returns the last batch the snapshot covers.
+    """
+    current = read_current(spark, table)
+    if current is None:
+        return None
+    through = current.agg(F.max(BATCH)).first()[0]
+    if whole_groups:
+        newest = current.groupBy(*keys).agg(F.max(BATCH).alias(BATCH))
+        kept = current.join(newest, [*keys, BATCH])
+    else:
+        values = [c for c in current.columns if c not in (*keys, BATCH)]
+        kept = (current.groupBy(*keys)
+                .agg(F.max_by(F.struct(*values, BATCH), F.col(BATCH)).alias("_row"))
+                .select(*keys, "_row.*"))
+    kept.select(*current.columns).write.mode("overwrite").parquet(
+        f"{table}/{SNAPSHOTS}/through={through}")
+    return through

@@ -48,7 +48,8 @@ def test_cpu_stream_resumes(spark):
 
 
 def test_memory_stream_resumes(spark):
-    paths = D.PanelPaths(scratch_path(spark, "ck"), scratch_path(spark, "out"))
+    # Compacting every second batch: readers combine snapshots and later batches.
+    paths = D.PanelPaths(scratch_path(spark, "ck"), scratch_path(spark, "out"), compact_every=2)
     _run_in_two_goes(spark, "node_memory_samples", 4,
                      lambda src: D.start_memory_panel(spark, src, paths, files_per_trigger=1))
     _panel_equal(D.node_panel_table(spark, paths.output),
@@ -57,7 +58,7 @@ def test_memory_stream_resumes(spark):
 
 def test_pod_stream_ranks_every_time(spark):
     paths = D.PanelPaths(scratch_path(spark, "ck"), scratch_path(spark, "out"),
-                         scratch_path(spark, "rank"))
+                         scratch_path(spark, "rank"), compact_every=2)
     _run_in_two_goes(spark, "container_memory_samples", 4,
                      lambda src: D.start_pod_panel(spark, src, paths, files_per_trigger=1))
     ranking = D.pod_ranking_table(spark, paths.ranking)
@@ -119,3 +120,21 @@ def test_late_sample_still_counts(spark):
     from quarry.operators import metrics as M
     batch = M.with_time(metrics.cpu_panel(whole))
     _panel_equal(D.node_panel_table(spark, paths.output), batch)
+
+
+def test_compaction_keeps_the_latest_view(spark):
+    from quarry.streaming import tables
+    table = scratch_path(spark, "latest")
+    rows = "k string, v double, present boolean"
+    tables.write_batch(spark.createDataFrame([("a", 1.0, True), ("b", 2.0, True)], rows), table, 0)
+    tables.write_batch(spark.createDataFrame([("a", 3.0, True)], rows), table, 1)
+    assert tables.compact(spark, table, ["k"]) == 1
+    tables.write_batch(spark.createDataFrame([("b", None, False), ("c", 5.0, True)], rows),
+                       table, 2)
+    view = lambda: sorted(tuple(r) for r in tables.latest(tables.read_current(spark, table),
+                                                          ["k"]).collect())
+    assert view() == [("a", 3.0), ("c", 5.0)]
+    assert tables.compact(spark, table, ["k"]) == 2
+    assert view() == [("a", 3.0), ("c", 5.0)]
+    snapshot = spark.read.parquet(f"{table}/_compacted").filter("through = 2")
+    assert snapshot.count() == 3                   # the marker for b is kept
