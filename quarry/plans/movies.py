@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import catalog, clean, profile
 from quarry.operators.text import word_count
+from quarry.plans.text import DUCK_WORD_SEPARATORS, duck_lower
 from quarry.session import scratch_path
 from quarry.sources.csv import read_csv, write_csv
 from quarry.sources.schemas import MOVIE_CATALOG
@@ -532,21 +533,10 @@ NON_NULL_COUNTS_SQL = f"WITH {_DUCK_CLEAN} SELECT " + ", ".join(
 
 MOVIE_CSV_ROUND_TRIP_SQL = "SELECT * FROM movie_catalog"
 
-# Whitespace as a regular-expression class in DuckDB's dialect.
-_DUCK_WORDS = r"[\s\p{Z}\x0b\x1c-\x1f\x85]+"
-
-
-def _duck_lower(word: str) -> str:
-    """Full Unicode lower-casing in DuckDB: its ``lower`` maps U+0130 to a bare
-    ``i`` and ignores the final-sigma rule, so both are applied first."""
-    cased = r"\p{Lu}\p{Ll}\p{Lt}"
-    sigma = (f"regexp_replace({word}, '([{cased}])Σ([^{cased}]|$)', '\\1ς\\2', 'g')")
-    return f"lower(replace({sigma}, 'İ', 'i' || chr(775)))"
-
 SUMMARY_WORD_COUNT_SQL = f"""
-WITH w AS (SELECT unnest(string_split_regex(summary, '{_DUCK_WORDS}')) AS piece
+WITH w AS (SELECT unnest(string_split_regex(summary, '{DUCK_WORD_SEPARATORS}')) AS piece
            FROM movie_catalog WHERE summary IS NOT NULL)
-SELECT {_duck_lower('piece')} AS word, count(*) AS count FROM w WHERE piece <> ''
+SELECT {duck_lower('piece')} AS word, count(*) AS count FROM w WHERE piece <> ''
 GROUP BY 1
 """
 

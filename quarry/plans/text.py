@@ -32,10 +32,10 @@ def top_words_in_files(spark: SparkSession, path: str, n: int = 10) -> DataFrame
 # --- results as DuckDB SQL over ``text_lines`` ---------------------------------
 
 # Whitespace as a regular-expression class in DuckDB's dialect.
-_DUCK_WORDS = r"[\s\p{Z}\x0b\x1c-\x1f\x85]+"
+DUCK_WORD_SEPARATORS = r"[\s\p{Z}\x0b\x1c-\x1f\x85]+"
 
 
-def _duck_lower(word: str) -> str:
+def duck_lower(word: str) -> str:
     """Full Unicode lower-casing in DuckDB: its ``lower`` maps U+0130 to a bare
     ``i`` and ignores the final-sigma rule, so both are applied first."""
     cased = r"\p{Lu}\p{Ll}\p{Lt}"
@@ -43,8 +43,8 @@ def _duck_lower(word: str) -> str:
     return f"lower(replace({sigma}, 'İ', 'i' || chr(775)))"
 
 WORD_COUNT_SQL = f"""
-WITH w AS (SELECT unnest(string_split_regex(value, '{_DUCK_WORDS}')) AS piece FROM text_lines)
-SELECT {_duck_lower('piece')} AS word, count(*) AS count FROM w WHERE piece <> ''
+WITH w AS (SELECT unnest(string_split_regex(value, '{DUCK_WORD_SEPARATORS}')) AS piece FROM text_lines)
+SELECT {duck_lower('piece')} AS word, count(*) AS count FROM w WHERE piece <> ''
 GROUP BY 1
 """
 
