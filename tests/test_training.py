@@ -1,6 +1,7 @@
 """Batch dealing and data-parallel training on small image tables built here."""
 
 import numpy as np
+import pytest
 
 from quarry.operators import cnn
 from quarry.operators import images as I
@@ -97,3 +98,8 @@ def test_more_ranks_than_tasks(spark):
     for name in cnn.PARAM_NAMES:
         assert np.allclose(one.params[name], many.params[name], atol=1e-6)
     assert [h[2] for h in many.history] == [2, 2, 2, 2]
+
+
+def test_malformed_picture_is_reported_clearly():
+    with pytest.raises(ValueError, match="784 pixels"):
+        cnn.normalized(np.array([list(range(784)), list(range(783))], dtype=object), 0.1, 0.3)
