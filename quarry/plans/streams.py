@@ -50,8 +50,10 @@ def live_dashboard_stream(spark: SparkSession, folder: str) -> DataFrame:
                D.start_pod_panel(spark, folder, pod)]
     for q in running:
         q.awaitTermination()
-    node = lambda name, p: D.node_panel_table(spark, p.output).select(
-        F.lit(name).alias("panel"), F.col("instance").alias("series"), "t", "value")
+    def node(name, p):
+        return D.node_panel_table(spark, p.output).select(
+            F.lit(name).alias("panel"), F.col("instance").alias("series"), "t", "value")
+
     pods = D.pod_ranking_table(spark, pod.ranking).select(
         F.lit("pod_memory").alias("panel"), F.concat_ws("/", "namespace", "pod").alias("series"),
         "t", "value")
