@@ -20,7 +20,7 @@ from quarry.plans.text import DUCK_WORD_SEPARATORS, duck_lower
 from quarry.session import scratch_path
 from quarry.sources.csv import read_csv, write_csv
 from quarry.sources.schemas import MOVIE_CATALOG
-from quarry.sources.tables import read_table, spread_small_scan
+from quarry.sources.tables import read_table, spread_small_scan, table_path
 
 TABLE = "movie_catalog"
 log = logging.getLogger(__name__)
@@ -261,7 +261,6 @@ def clean_movie_catalog_job(spark: SparkSession, source: str, output: str | None
 def clean_movie_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Profile, clean and write the catalogue as CSV; log the reports and
     return the cleaned rows as read back from the CSV folder."""
-    from quarry.sources.tables import table_path
     out = scratch_path(spark, "clean-movies")
     cleaned, reports = clean_movie_catalog_job(spark, table_path(folder, TABLE), out)
     for name, report in reports.items():
