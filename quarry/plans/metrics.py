@@ -8,11 +8,14 @@ timestamps; ``t`` is always a multiple of 30 s.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import metrics as M
 from quarry.session import scratch_path
+from quarry.sources.schemas import CONTAINER_MEMORY_SAMPLES
 from quarry.sources.tables import read_table, table_path
 
 CPU_SERIES = ("instance", "cpu", "mode")
@@ -22,6 +25,7 @@ CONTAINER_SERIES = ("namespace", "pod", "container", "instance")
 MEM_AVAILABLE = "node_memory_MemAvailable_bytes"
 MEM_TOTAL = "node_memory_MemTotal_bytes"
 STEP_S, RANGE_S = 30, 300
+log = logging.getLogger(__name__)
 
 
 # --- building blocks over DataFrames ----------------------------------------
@@ -210,11 +214,10 @@ def container_samples_clean(containers: DataFrame) -> DataFrame:
 def container_sample_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest job: load container samples into a clean table under the
     checkpoint root, log rows read, written and removed, and return the table."""
-    import logging
     target = scratch_path(spark, "container-samples")
     report = ingest_container_samples(spark, table_path(folder, "container_memory_samples"),
                                       target)
-    logging.getLogger(__name__).info("container_sample_ingest: %s into %s", report, target)
+    log.info("container_sample_ingest: %s into %s", report, target)
     return spark.read.parquet(target)
 
 
@@ -227,7 +230,6 @@ def ingest_container_samples(spark: SparkSession, source: str, target: str,
     row groups by their statistics.  An existing table is replaced only with
     ``overwrite``.  Returns rows read, written and removed.
     """
-    from quarry.sources.schemas import CONTAINER_MEMORY_SAMPLES
     raw = spark.read.schema(CONTAINER_MEMORY_SAMPLES).parquet(source)
     clean = container_samples_clean(raw)
     (clean.repartitionByRange("ts").sortWithinPartitions("ts")
