@@ -45,7 +45,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for intermediate output, from ``spark.checkpoint.dir``.
 
     A local-mode session without the setting gets a fresh temporary folder,
-    which is then recorded in the session so later calls agree.
+    which becomes the context's checkpoint folder so later calls agree.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
@@ -58,9 +58,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             f"set {CHECKPOINT_CONF} to a folder every executor can reach "
             "(for example on HDFS or object storage)")
     root = tempfile.mkdtemp(prefix="quarry-ckpt-")
-    spark.conf.set(CHECKPOINT_CONF, root)
     spark.sparkContext.setCheckpointDir(root)
-    return root
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

@@ -1,6 +1,5 @@
 import math
 import os
-import tempfile
 import time
 from collections import Counter
 from datetime import datetime
@@ -25,10 +24,6 @@ def data_dir(name: str) -> str:
 def spark():
     from quarry.session import build_session
     s = build_session("quarry-tests", master="local[8]", shuffle_partitions=8)
-    if not s.conf.get("spark.checkpoint.dir", None):
-        ckpt = tempfile.mkdtemp(prefix="quarry-test-ckpt-")
-        s.conf.set("spark.checkpoint.dir", ckpt)
-        s.sparkContext.setCheckpointDir(ckpt)
     s.sparkContext.setLogLevel("ERROR")
     yield s
 
