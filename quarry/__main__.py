@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import argparse
 import importlib
+import logging
 import sys
 
 MODULES = ("movies", "text", "visits", "metrics", "streams", "digits")
@@ -22,7 +23,8 @@ def find_job(name: str):
     for module in MODULES:
         mod = importlib.import_module(f"quarry.plans.{module}")
         job = getattr(mod, name, None)
-        if callable(job) and not name.startswith("_"):
+        # A job is defined in its module; names a module only imports are operators.
+        if getattr(job, "__module__", None) == mod.__name__ and not name.startswith("_"):
             return job
     raise SystemExit(f"unknown job {name!r}; jobs live in quarry.plans.{{{','.join(MODULES)}}}")
 
@@ -37,6 +39,9 @@ def main(argv=None) -> int:
     parser.add_argument("--master")
     args = parser.parse_args(argv)
 
+    logging.basicConfig(level=logging.INFO, format="%(name)s: %(message)s")
+    logging.getLogger("py4j").setLevel(logging.WARNING)
+
     from quarry.session import build_session
     from quarry.sources.csv import write_csv
 

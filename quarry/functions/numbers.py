@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 # Optional sign, then digits with an optional fraction, or a bare fraction.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 
 
 def _col(c) -> Column:
@@ -36,7 +36,10 @@ def not_nan(c) -> Column:
 def _integral(c, dtype, target: str) -> Column:
     col = _col(c)
     if isinstance(dtype, StringType):
-        return decimal_text(col).try_cast(target)
+        text = F.trim(col)
+        whole = F.regexp_extract(text, "^[+-]?[0-9]*", 0)      # cut, never rounded
+        return F.when(text.rlike(PLAIN_DECIMAL), F.when(whole.isin("", "+", "-"), F.lit(0).cast(target))
+                      .otherwise(whole.try_cast(target)))
     # Doubles truncate toward zero; NaN, infinities and overflow give NULL.
     return col.try_cast(target)
 

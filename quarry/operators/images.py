@@ -52,11 +52,12 @@ def validate_images(df: DataFrame) -> DataFrame:
     reason = (F.when(bad_shape, F.lit("pixels_shape"))
               .when(bad_pixel, F.lit("pixel_range"))
               .when(bad_label, F.lit("label_range"))
-              .when(bad_split, F.lit("split_value"))
-              .when(F.col("_copies") > 1, F.lit("duplicate_id")))
+              .when(bad_split, F.lit("split_value")))
     # NULL ids are never equal to each other, so they join to no count.
-    return (df.join(copies, "image_id", "left")
-            .select("image_id", reason.alias("reason"))
+    # Pictures are judged before the join, which then moves only ids and reasons.
+    return (df.select("image_id", reason.alias("reason")).join(copies, "image_id", "left")
+            .select("image_id", F.coalesce("reason", F.when(F.col("_copies") > 1, F.lit("duplicate_id")))
+                    .alias("reason"))
             .filter(F.col("reason").isNotNull()))
 
 

@@ -43,8 +43,8 @@ def missing_profile(df: DataFrame) -> DataFrame:
     return (wide.select(rows, F.inline(pairs))
             .withColumn("missing_ratio",
                         F.when(rows > 0,
-                               F.round(F.col("missing_count").cast("decimal(38,0)") / rows, 4))
-                        .otherwise(F.lit(0)).cast("double"))
+                               F.expr("(missing_count * 20000 + __rows) div (2 * __rows)") / 10000)
+                        .otherwise(F.lit(0.0)))
             .select("column_name", "missing_count", "missing_ratio")
             .orderBy(F.desc("missing_ratio"), F.asc("column_name")))
 

@@ -3,14 +3,18 @@ statistics, training on one or two workers, scoring and export."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import images as I
 from quarry.operators import training as T
+from quarry.session import scratch_path
 from quarry.sources.images import read_images
 from quarry.sources.tables import table_path
 
 TABLE = "digit_images"
+log = logging.getLogger(__name__)
 DEFAULTS = dict(epochs=1, batch_size=128, lr=0.01, momentum=0.9, seed=2026)
 
 
@@ -142,6 +146,23 @@ def export_model_weights(spark: SparkSession, folder: str) -> DataFrame:
     return T.weights_table(spark, result.params)
 
 
+def score_with_stored_weights(spark: SparkSession, folder: str, weights: str | None = None
+                              ) -> DataFrame:
+    """Logits and prediction for every test image from stored weights.
+
+    ``weights`` is a table written by an earlier run; without it the classifier
+    is trained once and its weights are stored under the scratch folder.
+    """
+    if weights is None:
+        weights = scratch_path(spark, "digit-weights")
+        export_model_weights(spark, folder).write.parquet(weights)
+    params = T.params_from_table(spark.read.parquet(weights).collect())
+    scored = T.predict(spark, _split(spark, folder, "test"), params)
+    log.info("score_with_stored_weights: weights in %s, %s", weights,
+             T.accuracy(scored).first().asDict())
+    return scored.select("image_id", "label", "logits", "prediction")
+
+
 # --- results as DuckDB SQL over ``digit_images`` -------------------------------
 
 LOAD_IMAGE_SPLIT_SQL = "SELECT image_id, label, pixels FROM digit_images WHERE split = 'train'"

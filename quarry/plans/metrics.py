@@ -62,6 +62,16 @@ def memory_panel(mem: DataFrame, t_range=None) -> DataFrame:
                     F.when(t != 0, F.lit(100.0) * (F.lit(1.0) - a / t)).alias("value")))
 
 
+def pod_cpu_utilization_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """CPU seconds per second used by every pod over five-minute windows, every 30 s.
+
+    Pod-level totals, which have no container name, are not added again."""
+    series = real_containers(container_series(read_table(spark, folder, "container_cpu_samples")))
+    rates = M.counter_rate(series, CONTAINER_SERIES)
+    return M.with_time(rates.groupBy("namespace", "pod", "t_us").agg(F.sum("rate").alias("value"))
+                       ).select("namespace", "pod", "t", "value")
+
+
 def container_series(containers: DataFrame) -> DataFrame:
     """Container samples with labels normalised and copies removed."""
     return M.dedupe(M.normalize_labels(containers, CONTAINER_LABELS), CONTAINER_SERIES)

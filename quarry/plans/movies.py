@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import catalog, clean, profile
@@ -20,7 +20,7 @@ from quarry.plans.text import DUCK_WORD_SEPARATORS, duck_lower
 from quarry.session import scratch_path
 from quarry.sources.csv import read_csv, write_csv
 from quarry.sources.schemas import MOVIE_CATALOG
-from quarry.sources.tables import read_table, spread_small_scan, table_path
+from quarry.sources.tables import read_table, table_path
 
 TABLE = "movie_catalog"
 log = logging.getLogger(__name__)
@@ -42,8 +42,8 @@ def tagged_movies(spark: SparkSession, folder: str, coerce_first: bool = False)
 # --- simple steps -----------------------------------------------------------
 
 def movie_schema_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw catalogue's columns with 1-based position and Spark type name."""
-    return profile.schema_table(spark, raw_movies(spark, folder))
+    """The stored catalogue's columns with 1-based position and Spark type name."""
+    return profile.schema_table(spark, spark.read.parquet(table_path(folder, TABLE)))
 
 
 def movie_preview(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,8 +131,8 @@ def timed_genre_stats(spark: SparkSession, folder: str) -> tuple[DataFrame, dict
     rows = genre_stats(spark, folder).collect()
     elapsed = time.perf_counter() - start
     sc = spark.sparkContext
-    configured = int(sc.getConf().get("spark.executor.instances", "1"))
-    executors = 1 if sc.master.startswith("local") else max(configured, 1)
+    # One entry is the driver, which in local mode is the only executor.
+    executors = max(len(sc._jsc.sc().statusTracker().getExecutorInfos()) - 1, 1)
     report = {"seconds": elapsed, "executors": executors, "rows": len(rows),
               "parallelism": sc.defaultParallelism}
     schema = "genre string, movie_count bigint, avg_rating double, avg_rating_count double"
@@ -221,7 +221,7 @@ def write_quarantine(spark: SparkSession, folder: str, out: str,
 def summary_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts over the raw synopses, with the text word-count rule."""
     summaries = raw_movies(spark, folder).select(F.col("summary").alias("value"))
-    return word_count(spread_small_scan(summaries.filter(F.col("value").isNotNull())), "value")
+    return word_count(summaries.filter(F.col("value").isNotNull()), "value")
 
 
 # --- CSV round trip and the two whole jobs ------------------------------------
@@ -272,37 +272,6 @@ def clean_movie_catalog(spark: SparkSession, folder: str) -> DataFrame:
 MOVIES_VIEW = "movies"
 GENRE_VIEW = "genre_movies"
 
-# The four analytical queries in Spark SQL over the two registered views.
-GENRE_STATS_SPARK_SQL = f"""
-SELECT genre, COUNT(*) AS movie_count,
-       CAST(ROUND(AVG(CAST(rating_score AS DECIMAL(28,10))), 3) AS DOUBLE) AS avg_rating,
-       CAST(ROUND(AVG(CAST(rating_count AS DECIMAL(28,10))), 1) AS DOUBLE) AS avg_rating_count
-FROM {GENRE_VIEW}
-GROUP BY genre
-HAVING COUNT(*) >= 100
-ORDER BY movie_count DESC, genre ASC
-LIMIT 15
-"""
-
-TOP_RATED_SPARK_SQL = f"""
-SELECT title, original_title, year, rating_score, rating_count, collect_count
-FROM {MOVIES_VIEW}
-WHERE rating_count >= 5000
-ORDER BY rating_score DESC, rating_count DESC, movie_id ASC,
-         title, original_title, year, collect_count
-LIMIT 10
-"""
-
-YEARLY_TREND_SPARK_SQL = f"""
-SELECT year, COUNT(*) AS movie_count,
-       CAST(ROUND(AVG(CAST(rating_score AS DECIMAL(28,10))), 3) AS DOUBLE) AS avg_rating,
-       CAST(ROUND(AVG(CAST(rating_count AS DECIMAL(28,10))), 1) AS DOUBLE) AS avg_rating_count
-FROM {MOVIES_VIEW}
-WHERE year BETWEEN 2000 AND 2021
-GROUP BY year
-ORDER BY year
-"""
-
 
 def register_views(movies: DataFrame) -> DataFrame:
     """Expose cleaned rows as ``movies`` and their genre rows as ``genre_movies``."""
@@ -319,9 +288,9 @@ def movie_sql_analysis_job(spark: SparkSession, folder: str) -> tuple[DataFrame,
     """
     tagged = register_views(cleaned_movies(spark, folder))
     results = {
-        "genre_stats": spark.sql(GENRE_STATS_SPARK_SQL),
-        "top_rated_movies": spark.sql(TOP_RATED_SPARK_SQL),
-        "yearly_trend": spark.sql(YEARLY_TREND_SPARK_SQL),
+        "genre_stats": catalog.tag_stats(spark.table(GENRE_VIEW)),
+        "top_rated_movies": catalog.top_rated(spark.table(MOVIES_VIEW)),
+        "yearly_trend": catalog.yearly_trend(spark.table(MOVIES_VIEW)),
         "top_movies_per_genre": catalog.top_per_tag(spark.table(GENRE_VIEW)),
     }
     return tagged, results
@@ -339,6 +308,42 @@ def movie_sql_analysis(spark: SparkSession, folder: str) -> DataFrame:
     return tagged
 
 
+def movie_csv_analysis(spark: SparkSession, folder: str, csv: str | None = None) -> DataFrame:
+    """The four analyses from a CSV export of the catalogue, as one report.
+
+    ``csv`` is an existing export; without it the table in ``folder`` is
+    exported first.  One row per result row: ``report``, ``group_name`` (genre or
+    year), ``position``, ``title``, ``movies``, ``score``, ``votes``.
+    """
+    if csv is None:
+        csv = scratch_path(spark, "movie-csv")
+        write_csv(raw_movies(spark, folder), csv)
+    movies = clean.clean_movies(read_csv(spark, csv, MOVIE_CATALOG))
+    tagged = register_views(movies)
+
+    def report(name, rows, group, position, single):
+        mean = "" if single else "avg_"
+        return rows.select(
+            F.lit(name).alias("report"), group.cast("string").alias("group_name"),
+            position.cast("int").alias("position"),
+            (F.col("title") if single else F.lit(None).cast("string")).alias("title"),
+            (F.lit(None).cast("long") if single else F.col("movie_count")).alias("movies"),
+            F.col(f"{mean}rating" if not single else "rating_score").alias("score"),
+            F.col(f"{mean}rating_count").cast("double").alias("votes"))
+
+    # Each window orders a finished result of at most a few dozen rows.
+    by_size = F.row_number().over(Window.orderBy(F.desc("movie_count"), "genre"))
+    by_year = F.row_number().over(Window.orderBy("year"))
+    best = [F.desc("rating_score"), F.desc_nulls_last("rating_count"), F.asc("title")]
+    in_genre = F.row_number().over(Window.partitionBy("genre").orderBy(*best))
+    return (report("genre_stats", catalog.tag_stats(tagged), F.col("genre"), by_size, False)
+            .union(report("top_rated_movies", catalog.top_rated(movies), F.lit(""),
+                          F.row_number().over(Window.orderBy(*best)), True))
+            .union(report("yearly_trend", catalog.yearly_trend(movies), F.col("year"), by_year, False))
+            .union(report("top_movies_per_genre", catalog.top_per_tag(tagged), F.col("genre"),
+                          in_genre, True)))
+
+
 # --- results as DuckDB SQL ---------------------------------------------------
 # The same results stated in DuckDB SQL over the raw table ``movie_catalog``,
 # used by the tests as an independent check.  Means are rounded half-up from

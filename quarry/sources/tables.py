@@ -24,14 +24,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread rows round-robin when a scan yields fewer partitions than cores.
+def stream_table(spark: SparkSession, folder: str, name: str,
+                 files_per_trigger: int | None = None) -> DataFrame:
+    """Rows of table ``name`` as its Parquet files arrive in ``folder``.
 
-    Used before CPU-heavy per-row work in the JVM, such as tokenising.  A large input
-    arrives in many files and row groups and is left alone, so the extra
-    shuffle is only paid when a file would otherwise be processed by one task.
+    Files named ``<name>*.parquet`` are picked up, and so are the part files in
+    folders of such names, which is how Spark writes tables.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")

@@ -25,8 +25,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import metrics as M
 from quarry.plans.metrics import (CONTAINER_LABELS, MEM_AVAILABLE, MEM_TOTAL)
-from quarry.sources.schemas import (CONTAINER_MEMORY_SAMPLES, CPU_SAMPLES,
-                                    NODE_MEMORY_SAMPLES)
+from quarry.sources.tables import stream_table
 from quarry.streaming import tables
 
 WATERMARK = "11 minutes"
@@ -56,20 +55,6 @@ def _maybe_compact(spark, paths: PanelPaths, batch_id: int, keys, ranking_keys=N
             tables.compact(spark, paths.ranking, ranking_keys, whole_groups=True)
 
 
-def sample_stream(spark: SparkSession, source: str, table: str, schema,
-                  files_per_trigger: int | None = None) -> DataFrame:
-    """Samples of ``table`` arriving as Parquet files in folder ``source``.
-
-    Files named ``<table>.parquet`` or ``<table>-*.parquet`` are picked up in
-    arrival order.
-    """
-    reader = (spark.readStream.schema(schema).format("parquet")
-              .option("pathGlobFilter", f"{table}*.parquet"))
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.load(source)
-
-
 def _windowed(df: DataFrame, *keys):
     event = (F.col("ts") - F.expr("INTERVAL 1 MICROSECOND")).alias("_event")
     return (df.withColumn("_event", event).withWatermark("_event", WATERMARK)
@@ -164,13 +149,16 @@ def _run(windows: DataFrame, handler, checkpoint: str, trigger_once: bool,
     """Start the windowed query in update mode with ``foreachBatch``.
 
     The number of state partitions and the state store are fixed when a
-    checkpoint is created, so they are chosen here: the cluster's parallelism
-    rather than whatever shuffle setting the session has, and the RocksDB
-    store (window state off the JVM heap) unless the session names a store.
+    checkpoint is created.  A query that keeps running must be given the
+    number, sized for the state it will hold; a single run, whose checkpoint is
+    not used again, takes the cluster's parallelism.  The store is RocksDB
+    (window state off the JVM heap) unless the session names one.
     The query runs on a copy of the session taken at start, so the caller's
     settings are put back right after.
     """
     spark = windows.sparkSession
+    if state_partitions is None and not trigger_once:
+        raise ValueError("a continuous panel needs state_partitions: they cannot change later")
     parts = state_partitions or spark.sparkContext.defaultParallelism
     writer = (windows.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
@@ -194,7 +182,7 @@ def start_cpu_panel(spark: SparkSession, source: str, paths: PanelPaths,
                     files_per_trigger: int | None = None, trigger_once: bool = True,
                     state_partitions: int | None = None):
     """CPU busy percent per node; values of changed windows go to ``paths.output``."""
-    stream = sample_stream(spark, source, "cpu_samples", CPU_SAMPLES, files_per_trigger)
+    stream = stream_table(spark, source, "cpu_samples", files_per_trigger)
 
     def handle(batch, batch_id):
         tables.write_batch(cpu_values(batch), paths.output, batch_id)
@@ -206,8 +194,7 @@ def start_memory_panel(spark: SparkSession, source: str, paths: PanelPaths,
                        files_per_trigger: int | None = None, trigger_once: bool = True,
                        state_partitions: int | None = None):
     """Memory used percent per node; values of changed windows go to ``paths.output``."""
-    stream = sample_stream(spark, source, "node_memory_samples", NODE_MEMORY_SAMPLES,
-                           files_per_trigger)
+    stream = stream_table(spark, source, "node_memory_samples", files_per_trigger)
 
     def handle(batch, batch_id):
         tables.write_batch(memory_values(batch), paths.output, batch_id)
@@ -222,8 +209,7 @@ def start_pod_panel(spark: SparkSession, source: str, paths: PanelPaths,
     """Pod values go to ``paths.output``; each refresh's ranking of every
     evaluation time it touched goes to ``paths.ranking``, with one marker row
     per time so a time whose pods all vanished is re-ranked as empty."""
-    stream = sample_stream(spark, source, "container_memory_samples",
-                           CONTAINER_MEMORY_SAMPLES, files_per_trigger)
+    stream = stream_table(spark, source, "container_memory_samples", files_per_trigger)
 
     def handle(batch, batch_id):
         batch = batch.persist()         # read twice: changed keys and their values

@@ -3,8 +3,8 @@
 The log shipper may deliver a request more than once, far apart in the
 stream.  Each micro-batch is merged into a table keyed by ``request_id``:
 copies inside the batch collapse, and ids already stored are removed with an
-anti-join.  Copies share ``ts``, so the anti-join reads only stored rows in
-the batch's ``ts`` range, and only partitions of earlier batches, which
+anti-join.  Copies share ``ts``, so the anti-join reads only the stored days
+and times of the batch, and only partitions of earlier batches, which
 keeps a replayed batch from seeing its own earlier output.
 """
 
@@ -15,27 +15,24 @@ from pyspark.sql import functions as F
 
 from quarry.plans.visits import is_visit
 from quarry.sources.schemas import API_REQUESTS
+from quarry.sources.tables import stream_table
 from quarry.streaming import tables
 
 
-def request_stream(spark: SparkSession, source: str, files_per_trigger: int | None = None
-                   ) -> DataFrame:
-    """``api_requests`` rows arriving as Parquet files in folder ``source``."""
-    reader = (spark.readStream.schema(API_REQUESTS).format("parquet")
-              .option("pathGlobFilter", "api_requests*.parquet"))
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.load(source)
-
-
 def merge_new(spark: SparkSession, batch: DataFrame, table: str, batch_id: int) -> DataFrame:
-    """Rows of ``batch`` whose ``request_id`` is not yet in ``table``, one per id."""
-    fresh = batch.dropDuplicates(["request_id"])
-    bounds = fresh.agg(F.min("ts"), F.max("ts")).first()
-    stored = tables.read_batches(spark, table, before=batch_id)
-    if stored is None or bounds[0] is None:
+    """Rows of ``batch`` whose ``request_id`` is not yet in ``table``, one per id.
+
+    Copies share ``ts``, so only the days of the batch are looked up, and in
+    them only its time range, in microseconds so that no time zone matters.
+    """
+    fresh = batch.dropDuplicates(["request_id"]).withColumn(tables.DAY, tables.day_of("ts"))
+    days = [row[0] for row in fresh.select(tables.DAY).distinct().collect()]
+    low, high = fresh.agg(F.min(F.unix_micros("ts")), F.max(F.unix_micros("ts"))).first()
+    stored = tables.read_days(spark, table, fresh.schema, days, before=batch_id)
+    if stored is None or low is None:
         return fresh
-    seen = stored.filter(F.col("ts").between(bounds[0], bounds[1])).select("request_id")
+    seen = stored.filter(F.col("ts").between(F.timestamp_micros(F.lit(low)),
+                                             F.timestamp_micros(F.lit(high)))).select("request_id")
     return fresh.join(seen, "request_id", "left_anti")
 
 
@@ -46,8 +43,8 @@ def start_request_ingest(spark: SparkSession, source: str, table: str, checkpoin
         # Sorted by time within each file, so later merges that look up a
         # time range skip most row groups by their statistics.
         fresh = merge_new(spark, batch, table, batch_id).sortWithinPartitions("ts")
-        tables.write_batch(fresh, table, batch_id)
-    writer = (request_stream(spark, source, files_per_trigger).writeStream
+        tables.write_days(fresh, table, batch_id)
+    writer = (stream_table(spark, source, "api_requests", files_per_trigger).writeStream
               .option("checkpointLocation", checkpoint).foreachBatch(handle))
     writer = writer.trigger(availableNow=True) if trigger_once else writer
     return writer.start()
@@ -59,43 +56,34 @@ def start_visit_counter(spark: SparkSession, source: str, visits_table: str, tot
     """Keep the running total of distinct visiting requests in ``total_table``.
 
     Visit ids are merged into ``visits_table`` as in ``start_request_ingest``.
-    After every micro-batch the total is the previous batch's total plus the
-    ids this batch added, published as that batch's partition of
-    ``total_table``; the newest batch's total is the current one.  The
-    previous total is kept in memory between consecutive batches and read
-    from ``total_table`` after a restart, so the work per batch does not grow
-    with the age of the stream, and a replayed batch recomputes the same total.
+    After every micro-batch ``total_table`` is replaced by one row with the
+    current total.  The total of earlier batches is kept in memory and, after a
+    restart, counted from ``visits_table``, so a replayed batch or a lost total
+    comes out the same.
     """
     last = {}
 
+    def total_before(batch_id: int) -> int:
+        if last.get("batch") == batch_id - 1:
+            return last["total"]
+        stored = tables.read_batches(spark, visits_table, before=batch_id)
+        return 0 if stored is None else stored.count()
+
     def handle(batch, batch_id):
         visits = batch.filter(is_visit()).select("request_id", "ts")
-        fresh = merge_new(spark, visits, visits_table, batch_id).sortWithinPartitions("ts")
-        tables.write_batch(fresh, visits_table, batch_id)
-        added = spark.read.parquet(f"{visits_table}/{tables.BATCH}={batch_id}").count()
-        if last.get("batch") == batch_id - 1:
-            previous = last["total"]
-        else:
-            previous = _total_before(spark, total_table, batch_id)
-        total = previous + added
-        tables.write_batch(spark.createDataFrame([(total,)], "visit_count bigint"),
-                           total_table, batch_id)
+        fresh = merge_new(spark, visits, visits_table, batch_id).sortWithinPartitions("ts").persist()
+        total = total_before(batch_id) + fresh.count()
+        tables.write_days(fresh, visits_table, batch_id)
+        fresh.unpersist()
+        spark.createDataFrame([(total,)], "visit_count bigint").write.mode("overwrite").parquet(
+            f"{total_table}/current")
         last.update(batch=batch_id, total=total)
-    writer = (request_stream(spark, source, files_per_trigger).writeStream
+    writer = (stream_table(spark, source, "api_requests", files_per_trigger).writeStream
               .option("checkpointLocation", checkpoint).foreachBatch(handle))
     writer = writer.trigger(availableNow=True) if trigger_once else writer
     return writer.start()
 
 
-def _total_before(spark: SparkSession, total_table: str, batch_id: int) -> int:
-    """The total published by the newest batch before ``batch_id`` (0 if none)."""
-    totals = tables.read_batches(spark, total_table, before=batch_id)
-    if totals is None:
-        return 0
-    value = totals.agg(F.max_by("visit_count", tables.BATCH)).first()[0]
-    return int(value or 0)
-
-
 def ingested_requests(spark: SparkSession, table: str) -> DataFrame:
     stored = tables.read_batches(spark, table)
     if stored is None:
@@ -104,8 +92,7 @@ def ingested_requests(spark: SparkSession, table: str) -> DataFrame:
 
 
 def visit_total(spark: SparkSession, total_table: str) -> DataFrame:
-    """The current total: the one published by the newest micro-batch."""
-    totals = tables.read_batches(spark, total_table)
-    if totals is None:
+    """The current total; 0 before the first micro-batch."""
+    if not tables.exists(spark, f"{total_table}/current"):
         return spark.createDataFrame([(0,)], "visit_count bigint")
-    return totals.agg(F.max_by("visit_count", tables.BATCH).alias("visit_count"))
+    return spark.read.parquet(f"{total_table}/current")

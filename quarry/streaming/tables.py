@@ -13,12 +13,42 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 BATCH = "batch_id"
+DAY = "day"
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there; other storage errors are raised."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
+def day_of(ts: str) -> Column:
+    """Days since 1970 in UTC, whatever the session's time zone."""
+    return F.expr(f"unix_micros({ts}) div 86400000000").cast("int")
+
+
+def write_days(df: DataFrame, table: str, batch_id: int) -> None:
+    """Write rows with a ``day`` under ``day=<d>/batch_id=<n>``, replacing an earlier attempt.
+
+    A batch without rows writes nothing."""
+    if not df.isEmpty():
+        (df.withColumn(BATCH, F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(DAY, BATCH).parquet(table))
+
+
+def read_days(spark: SparkSession, table: str, schema: StructType, days: Sequence[int],
+              before: int) -> DataFrame | None:
+    """Rows of the given days from batches before ``before``; other days are not listed."""
+    paths = [p for p in (f"{table}/{DAY}={d}" for d in days) if exists(spark, p)]
+    if not paths:
+        return None
+    return (spark.read.schema(StructType([*schema.fields, StructField(BATCH, IntegerType())]))
+            .option("basePath", table).parquet(*paths).filter(F.col(BATCH) < before))
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
@@ -32,10 +62,9 @@ def read_batches(spark: SparkSession, table: str, schema: StructType | None = No
 
     Returns None when nothing has been written yet.
     """
-    try:
-        df = spark.read.parquet(table)
-    except AnalysisException:
+    if not exists(spark, table):
         return None
+    df = spark.read.parquet(table)
     if before is not None:
         df = df.filter(F.col(BATCH) < F.lit(before))
     return df
@@ -60,10 +89,9 @@ SNAPSHOTS = "_compacted"
 
 
 def _newest_snapshot(spark: SparkSession, table: str):
-    try:
-        snaps = spark.read.parquet(f"{table}/{SNAPSHOTS}")
-    except AnalysisException:
+    if not exists(spark, f"{table}/{SNAPSHOTS}"):
         return None, None
+    snaps = spark.read.parquet(f"{table}/{SNAPSHOTS}")
     through = snaps.agg(F.max("through")).first()[0]
     if through is None:
         return None, None

@@ -138,3 +138,33 @@ def test_compaction_keeps_the_latest_view(spark):
     assert view() == [("a", 3.0), ("c", 5.0)]
     snapshot = spark.read.parquet(f"{table}/_compacted").filter("through = 2")
     assert snapshot.count() == 3                   # the marker for b is kept
+
+
+def test_streams_read_tables_stored_as_part_files(spark):
+    """Spark writes a table as a folder of part files; streams read those too."""
+    from quarry.plans import streams
+    folder = scratch_path(spark, "parts")
+    for table in ("cpu_samples", "api_requests"):
+        (spark.read.parquet(os.path.join(data_dir("sf0.001"), f"{table}.parquet"))
+         .repartition(3).write.parquet(f"{folder}/{table}.parquet"))
+    _panel_equal(streams.cpu_utilization_stream(spark, folder),
+                 metrics.cpu_utilization_panel(spark, data_dir("sf0.001")))
+    _panel_equal(streams.visit_counter_stream(spark, folder),
+                 visits.visit_count(spark, data_dir("sf0.001")))
+
+
+def test_redelivered_requests_are_found_in_the_repeated_hour(spark, monkeypatch):
+    """When clocks go back, local times repeat; stored requests are still recognised."""
+    import time
+    rows = spark.sql("""SELECT 'a' AS request_id, timestamp'2026-10-25 00:30:00Z' AS ts
+                        UNION ALL SELECT 'b', timestamp'2026-10-25 01:30:00Z'""")
+    table = scratch_path(spark, "merge")
+    monkeypatch.setenv("TZ", "Europe/Berlin")
+    time.tzset()
+    try:
+        R.tables.write_days(R.merge_new(spark, rows, table, 0), table, 0)
+        assert R.merge_new(spark, rows, table, 1).count() == 0
+        assert R.merge_new(spark, rows, table, 0).count() == 2      # a replayed batch
+    finally:
+        monkeypatch.undo()
+        time.tzset()
