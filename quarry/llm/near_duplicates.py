@@ -33,6 +33,8 @@ BAND_ROWS = 5
 LOW_BITS = 2
 #: How far below the threshold an estimate may lie: over five standard errors.
 MARGIN = 0.2
+#: Comparisons per document in the second step; the third has all that remain.
+PICKS = 6
 
 _SKETCH = ("doc_id long, n_shingles int, set_a long, set_b long, bands array<long>, "
            "low_a long, low_b long, low_c long, low_d long")
@@ -182,10 +184,11 @@ def find_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     likely = needed & (estimated_similarity("x.low", "y.low") >= percent / 100 - MARGIN)
 
     def promising(pairs: DataFrame) -> DataFrame:
-        """Pairs ``a, b`` whose sizes and estimates allow a link."""
+        """Pairs ``a, b`` whose sizes and estimates allow a link, and the estimate."""
         x = sketch_of.select(F.col("id").alias("a"), F.struct("n", "low").alias("x"))
         y = sketch_of.select(F.col("id").alias("b"), F.struct("n", "low").alias("y"))
-        return pairs.distinct().join(x, "a").join(y, "b").where(likely).select("a", "b")
+        return pairs.distinct().join(x, "a").join(y, "b").where(likely).select(
+            "a", "b", estimated_similarity("x.low", "y.low").alias("similarity"))
 
     def shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -219,15 +222,20 @@ def find_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
 
     # Step 1: everyone with the smallest member of the bucket.
     tried = store(promising(members.where("id != first").select(F.col("first").alias("a"),
-                                                                F.col("id").alias("b"))))
+                                                                F.col("id").alias("b")))
+                  .select("a", "b"))
     links = store(confirmed(tried))
     components = connected_components(links, store)
 
-    # Step 2: with a member that differs from bucket to bucket.
+    # Step 2: with members that differ from bucket to bucket, the likeliest few.
     open_ = store(labelled(members, components))
-    pairs = open_.where("component != pick.component").select(
-        F.least("id", "pick.id").alias("a"), F.greatest("id", "pick.id").alias("b"))
-    more = store(promising(pairs).join(tried, ["a", "b"], "left_anti"))
+    picks = promising(open_.where("component != pick.component").select(
+        F.col("id").alias("a"), F.col("pick.id").alias("b")))
+    picks = picks.groupBy("a").agg(F.slice(F.sort_array(F.collect_list(
+        F.struct("similarity", "b")), asc=False), 1, PICKS).alias("best"))
+    more = store(picks.select("a", F.explode("best.b").alias("b"))
+                 .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+                 .join(tried, ["a", "b"], "left_anti"))
     found = store(confirmed(more))
     if not found.isEmpty():
         tried, links = tried.union(more), links.union(found)
