@@ -2,21 +2,24 @@
 
 A document is its set of five-word shingles.  Documents with equal sets form a
 class and are handled once.  Per class, 128 minima are hashed in bands; classes
-that agree in a band share a bucket and are candidates.  The minima's two low
+that agree in a band share a bucket and are candidates.  The minima's four low
 bits, packed into machine words, estimate the similarity of a candidate pair by
 counting equal bits, corrected for chance; pairs that may reach the threshold
 are confirmed on their full shingle sets.
 
 Buckets are not expanded into all pairs.  First, each member is compared with
-the smallest one, then with a member picked at random per bucket, and after
+the smallest one, then with members that come first in a few random orders, and after
 each step confirmed links are merged into components.  Only members of one
 bucket that are still in different components meet each other in the last step,
 so no link is lost and large groups of copies cost a few comparisons each.
+Versions of one text that each have too much of their own are left out before
+that: shingles found in one document only bound its similarity to all others.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,15 +33,18 @@ from quarry.session import scratch_path
 SHINGLE_WORDS = 5
 MINIMA = 128
 BAND_ROWS = 5
-LOW_BITS = 2
-#: How far below the threshold an estimate may lie: over five standard errors.
-MARGIN = 0.2
-#: Comparisons per document in the second step; the third has all that remain.
-PICKS = 6
-
+LOW_BITS = 4
+#: How far below the threshold an estimate may lie: over four standard errors, which
+#: a pair at the threshold exceeds in two of a million cases.
+MARGIN = 0.15
+#: The second step picks by this many random orders of all documents, so that the
+#: buckets of one group agree on a few picks, and compares with the likeliest.
+ORDERS, PICKS = 4, 6
+
+#: 64 of the minima's bits per column, first by bit, then by minimum.
+_LOW = [f"low_{k}" for k in range(LOW_BITS * MINIMA // 64)]
 _SKETCH = ("doc_id long, n_shingles int, set_a long, set_b long, bands array<long>, "
-           "low_a long, low_b long, low_c long, low_d long")
-_LOW = ("low_a", "low_b", "low_c", "low_d")
+           + ", ".join(f"{c} long" for c in _LOW))
 
 
 def _multipliers() -> tuple[np.ndarray, np.ndarray]:
@@ -99,8 +105,9 @@ def sketch_texts(texts: pa.Array) -> dict[str, pa.Array | np.ndarray]:
 
 def estimated_similarity(a: str, b: str) -> Column:
     """Similarity of the sketches in structs ``a`` and ``b`` from their equal low bits."""
-    x = [F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}")) for c in _LOW]
-    differ = F.bit_count(x[0].bitwiseOR(x[2])) + F.bit_count(x[1].bitwiseOR(x[3]))
+    unequal = [F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}")) for c in _LOW]
+    words = MINIMA // 64
+    differ = sum(F.bit_count(reduce(Column.bitwiseOR, unequal[k::words])) for k in range(words))
     chance = 0.5 ** LOW_BITS
     return (1 - differ / MINIMA - chance) / (1 - chance)
 
@@ -217,7 +224,7 @@ def find_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
                    .withColumn("component", F.coalesce("component", "id")))
         open_ = members.groupBy("band", "key").agg(
             F.min("component").alias("low"), F.max("component").alias("high"),
-            F.min(F.struct(F.xxhash64("id", "key").alias("chance"), "id", "component")).alias("pick"))
+            F.min(F.struct(F.xxhash64("id", F.col("band") % ORDERS).alias("chance"), "id", "component")).alias("pick"))
         return members.join(open_.where("low < high").drop("low", "high"), ["band", "key"])
 
     # Step 1: everyone with the smallest member of the bucket.
@@ -227,8 +234,18 @@ def find_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     links = store(confirmed(tried))
     components = connected_components(links, store)
 
-    # Step 2: with members that differ from bucket to bucket, the likeliest few.
+    # A document cannot be linked when too many of its shingles are in no other open one.
     open_ = store(labelled(members, components))
+    own = (sets.join(open_.select("id").distinct(), "id", "left_semi")
+           .select("id", F.explode("set").alias("shingle"))
+           .groupBy("shingle").agg(F.count("*").alias("documents"), F.min("id").alias("id"))
+           .where("documents = 1").groupBy("id").agg(F.count("*").alias("own")))
+    hopeful = store(sketch_of.join(open_.select("id").distinct(), "id").join(own, "id", "left")
+                    .withColumn("own", F.coalesce("own", F.lit(0)))
+                    .where(100 * (F.col("n") - F.col("own")) >= percent * F.col("n")))
+
+    # Step 2: with members that come first in other orders, the likeliest few.
+    open_ = store(labelled(open_.join(hopeful.select("id"), "id"), components))
     picks = promising(open_.where("component != pick.component").select(
         F.col("id").alias("a"), F.col("pick.id").alias("b")))
     picks = picks.groupBy("a").agg(F.slice(F.sort_array(F.collect_list(
@@ -243,12 +260,15 @@ def find_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
         open_ = store(labelled(open_, components))
 
     # Step 3: members of one bucket that are still apart, with each other.
-    rest = open_.select("band", "key", "id", "component").join(sketch_of, "id")
-    x = rest.select("band", "key", F.struct("id", "component", "n", "low").alias("x"))
-    y = rest.select("band", "key", F.struct("id", "component", "n", "low").alias("y"))
+    rest = open_.select("band", "key", "id", "component").join(hopeful, "id")
+    one = F.struct("id", "component", "n", "own", "low")
+    x, y = (rest.select("band", "key", one.alias(name)) for name in ("x", "y"))
+    # What is in no other document is not shared but counts for the union.
+    possible = [100 * (F.col(f"{a}.n") - F.col(f"{a}.own"))
+                >= percent * (F.col(f"{a}.n") + F.col(f"{b}.own")) for a, b in ("xy", "yx")]
     pairs = (x.join(y, ["band", "key"])
              .where((F.col("x.id") < F.col("y.id")) & (F.col("x.component") != F.col("y.component"))
-                    & likely)
+                    & possible[0] & possible[1] & likely)
              .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
     found = store(confirmed(pairs.join(tried, ["a", "b"], "left_anti")))
     if not found.isEmpty():
