@@ -34,9 +34,8 @@ SHINGLE_WORDS = 5
 MINIMA = 128
 BAND_ROWS = 5
 LOW_BITS = 4
-#: How far below the threshold an estimate may lie: over four standard errors, which
-#: a pair at the threshold exceeds in two of a million cases.
-MARGIN = 0.15
+#: How far below the threshold an estimate may lie: about six standard errors.
+MARGIN = 0.2
 #: The second step picks by this many random orders of all documents, so that the
 #: buckets of one group agree on a few picks, and compares with the likeliest.
 ORDERS, PICKS = 4, 6
