@@ -12,8 +12,11 @@ the smallest one, then with members that come first in a few random orders, and
 each step confirmed links are merged into components.  Only members of one
 bucket that are still in different components meet each other in the last step,
 so no link is lost and large groups of copies cost a few comparisons each.
-Versions of one text that each have too much of their own are left out before
-that: shingles found in one document only bound its similarity to all others.
+Two exact bounds keep that step small among versions of one text.  Shingles that
+are in one document only count against its similarity to all others.  And every
+member is compared with the centre of its bucket, the one with the fewest such
+shingles: what sets two members apart from the centre sets them apart from each
+other, except for differences they may share, and they cannot share their own.
 """
 
 from __future__ import annotations
@@ -208,18 +211,27 @@ def find_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     sets = store(docs.join(involved, docs.doc_id == involved.id, "left_semi")
                  .mapInArrow(shingles, "id long, set array<long>").dropDuplicates(["id"]))
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
+    def within(apart: Column, total: Column) -> Column:
+        """Whether sets with ``total`` shingles, ``apart`` of them in one set only, are linked."""
+        return (100 + percent) * apart <= (100 - percent) * total
+
+    def compared(pairs: DataFrame) -> DataFrame:
+        """Pairs ``a, b``, how many shingles only one of them has, and whether that links them."""
         x = sets.select(F.col("id").alias("a"), F.col("set").alias("x"))
         y = sets.select(F.col("id").alias("b"), F.col("set").alias("y"))
-        common = F.size(F.array_intersect("x", "y"))
+        total = F.size("x") + F.size("y")
         return (pairs.join(x, "a").join(y, "b")
-                .where(100 * common >= percent * (F.size("x") + F.size("y") - common))
-                .select("a", "b"))
+                .select("a", "b", total.alias("total"),
+                        (total - 2 * F.size(F.array_intersect("x", "y"))).alias("apart"))
+                .select("a", "b", "apart", within(F.col("apart"), F.col("total")).alias("linked")))
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        return compared(pairs).where("linked").select("a", "b")
 
     def labelled(members: DataFrame, components: DataFrame) -> DataFrame:
         """Members of buckets that hold more than one component."""
         known = components.withColumnRenamed("node", "id")
-        members = (members.select("band", "key", "id").join(known, "id", "left")
+        members = (members.join(known, "id", "left")
                    .withColumn("component", F.coalesce("component", "id")))
         open_ = members.groupBy("band", "key").agg(
             F.min("component").alias("low"), F.max("component").alias("high"),
@@ -234,7 +246,7 @@ def find_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     components = connected_components(links, store)
 
     # A document cannot be linked when too many of its shingles are in no other open one.
-    open_ = store(labelled(members, components))
+    open_ = store(labelled(members.drop("first"), components))
     own = (sets.join(open_.select("id").distinct(), "id", "left_semi")
            .select("id", F.explode("set").alias("shingle"))
            .groupBy("shingle").agg(F.count("*").alias("documents"), F.min("id").alias("id"))
@@ -243,31 +255,44 @@ def find_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
                     .withColumn("own", F.coalesce("own", F.lit(0)))
                     .where(100 * (F.col("n") - F.col("own")) >= percent * F.col("n")))
 
-    # Step 2: with members that come first in other orders, the likeliest few.
-    open_ = store(labelled(open_.join(hopeful.select("id"), "id"), components))
+    # Step 2: with the centre of the bucket, and with members that come first in
+    # other orders, the likeliest few.
+    members = open_.select("band", "key", "id").join(hopeful.select("id", "own"), "id")
+    centres = members.groupBy("band", "key").agg(F.min(F.struct("own", "id")).id.alias("centre"))
+    open_ = store(labelled(members.drop("own").join(centres, ["band", "key"]), components))
     picks = promising(open_.where("component != pick.component").select(
         F.col("id").alias("a"), F.col("pick.id").alias("b")))
     picks = picks.groupBy("a").agg(F.slice(F.sort_array(F.collect_list(
         F.struct("similarity", "b")), asc=False), 1, PICKS).alias("best"))
-    more = store(picks.select("a", F.explode("best.b").alias("b"))
-                 .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-                 .join(tried, ["a", "b"], "left_anti"))
-    found = store(confirmed(more))
+    more = (picks.select("a", F.explode("best.b").alias("b"))
+            .union(open_.where("id != centre").select("id", "centre"))
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    more = store(compared(more))
+    tried = tried.union(more.select("a", "b"))
+    found = more.where("linked").select("a", "b")
     if not found.isEmpty():
-        tried, links = tried.union(more), links.union(found)
+        links = links.union(found)
         components = connected_components(links, store)
-        open_ = store(labelled(open_, components))
+        open_ = store(labelled(open_.drop("component", "pick"), components))
 
     # Step 3: members of one bucket that are still apart, with each other.
-    rest = open_.select("band", "key", "id", "component").join(hopeful, "id")
-    one = F.struct("id", "component", "n", "own", "low")
+    rest = (open_.where("id != centre")
+            .select("band", "key", "id", "component", F.least("id", "centre").alias("a"),
+                    F.greatest("id", "centre").alias("b"))
+            .join(more.select("a", "b", F.col("apart").alias("away")), ["a", "b"])
+            .join(hopeful, "id"))
+    one = F.struct("id", "component", "n", "own", "away", "low")
     x, y = (rest.select("band", "key", one.alias(name)) for name in ("x", "y"))
+    total = F.col("x.n") + F.col("y.n")
     # What is in no other document is not shared but counts for the union.
     possible = [100 * (F.col(f"{a}.n") - F.col(f"{a}.own"))
                 >= percent * (F.col(f"{a}.n") + F.col(f"{b}.own")) for a, b in ("xy", "yx")]
+    # Of b's differences from the centre, a can share all but b's own shingles.
+    possible += [within(F.col(f"{a}.away") - F.col(f"{b}.away") + 2 * F.col(f"{b}.own"), total)
+                 for a, b in ("xy", "yx")]
     pairs = (x.join(y, ["band", "key"])
              .where((F.col("x.id") < F.col("y.id")) & (F.col("x.component") != F.col("y.component"))
-                    & possible[0] & possible[1] & likely)
+                    & reduce(Column.__and__, possible) & likely)
              .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
     found = store(confirmed(pairs.join(tried, ["a", "b"], "left_anti")))
     if not found.isEmpty():
