@@ -62,11 +62,16 @@ def pixel_mean_std(spark: SparkSession, folder: str) -> DataFrame:
     return I.pixel_mean_std(_split(spark, folder, "train"))
 
 
-def train_model(spark: SparkSession, folder: str, world_size: int = 1, **overrides
-                ) -> T.TrainResult:
-    """Train on the ``train`` split with the default settings (overridable)."""
+def train_model(spark: SparkSession, folder: str, world_size: int = 1, max_rows: int = 0,
+                **overrides) -> T.TrainResult:
+    """Train on the ``train`` split with the default settings (overridable).
+
+    ``max_rows`` trains on the images with the smallest ids only, for trial
+    runs; 0, the default, trains on all.
+    """
     params = {**DEFAULTS, **overrides}
-    return T.train(spark, _split(spark, folder, "train"), world_size=world_size, **params)
+    images = I.take_first(_split(spark, folder, "train"), max_rows)
+    return T.train(spark, images, world_size=world_size, **params)
 
 
 def _evaluate(spark, folder, result):

@@ -1,6 +1,7 @@
 """Batch dealing and data-parallel training on small image tables built here."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from quarry.operators import cnn
@@ -100,6 +101,39 @@ def test_more_ranks_than_tasks(spark):
     assert [h[2] for h in many.history] == [2, 2, 2, 2]
 
 
+def test_one_rank_on_four_tasks_equals_one_task(spark):
+    df = _images(spark, 37)
+    one = T.train(spark, df, world_size=1, batch_size=16, seed=6, tasks=1)
+    four = T.train(spark, df, world_size=1, batch_size=16, seed=6, tasks=4)
+    for name in cnn.PARAM_NAMES:
+        assert np.allclose(one.params[name], four.params[name], atol=1e-6)
+    assert four.steps_per_epoch == 3
+    assert [h[2] for h in four.history] == [37]
+    assert np.isclose(one.final_loss(), four.final_loss())
+
+
+def test_no_train_rows_keep_the_initial_weights(spark):
+    result = T.train(spark, _images(spark, 1).filter("image_id < 0"), world_size=1, seed=6)
+    assert result.train_samples == 0 and result.final_loss() == 0.0
+    assert np.allclose(result.params["fc2.bias"], cnn.init_params(6)["fc2.bias"], atol=1e-6)
+
+
+def test_steps_are_read_one_at_a_time():
+    frames = [pd.DataFrame({"step": s, "v": v}) for s, v in
+              [([0, 0, 1], [1, 2, 3]), ([1, 1], [4, 5]), ([], []), ([1, 3], [6, 7])]]
+    read = [(int(step), rows["v"].tolist()) for step, rows in cnn.step_rows(iter(frames))]
+    assert read == [(0, [1, 2]), (1, [3, 4, 5, 6]), (3, [7])]
+
+
+def test_single_worker_job_reports_the_whole_split(spark):
+    folder = data_dir("sf0.001")
+    row = digits.train_digits_single(spark, folder).first()
+    assert row.train_samples == digits.load_image_split(spark, folder, "train").count()
+    assert row.test_samples == digits.load_image_split(spark, folder, "test").count()
+    assert row.world_size == 1 and row.final_loss > 0 and 0 <= row.accuracy <= 1
+    assert digits.train_model(spark, folder, max_rows=5).train_samples == 5
+
+
 def test_malformed_picture_is_reported_clearly():
     with pytest.raises(ValueError, match="784 pixels"):
         cnn.normalized(np.array([list(range(784)), list(range(783))], dtype=object), 0.1, 0.3)
