@@ -38,7 +38,7 @@ _ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 _FOOTER = struct.Struct("<IBI")
 
 #: Encoded pieces of text that a Python worker remembers between batches.
-REMEMBERED_PIECES = 1_000_000
+REMEMBERED_PIECES = 250_000
 
 MANIFEST_SCHEMA = "shard int, path string, n_documents long, n_tokens long"
 
