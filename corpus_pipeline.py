@@ -22,8 +22,8 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of every group of near-duplicates."""
-    return near_duplicates.drop_near_duplicates(docs)
+    """Keep one document of every group that shares at least 80 % of its shingles."""
+    return near_duplicates.drop_near_duplicates(docs, percent=80)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
