@@ -7,8 +7,8 @@ removed.  A document that loses most of its words, is very short or mostly
 repeats itself is rejected.
 
 Copies of one text must not make its own lines look like boilerplate.  Hence
-documents count as different by their company: the smallest hash among the
-other lines, which copies share and unrelated documents do not.
+documents count as different by a hash of all their lines in order, which only
+copies share, however many lines different documents have in common.
 """
 
 from __future__ import annotations
@@ -140,17 +140,14 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
      .mapInArrow(_profile, _PROFILE).write.parquet(path))
     profile = docs.sparkSession.read.schema(_PROFILE).parquet(path)
 
-    smallest = F.array_sort(F.array_distinct("lines"))
-    lines = (profile.withColumn("smallest", F.slice(smallest, 1, 2))
+    lines = (profile
              .select("row", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("host"),
-                     "smallest", F.explode(F.arrays_zip("lines", "line_words")).alias("line"))
-             .select("row", "host", F.col("line.lines").alias("line"),
-                     F.col("line.line_words").alias("words"),
-                     F.when(F.col("line.lines") == F.get("smallest", F.lit(0)),
-                            F.get("smallest", F.lit(1)))
-                     .otherwise(F.get("smallest", F.lit(0))).alias("company")))
-    shared = (lines.groupBy("host", "line", "company").agg(F.lit(1).alias("one"))
-              .groupBy("host", "line").agg(F.count("company").alias("documents"))
+                     F.xxhash64("lines").alias("content"),
+                     F.explode(F.arrays_zip("lines", "line_words")).alias("line"))
+             .select("row", "host", "content", F.col("line.lines").alias("line"),
+                     F.col("line.line_words").alias("words")))
+    shared = (lines.select("host", "line", "content").distinct()
+              .groupBy("host", "line").agg(F.count("*").alias("documents"))
               .where(F.col("documents") > rules.most_documents_per_line).drop("documents"))
     removed = (lines.join(shared, ["host", "line"]).groupBy("row")
                .agg(F.sum("words").alias("removed_words"), F.collect_set("line").alias("removed_lines")))
