@@ -23,8 +23,10 @@ ACCESS_ID = re.compile(r"AKIA[A-Z0-9]+")
 HEXADECIMAL = re.compile(r"[0-9a-f]{24,}")
 SHORTEST_VALUE, SHORTEST_ACCESS_ID = 6, 20
 
-#: A bare key: 40 characters of base64 with capitals, small letters and digits.
-BARE_KEY = re.compile(r"(?<![A-Za-z0-9+/=_-])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-])")
+#: A bare key: base64, also in its form for addresses, with capitals, small letters and digits.
+BARE_KEY = re.compile(r"(?<![A-Za-z0-9+/_-])([A-Za-z0-9+/_-]{22,86}+)(={0,2}+)(?![A-Za-z0-9+/=_-])")
+#: What 16, 18, 20, 24, 27, 30, 32, 36, 48 and 64 bytes take in base64, without padding.
+KEY_LENGTHS = frozenset([22, 24, 27, 32, 36, 40, 43, 48, 64, 86])
 ACCOUNT = re.compile(r"""(?:client_?id|user(?:name)?|login|account)["']?\x20*[:=]\x20*["']?"""
                      r"""[A-Za-z0-9_.@-]{3,}""", re.IGNORECASE | re.ASCII)
 ENDPOINT = re.compile(r"""[a-z][a-z0-9+]{1,15}://[^\s"'<>]+|[a-z0-9.-]+\.amazonaws\.com""")
@@ -50,18 +52,33 @@ def near(span: tuple[int, int], starts: list[int], ends: list[int], scope: int)
     return bisect_right(starts, span[1] + scope) > bisect_left(ends, span[0] - scope)
 
 
+def bare_keys(text: str, endpoints: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Strings that may be keys.  Inside an address, slashes separate the parts of a
+    path, so only the 40 characters of the commonest keys may have them there."""
+    keys = []
+    for m in BARE_KEY.finditer(text):
+        key, padding = m.groups()
+        if (len(key) in KEY_LENGTHS and len(padding) in (0, -len(key) % 4)
+                and re.search("[A-Z]", key) and re.search("[a-z]", key) and re.search("[0-9]", key)
+                and not (re.search("[+/]", key) and re.search("[_-]", key))
+                and (len(key) == 40 or "/" not in key
+                     or not any(s <= m.start() < e for s, e in endpoints))):
+            keys.append(m.span())
+    return keys
+
+
 def linked_secrets(text: str, found: list[tuple[str, int, int]],
                    scope: int = SCOPE) -> list[tuple[str, int, int]]:
     """Bare keys with an access identifier or endpoint in their scope."""
-    keys = [m.span() for m in BARE_KEY.finditer(text)
-            if re.search("[A-Z]", m[0]) and re.search("[a-z]", m[0]) and re.search("[0-9]", m[0])]
+    endpoints = [m.span() for m in ENDPOINT.finditer(text)] if BARE_KEY.search(text) else []
+    keys = bare_keys(text, endpoints)
     taken = sorted(f[1:] for f in found if f[0] != "access")
     keys = [k for k in keys if not any(near(k, [s], [e], -1) for s, e in taken[
         max(0, bisect_left(taken, k) - 1):bisect_right(taken, (k[1],))])]
     if not keys:
         return []
     parts = [[f[1:] for f in found if f[0] == "access"],
-             [m.span() for m in ACCOUNT.finditer(text)], [m.span() for m in ENDPOINT.finditer(text)]]
+             [m.span() for m in ACCOUNT.finditer(text)], endpoints]
     parts = [([s for s, _ in p], [e for _, e in p]) for p in parts]
     return [("linked", *key) for key in keys if any(near(key, *p, scope) for p in parts)]
 
