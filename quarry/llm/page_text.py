@@ -19,9 +19,11 @@ from pyspark.sql import DataFrame
 
 #: Kinds of surroundings: page furniture, no hint, article.
 FURNITURE, PLAIN, ARTICLE = -1, 0, 1
+#: Furniture by the name of a wrapper alone; an article inside is one all the same.
+NAMED = -2
 
-#: Labelled blocks: words, link density, both of the block before and after,
-#: surroundings, and whether the block is main text.
+#: Labelled blocks whose surroundings decide: words, link density, both of the block
+#: before and after, surroundings, and whether the block is main text.
 LABELLED_BLOCKS = [
     (1, 1.0, 0, 0.0, 1, 1.0, FURNITURE, 0), (2, 1.0, 1, 1.0, 2, 1.0, FURNITURE, 0),
     (12, 0.0, 1, 1.0, 9, 0.0, FURNITURE, 0), (35, 0.0, 2, 1.0, 60, 0.0, FURNITURE, 0),
@@ -39,17 +41,38 @@ LABELLED_BLOCKS = [
     (1, 1.0, 1, 1.0, 1, 1.0, ARTICLE, 1), (11, 0.0, 3, 0.0, 0, 0.0, ARTICLE, 1),
     (6, 0.9, 4, 1.0, 5, 1.0, ARTICLE, 1), (15, 0.0, 1, 0.0, 7, 0.0, ARTICLE, 1),
     (28, 0.0, 0, 0.0, 2, 1.0, ARTICLE, 1), (3, 0.6, 2, 1.0, 4, 0.8, ARTICLE, 1),
-    (2, 1.0, 3, 1.0, 2, 1.0, PLAIN, 0), (1, 1.0, 0, 0.0, 2, 1.0, PLAIN, 0),
-    (5, 0.8, 40, 0.0, 6, 0.9, PLAIN, 0), (14, 0.7, 3, 1.0, 11, 0.8, PLAIN, 0),
-    (3, 0.0, 2, 1.0, 1, 1.0, PLAIN, 0), (4, 0.0, 3, 1.0, 2, 0.0, PLAIN, 0),
-    (6, 0.0, 2, 0.0, 4, 1.0, PLAIN, 0), (7, 0.1, 5, 0.6, 3, 0.0, PLAIN, 0),
-    (40, 0.0, 8, 0.0, 52, 0.0, PLAIN, 1), (25, 0.1, 30, 0.0, 44, 0.0, PLAIN, 1),
-    (18, 0.0, 35, 0.0, 2, 1.0, PLAIN, 1), (90, 0.05, 2, 1.0, 12, 0.0, PLAIN, 1),
-    (7, 0.0, 3, 1.0, 48, 0.0, PLAIN, 1), (6, 0.0, 55, 0.0, 38, 0.0, PLAIN, 1),
-    (9, 0.0, 64, 0.0, 21, 0.0, PLAIN, 1), (130, 0.0, 40, 0.0, 5, 0.9, PLAIN, 1),
 ]
 
 
+#: Labelled pages, as blocks in order: words, link density, and whether the block is main
+#: text when the markup gives no hint.  In furniture no block is, in an article every one.
+LABELLED_PAGES = [
+    # Menu items, headline, paragraphs of all lengths, related links, copyright.
+    [(1, 1.0, 0), (1, 1.0, 0), (2, 1.0, 0), (1, 1.0, 0), (7, 0.0, 1), (60, 0.0, 1), (12, 0.0, 1),
+     (45, 0.05, 1), (8, 0.0, 1), (3, 0.0, 1), (70, 0.0, 1), (6, 1.0, 0), (8, 1.0, 0), (5, 0.0, 0)],
+    # A menu in one block, right before a long paragraph; short news paragraphs.
+    [(14, 1.0, 0), (52, 0.0, 1), (14, 0.0, 1), (9, 0.0, 1), (16, 0.1, 1), (11, 0.0, 1), (5, 0.0, 1),
+     (13, 0.0, 1), (22, 0.9, 0), (6, 0.2, 0)],
+    # A manual: headings, references in the text, steps of a few words.
+    [(25, 0.95, 0), (2, 0.0, 1), (40, 0.2, 1), (4, 0.0, 1), (6, 0.0, 1), (5, 0.0, 1), (10, 0.3, 1),
+     (3, 0.0, 1), (31, 0.1, 1), (15, 0.0, 1), (4, 1.0, 0), (3, 1.0, 0), (12, 0.7, 0)],
+    # A front page: links with labels between them and no text.
+    [(3, 1.0, 0), (2, 0.0, 0), (9, 1.0, 0), (11, 1.0, 0), (1, 0.0, 0), (8, 1.0, 0), (4, 0.0, 0),
+     (10, 0.9, 0), (7, 0.8, 0), (3, 0.0, 0), (2, 1.0, 0), (8, 0.0, 0)],
+    # One paragraph between two menus; a text alone.
+    [(2, 1.0, 0), (3, 1.0, 0), (34, 0.0, 1), (2, 1.0, 0), (1, 1.0, 0)],
+    [(2, 1.0, 0), (19, 0.1, 1), (5, 1.0, 0), (4, 0.0, 0)],
+    [(5, 0.0, 1), (90, 0.0, 1), (12, 0.0, 1), (7, 0.0, 1), (130, 0.0, 1)],
+    [(6, 0.0, 1), (14, 0.0, 1), (10, 0.0, 1), (16, 0.0, 1)],
+]
+
+
+def page_rows(words_and_links: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The features of a page's blocks: their own, those of both neighbours, surroundings."""
+    around = np.pad(words_and_links, ((1, 1), (0, 0)))
+    return np.column_stack([words_and_links, around[:-2], around[2:], places])
+
+
 @dataclass
 class Node:
     """A leaf, or a split at ``value`` of one feature."""
@@ -82,9 +105,16 @@ def train_tree(rows: np.ndarray, labels: np.ndarray, depth: int = 5) -> Node:
                 train_tree(rows[~side], labels[~side], depth - 1))
 
 
-def train_block_classifier(blocks=LABELLED_BLOCKS) -> Node:
+def train_block_classifier(blocks=LABELLED_BLOCKS, pages=LABELLED_PAGES) -> Node:
     table = np.array(blocks, float)
-    return train_tree(table[:, :-1], table[:, -1])
+    rows, labels = [table[:, :-1]], [table[:, -1]]
+    for page in pages:
+        page = np.array(page, float)
+        for place, label in ((FURNITURE, 0 * page[:, 2]), (PLAIN, page[:, 2]),
+                             (ARTICLE, 0 * page[:, 2] + 1)):
+            rows.append(page_rows(page[:, :2], np.full(len(page), place)))
+            labels.append(label)
+    return train_tree(np.concatenate(rows), np.concatenate(labels), depth=7)
 
 
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label "
@@ -95,11 +125,14 @@ _NO_TEXT = frozenset("head script style template noscript iframe object svg math
                      "video select textarea button title".split())
 _FURNITURE_TAGS = frozenset("nav aside footer form dialog menu".split())
 _ARTICLE_TAGS = frozenset(["article", "main"])
+#: Names such as has-sidebar tell what a page has, not what the element is.
 _FURNITURE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|"
+    r"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bno[_-])(?<!\bwith[_-])(?<!\bwithout[_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|"
     r"footer|gdpr|header|login|masthead|menu|modal|nav\w*|newsletter|notices?|pagination|popup|"
     r"promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)"
     r"(?:$|[\s_-])", re.IGNORECASE)
+#: Furniture that consists of articles of its own: comments and teasers.
+_LIST_NAMES = re.compile(r"comment|replies|related|promo|sponsor", re.IGNORECASE)
 _FURNITURE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert "
                              "menu form".split())
 _IGNORED_PARENTS = frozenset(["html", "body"])
@@ -139,7 +172,9 @@ class BlockParser(HTMLParser):
             return FURNITURE
         if tag in _ARTICLE_TAGS:
             return FURNITURE if re.search("comment", names, re.IGNORECASE) else ARTICLE
-        return FURNITURE if tag != "header" and _FURNITURE_NAMES.search(names) else around
+        if tag == "header" or not _FURNITURE_NAMES.search(names):
+            return around
+        return FURNITURE if around == ARTICLE or _LIST_NAMES.search(names) else NAMED
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if self.silent:
@@ -201,11 +236,8 @@ def text_blocks(html: str) -> tuple[list[str], np.ndarray]:
             texts.append(" ".join(words))
             linked = len(" ".join(block.link_text).split())
             rows.append((len(words), min(1.0, linked / len(words)), block.place))
-    table = np.zeros((len(rows) + 2, 3))
-    if rows:
-        table[1:-1] = rows
-    return texts, np.column_stack([table[1:-1, :2], table[:-2, :2], table[2:, :2],
-                                   table[1:-1, 2]])
+    table = np.array(rows, float).reshape(-1, 3)
+    return texts, page_rows(table[:, :2], table[:, 2])
 
 
 def is_main(tree: Node, features: np.ndarray) -> bool:
