@@ -57,7 +57,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page by its address."""
-    return url_filter.judge_urls(read_table(spark, folder, "pages"), SITE_RULES)
+    return url_filter.judge_urls(read_table(spark, folder, "pages"), SITE_RULES,
+                                 docs=read_table(spark, folder, "documents"))
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 Host names run words together, so a host is first split into the likeliest
 sequence of known words (a unigram model solved by dynamic programming).  A
-multinomial naive Bayes model then scores the words of host and path.  Both
-models are counted from the labelled phrases below.
+multinomial naive Bayes model, counted from the labelled phrases below, then
+scores the words of host and path.  The unigram model counts the words of all
+documents, since a name such as essex only stays whole if its word is known.
 """
 
 from __future__ import annotations
@@ -11,11 +12,14 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from quarry.session import scratch_path
 
 #: Words typical of addresses to block and of addresses to allow.
 BLOCKED_PHRASES = """
@@ -95,8 +99,8 @@ class Rules:
 class WordModel:
     """Splits run-together names into words by their frequencies."""
 
-    def __init__(self, counts: Counter):
-        total = sum(counts.values())
+    def __init__(self, counts: Mapping[str, int], total: int | None = None):
+        total = total or sum(counts.values())
         self.cost = {w: math.log(total / n) for w, n in counts.items()}
         self.longest = max(map(len, counts), default=1)
         self.unknown_start, self.unknown_letter = math.log(total) + 2, 2.5
@@ -131,9 +135,12 @@ class UrlClassifier:
     """Naive Bayes over the words of segmented hosts and paths."""
 
     def __init__(self, blocked: Iterable[str] = BLOCKED_PHRASES,
-                 allowed: Iterable[str] = ALLOWED_PHRASES, smoothing: float = 0.5):
+                 allowed: Iterable[str] = ALLOWED_PHRASES, smoothing: float = 0.5,
+                 counts: Mapping[str, int] | None = None, total: int = 0):
+        """``counts``: how often words occur among ``total`` words of text."""
         bad, good = (Counter(" ".join(p).split()) for p in (blocked, allowed))
-        self.words = WordModel(bad + good)
+        self.words = (WordModel(bad + good) if counts is None else
+                      WordModel(dict.fromkeys(bad + good, 1) | dict(counts), total + len(bad + good)))
         size = len(bad + good)
         self.weight = {w: math.log((bad[w] + smoothing) / (bad.total() + smoothing * size))
                        - math.log((good[w] + smoothing) / (good.total() + smoothing * size))
@@ -149,16 +156,45 @@ class UrlClassifier:
         return sum(self.weight.get(w, 0.0) for w in self.tokens(host, path))
 
 
-def judge_urls(pages: DataFrame, rules: list[Rule], limit: float = 1.0) -> DataFrame:
+def _letter_runs(text: Column) -> Column:
+    return F.explode(F.split(F.lower(text), r"[^\p{L}]+"))
+
+
+def count_name_words(pages: DataFrame, docs: DataFrame) -> tuple[dict[str, int], int]:
+    """How often the words inside any host name occur in the documents, and the number of all words.
+
+    Words of one letter are left out: they would take every name apart.
+    """
+    path = f"{scratch_path(docs.sparkSession, 'words')}/counts"
+    (docs.select(_letter_runs(F.col("text")).alias("word")).where("length(word) > 1")
+     .groupBy("word").agg(F.count("*").alias("n")).write.parquet(path))
+    counts = docs.sparkSession.read.schema("word string, n long").parquet(path)
+    names = (pages.select(_letter_runs(F.regexp_extract("url", _HEAD.pattern, 1)).alias("name"))
+             .where("length(name) > 1").distinct())
+    parts = (names.select("name", F.explode(F.expr("sequence(1, length(name) - 1)")).alias("start"))
+             .select(F.explode(F.expr("transform(sequence(2, length(name) - start + 1), "
+                                      "size -> substring(name, start, size))")).alias("word"))
+             .distinct())
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    return {r.word: r.n for r in counts.join(parts, "word", "left_semi").toLocalIterator()}, total
+
+
+def judge_urls(pages: DataFrame, rules: list[Rule], limit: float = 1.0,
+               docs: DataFrame | None = None) -> DataFrame:
     """Allow or block every page: ``page_id, host, path, rule, verdict, score``.
 
     The longest fitting rule decides; without one, the address is blocked when
     its log odds exceed ``limit``.  Null urls and urls without ``://`` have an
     empty host and path and are allowed; repeated rows are judged one by one;
-    columns besides ``page_id`` and ``url`` are ignored.
+    columns besides ``page_id`` and ``url`` are ignored.  Host names are split by
+    the words of ``docs``; without it, by those of the labelled phrases alone.
     """
+    counts, total = count_name_words(pages, docs) if docs is not None else (None, 0)
+    shared = pages.sparkSession.sparkContext.broadcast((counts, total))
+
     def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, classifier = Rules(rules), UrlClassifier()
+        counts, total = shared.value
+        known, classifier = Rules(rules), UrlClassifier(counts=counts, total=total)
         for batch in batches:
             out = []
             for page_id, url in zip(*(batch.column(c).to_pylist() for c in ("page_id", "url"))):
