@@ -11,8 +11,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.llm import (decontamination, line_quality, near_duplicates, page_text, secret_scan,
-                        source_mixing, token_counts, token_files, url_filter)
+from quarry.llm import (decontamination, line_quality, near_duplicates, page_text, ranked_search,
+                        secret_scan, source_mixing, token_counts, token_files, url_filter,
+                        web_archive)
 from quarry.session import scratch_path
 from quarry.sources.tables import read_table
 
@@ -75,3 +76,16 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates to which every document belongs."""
     return near_duplicates.find_near_duplicates(read_table(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as web archives under the scratch folder and read their records back."""
+    archives = scratch_path(spark, "archives")
+    web_archive.write_archives(read_table(spark, folder, "pages"), archives)
+    return web_archive.read_archives(spark, archives)
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match every benchmark item best."""
+    return ranked_search.search_documents(read_table(spark, folder, "documents"),
+                                          read_table(spark, folder, "benchmark"))
