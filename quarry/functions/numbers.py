@@ -3,9 +3,9 @@
 Scraped numbers arrive as text such as ``1994``, `` 1994 ``, ``1994.0``,
 ``(1994)`` or ``未知``.  Only a plain decimal number, once surrounding U+0020
 spaces are removed, is a number; everything else becomes NULL without
-failing the query.  Text goes through ``DECIMAL(38,10)`` rather than double so
-large integers keep every digit, and conversion to an integer truncates toward
-zero; values outside the target range become NULL.
+failing the query.  Text is never turned into a double, so large integers keep
+every digit, and conversion to an integer cuts off the fraction; values outside
+the target range become NULL.
 """
 
 from __future__ import annotations
@@ -23,9 +23,11 @@ def _col(c) -> Column:
 
 
 def decimal_text(c) -> Column:
-    """Text as DECIMAL(38,10) when it is a plain decimal number, else NULL."""
+    """Text without surrounding spaces if it is a plain decimal number, else NULL.
+
+    It stays text, so no digit is lost and its length does not matter."""
     text = F.trim(_col(c))
-    return F.when(text.rlike(PLAIN_DECIMAL), text.try_cast("decimal(38,10)"))
+    return F.when(text.rlike(PLAIN_DECIMAL), text)
 
 
 def not_nan(c) -> Column:
@@ -57,7 +59,7 @@ def lenient_bigint(c, dtype=StringType()) -> Column:
 def present_number(c, dtype) -> Column:
     """``c`` parsed as a number the strict way: NULL for junk text and NaN.
 
-    Text becomes a decimal; doubles keep their type with NaN removed.
+    Readable text stays text; doubles keep their type with NaN removed.
     """
     if isinstance(dtype, StringType):
         return decimal_text(c)

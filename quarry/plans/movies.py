@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import catalog, clean, profile
+from quarry.operators.merge import merge_rows, number_order
 from quarry.operators.text import word_count
 from quarry.plans.text import DUCK_WORD_SEPARATORS, duck_lower
 from quarry.session import scratch_path
 from quarry.sources.csv import read_csv, write_csv
 from quarry.sources.schemas import MOVIE_CATALOG
 from quarry.sources.tables import read_table, table_path
+from quarry.sources.versions import VersionedTable
 
 TABLE = "movie_catalog"
 log = logging.getLogger(__name__)
@@ -237,18 +239,31 @@ def movie_csv_round_trip(spark: SparkSession, folder: str, out: str | None = Non
     return read_csv(spark, out, MOVIE_CATALOG)
 
 
+def read_movie_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The raw catalogue from a CSV export, its columns found by their names in the header.
+
+    Other columns are ignored; a number that cannot be read is NULL.
+    """
+    text = read_csv(spark, path, infer=False)
+    return text.select(*[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in MOVIE_CATALOG])
+
+
 def clean_movie_catalog_job(spark: SparkSession, source: str, output: str | None = None,
-                            overwrite: bool = False) -> tuple[DataFrame, dict[str, DataFrame]]:
+                            overwrite: bool = False, source_format: str = "parquet"
+                            ) -> tuple[DataFrame, dict[str, DataFrame]]:
     """The cleaning job: profile the raw rows, clean, report, write CSV.
 
-    ``source`` is the raw Parquet table; ``output`` the CSV folder (skipped
-    when empty), replaced only when ``overwrite`` is set.  The raw rows are read once; the cleaned rows are written
-    and, when written, the reports and the returned rows come from the
-    written files so nothing is recomputed from the source.
+    ``source`` is the raw table, Parquet or (``source_format="csv"``) a CSV export
+    with a header; ``output`` the CSV folder (skipped when empty), replaced only
+    when ``overwrite`` is set.  When the cleaned rows are written, their reports
+    and the returned rows come from the written files, so nothing is recomputed
+    from the source.
     """
-    raw = spark.read.schema(MOVIE_CATALOG).parquet(source)
+    raw = (read_movie_csv(spark, source) if source_format == "csv"
+           else spark.read.schema(MOVIE_CATALOG).parquet(source))
     cleaned = clean.clean_movies(raw)
     reports = {"schema": profile.schema_table(spark, raw),
+               "preview": profile.preview(raw, 5),
                "missing": profile.missing_profile(raw),
                "audit": profile.cleaning_audit(raw)}
     if write_csv(cleaned, output, "overwrite" if overwrite else "errorifexists"):
@@ -263,12 +278,53 @@ def clean_movie_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return the cleaned rows as read back from the CSV folder."""
     out = scratch_path(spark, "clean-movies")
     cleaned, reports = clean_movie_catalog_job(spark, table_path(folder, TABLE), out)
+    log_reports("clean_movie_catalog", reports)
+    return cleaned
+
+
+def log_reports(job: str, reports: dict[str, DataFrame]) -> None:
+    """Log reports of at most one row per column of the table, and the preview's five rows."""
     for name, report in reports.items():
-        # Each report has at most one row per column of the table.
-        log.info("clean_movie_catalog %s: %s", name, [r.asDict() for r in report.collect()])
+        log.info("%s %s: %s", job, name, [r.asDict() for r in report.collect()])
+
+
+def clean_movie_csv(spark: SparkSession, folder: str, csv: str | None = None,
+                    output: str | None = None) -> DataFrame:
+    """The cleaning job from CSV to CSV; logs the reports and returns the cleaned rows.
+
+    ``csv`` is an export of the catalogue; without it the table in ``folder`` is
+    exported first.  ``output`` must be new; by default it lies under the
+    checkpoint root.
+    """
+    if csv is None:
+        csv = scratch_path(spark, "movie-csv")
+        write_csv(raw_movies(spark, folder), csv)
+    cleaned, reports = clean_movie_catalog_job(
+        spark, csv, output or scratch_path(spark, "clean-movie-csv"), source_format="csv")
+    log_reports("clean_movie_csv", reports)
     return cleaned
 
 
+def merge_fetches(table: VersionedTable, fetches: DataFrame) -> DataFrame:
+    """Merge fetched movie pages into a stored catalogue of one row per movie.
+
+    A later fetch of a page shows more votes, so the row with the largest
+    ``rating_count`` is the current one (a number beats NaN, NaN beats NULL).
+    Rows are kept whole.  Returns the new content.
+    """
+    return merge_rows(table, fetches, ["movie_id"], number_order("rating_count"))
+
+
+def current_movie_catalog(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Merge the fetched pages into the stored current catalogue: one row per movie.
+
+    ``table`` is the stored catalogue of earlier runs; by default a new one is
+    written under the checkpoint root.
+    """
+    stored = VersionedTable(spark, table or scratch_path(spark, "current-movies"))
+    return merge_fetches(stored, raw_movies(spark, folder))
+
+
 MOVIES_VIEW = "movies"
 GENRE_VIEW = "genre_movies"
 
@@ -359,7 +415,7 @@ def _duck_mean(col: str, places: int) -> str:
 
 _DUCK_YEAR = ("CASE WHEN regexp_full_match(trim(year, ' '), "
               "'[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') "
-              "THEN TRY_CAST(trunc(TRY_CAST(trim(year, ' ') AS DECIMAL(38,10))) AS INTEGER) END")
+              "THEN TRY_CAST(regexp_replace(trim(year, ' '), '^([+-]?)([0-9]*).*$', '\\10\\2') AS INTEGER) END")
 _DUCK_KEPT = ("genres IS NOT NULL AND year IS NOT NULL AND rating_score IS NOT NULL "
               "AND NOT isnan(rating_score)")
 _DUCK_CLEAN = f"""
@@ -389,13 +445,12 @@ ORDER BY movie_count DESC, genre LIMIT 15
 GENRE_STATS_COERCED_SQL = f"""
 WITH parsed AS (
   SELECT movie_id, genres,
-         CASE WHEN regexp_full_match(trim(year, ' '), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
-              THEN TRY_CAST(trim(year, ' ') AS DECIMAL(38,10)) END AS year_num,
+         regexp_full_match(trim(year, ' '), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') AS has_year,
          CASE WHEN NOT isnan(rating_score) THEN rating_score END AS rating_score,
          TRY_CAST(trunc(rating_count) AS BIGINT) AS rating_count
   FROM movie_catalog),
 tagged AS (SELECT *, {_duck_tags('genres')} AS genre FROM parsed
-           WHERE genres IS NOT NULL AND year_num IS NOT NULL AND rating_score IS NOT NULL)
+           WHERE genres IS NOT NULL AND has_year AND rating_score IS NOT NULL)
 SELECT genre, count(movie_id) AS movie_count, {_duck_mean('rating_score', 3)} AS avg_rating,
        {_duck_mean('rating_count', 1)} AS avg_rating_count
 FROM tagged GROUP BY genre HAVING count(movie_id) >= 100
@@ -535,6 +590,16 @@ MOVIE_NUMERIC_SUMMARY_SQL = f"WITH {_DUCK_CLEAN} " + " UNION ALL ".join(
 NON_NULL_COUNTS_SQL = f"WITH {_DUCK_CLEAN} SELECT " + ", ".join(
     f"count({c}) AS {c}" for c in MOVIE_CATALOG.fieldNames()) + " FROM clean"
 
+# Of rows that tie on the votes, the one with the largest other values.
+CURRENT_MOVIE_CATALOG_SQL = """
+SELECT * FROM movie_catalog
+QUALIFY row_number() OVER (PARTITION BY movie_id ORDER BY
+    CASE WHEN rating_count IS NULL THEN 0 WHEN isnan(rating_count) THEN 1 ELSE 2 END DESC,
+    rating_count DESC, title DESC, original_title DESC NULLS LAST, year DESC NULLS LAST,
+    rating_score DESC NULLS LAST, collect_count DESC NULLS LAST, genres DESC NULLS LAST,
+    directors DESC NULLS LAST, countries DESC NULLS LAST, summary DESC NULLS LAST) = 1
+"""
+
 MOVIE_CSV_ROUND_TRIP_SQL = "SELECT * FROM movie_catalog"
 
 SUMMARY_WORD_COUNT_SQL = f"""
