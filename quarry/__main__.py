@@ -16,7 +16,7 @@ import importlib
 import logging
 import sys
 
-MODULES = ("movies", "text", "visits", "metrics", "streams", "digits")
+MODULES = ("movies", "text", "visits", "metrics", "operations", "archive", "streams", "digits")
 
 
 def find_job(name: str):

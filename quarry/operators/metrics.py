@@ -45,6 +45,11 @@ def _ceil_to(x: Column, step: int) -> Column:
     return _floor_to(x + F.lit(step - 1), step)
 
 
+def grid_time_after(ts: str, step_s: int) -> Column:
+    """The first grid time at or after ``ts``, in microseconds."""
+    return _ceil_to(_micros(ts), step_s * US)
+
+
 def _grid(first: Column, last: Column, step: int) -> Column:
     """Grid times from ``first`` to ``last`` inclusive; empty when ``first > last``."""
     return F.when(first <= last, F.sequence(first, last, F.lit(step))).otherwise(
@@ -204,11 +209,74 @@ def _extrapolated_rate(range_s: int) -> Column:
 
 
 def aggregate_by(series: DataFrame, by: Sequence[str], fn: str, col: str,
-                 out: str) -> DataFrame:
-    """``avg by`` / ``sum by`` (etc.) across series at every ``t_us``."""
+                 out: str = "value") -> DataFrame:
+    """``avg by``, ``sum by`` and the like: ``fn`` of ``col`` across series at every ``t_us``."""
     return series.groupBy(*by, "t_us").agg(getattr(F, fn)(col).alias(out))
 
 
+def counter_step(before: Column, value: Column) -> Column:
+    """What a counter grew from one sample to the next; a smaller value means a restart at 0."""
+    return F.when(value < before, value).otherwise(value - before)
+
+
+def summarize(samples: DataFrame, series: Sequence[str], bucket_s: int = 300, ts: str = "ts",
+              value: str = "value") -> DataFrame:
+    """One row per series and ``bucket_s`` seconds, from which longer spans can be computed.
+
+    Output ``series..., bucket_us, samples, min_value, max_value, sum_value,
+    first_us, first_value, last_us, last_value, inner_increase``.  NULL and NaN
+    samples are left out.  ``inner_increase`` is the growth between the bucket's own
+    samples; the step from the bucket before follows from the first and last
+    values (see ``bucket_increases``), so the samples need not be kept.
+    """
+    valid = samples.filter(F.col(value).isNotNull() & ~F.isnan(value)).select(
+        *series, _micros(ts).alias("us"), F.col(value).alias("v"))
+    valid = valid.withColumn("bucket_us", _floor_to(F.col("us"), bucket_s * US))
+    keys = [*series, "bucket_us"]
+    before = F.lag("v").over(Window.partitionBy(*keys).orderBy("us", "v"))
+    return valid.withColumn("step", counter_step(before, F.col("v"))).groupBy(*keys).agg(
+        F.count("v").alias("samples"), F.min("v").alias("min_value"), F.max("v").alias("max_value"),
+        F.sum("v").alias("sum_value"), F.min("us").alias("first_us"),
+        F.min_by("v", F.struct("us", "v")).alias("first_value"), F.max("us").alias("last_us"),
+        F.max_by("v", F.struct("us", "v")).alias("last_value"),
+        F.coalesce(F.sum("step"), F.lit(0.0)).alias("inner_increase"))
+
+
+def bucket_increases(summaries: DataFrame, series: Sequence[str]) -> DataFrame:
+    """``summaries`` with ``increase``: the growth since the last sample of the bucket before.
+
+    A series' first bucket counts from its first sample, so increases add up to
+    the growth of the whole series.
+    """
+    before = F.lag("last_value").over(Window.partitionBy(*series).orderBy("bucket_us"))
+    return summaries.withColumn("increase", F.col("inner_increase") + F.coalesce(
+        counter_step(before, F.col("first_value")), F.lit(0.0)))
+
+
+def unbroken_runs(points: DataFrame, series: Sequence[str], step_s: int = 30) -> DataFrame:
+    """Number the longest runs of grid times without a gap: ``points`` with ``run``.
+
+    In a run, time and row number grow in step, so their difference is the same.
+    """
+    place = F.row_number().over(Window.partitionBy(*series).orderBy("t_us")).cast("long")
+    return points.withColumn("run", F.col("t_us") - place * F.lit(step_s * US))
+
+
+def exact_percentile(rows: DataFrame, by: Sequence[str], value: str, percent: int) -> DataFrame:
+    """Per group the smallest value that at least ``percent`` % of its values do not exceed.
+
+    Output ``by..., value``; NULL and NaN values are left out.  Equal values are
+    counted in every task first, so only different ones are sorted.
+    """
+    counts = (rows.filter(F.col(value).isNotNull() & ~F.isnan(value))
+              .groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n")))
+    group = Window.partitionBy(*by)
+    up_to = group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (counts.withColumns({"_up_to": F.sum("_n").over(up_to), "_all": F.sum("_n").over(group)})
+            .filter(F.col("_up_to") * 100 >= F.col("_all") * percent)
+            .groupBy(*by).agg(F.min(value).alias(value)))
+
+
 def series_ratio(left: DataFrame, right: DataFrame, labels: Sequence[str],
                  value: str = "value") -> DataFrame:
     """``left / right`` for series matched on ``labels`` and ``t_us``.

@@ -68,7 +68,7 @@ def pod_cpu_utilization_panel(spark: SparkSession, folder: str) -> DataFrame:
     Pod-level totals, which have no container name, are not added again."""
     series = real_containers(container_series(read_table(spark, folder, "container_cpu_samples")))
     rates = M.counter_rate(series, CONTAINER_SERIES)
-    return M.with_time(rates.groupBy("namespace", "pod", "t_us").agg(F.sum("rate").alias("value"))
+    return M.with_time(M.aggregate_by(rates, ["namespace", "pod"], "sum", "rate")
                        ).select("namespace", "pod", "t", "value")
 
 
@@ -173,6 +173,14 @@ def pod_memory_by_namespace(spark: SparkSession, folder: str) -> DataFrame:
     return M.with_time(out).select("namespace", "t", "value_mib")
 
 
+def node_cache_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per node, the share of its memory that the file cache holds, every 30 s."""
+    mem = M.dedupe(_mem(spark, folder), MEMORY_SERIES)
+    cached, total = (M.instant_vector(M.select_series(mem, eq={"metric": name}), MEMORY_SERIES, STEP_S, RANGE_S)
+                     for name in ("node_memory_Cached_bytes", MEM_TOTAL))
+    return M.with_time(M.series_ratio(cached, total, ["instance"])).select("instance", "t", "value")
+
+
 def counter_reset_events(spark: SparkSession, folder: str) -> DataFrame:
     """CPU counters that restarted: number of resets and time of the first."""
     cpu = M.dedupe(_cpu(spark, folder), CPU_SERIES)
@@ -357,6 +365,39 @@ SELECT instance, make_timestamp(t) AS t, CASE WHEN tot <> 0 THEN 100 * (1 - a /
 FROM pv WHERE a IS NOT NULL AND tot IS NOT NULL
 """
 
+NODE_CACHE_SHARE_SQL = f"""
+WITH {_DUCK_MEMORY_LATEST}
+SELECT c.instance, make_timestamp(c.t) AS t, CASE WHEN m.value <> 0 THEN c.value / m.value END AS value
+FROM v c JOIN v m USING (instance, t)
+WHERE c.metric = 'node_memory_Cached_bytes' AND m.metric = '{MEM_TOTAL}'
+  AND NOT isnan(c.value) AND NOT isnan(m.value)
+"""
+
+# Parquet statistics leave NaN out, which makes DuckDB skip isnan() on scanned columns.
+NOT_NAN = "CAST(value AS VARCHAR) <> 'nan'"
+
+_DUCK_POD_CPU = f"""
+cs AS (SELECT DISTINCT coalesce(namespace, '') AS namespace, coalesce(pod, '') AS pod,
+              coalesce(container, '') AS container, instance, epoch_us(ts) AS us, value
+       FROM container_cpu_samples
+       WHERE coalesce(container, '') <> '' AND coalesce(pod, '') <> '' AND {NOT_NAN}),
+cg AS (SELECT DISTINCT namespace, pod, container, instance, (us // 30000000 + k) * 30000000 AS t
+       FROM cs, range(0, 11) r(k)),
+cw AS (SELECT cg.*, cs.us, cs.value FROM cg JOIN cs USING (namespace, pod, container, instance)
+       WHERE cs.us > cg.t - 300000000 AND cs.us <= cg.t),
+cp AS (SELECT *, lag(value) OVER (PARTITION BY namespace, pod, container, instance, t ORDER BY us) AS pv
+       FROM cw),
+cr AS (SELECT namespace, pod, container, instance, t,
+              sum(CASE WHEN pv IS NULL THEN 0 WHEN value < pv THEN value ELSE value - pv END)
+                / ((max(us) - min(us)) / 1e6) AS rate
+       FROM cp GROUP BY ALL HAVING count(*) >= 2),
+pod_cpu AS (SELECT namespace, pod, t, sum(rate) AS value FROM cr GROUP BY ALL)"""
+
+POD_CPU_UTILIZATION_PANEL_SQL = f"""
+WITH {_DUCK_POD_CPU}
+SELECT namespace, pod, make_timestamp(t) AS t, value FROM pod_cpu
+"""
+
 _DUCK_CONTAINERS = """
 c AS (SELECT DISTINCT coalesce(namespace, '') AS namespace, coalesce(pod, '') AS pod,
              coalesce(container, '') AS container, instance, epoch_us(ts) AS us, value

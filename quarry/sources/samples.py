@@ -3,19 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
+from quarry.sources.tables import read_table, stream_table
 
-def read_samples(spark: SparkSession, path: str, schema: StructType,
-                 stream: bool = False, files_per_trigger: int | None = None) -> DataFrame:
-    """Metric samples from Parquet at ``path``.
 
-    With ``stream=True`` the folder (or file) is read as a file stream in
-    arrival order; ``files_per_trigger`` bounds each micro-batch.
+def read_samples(spark: SparkSession, folder: str, table: str, stream: bool = False,
+                 files_per_trigger: int | None = None) -> DataFrame:
+    """Samples of ``table``: labels, ``ts`` and ``value``; a missing label reads as ``''``.
+
+    With ``stream=True`` files are read in order of arrival, ``files_per_trigger``
+    in one micro-batch.
     """
-    if not stream:
-        return spark.read.schema(schema).parquet(path)
-    reader = spark.readStream.schema(schema).format("parquet")
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.load(path)
+    rows = (stream_table(spark, folder, table, files_per_trigger) if stream
+            else read_table(spark, folder, table))
+    return rows.select(*[c if c in ("ts", "value") else F.coalesce(c, F.lit("")).alias(c)
+                         for c in rows.columns])

@@ -52,6 +52,9 @@ SCHEMAS = {
     "api_requests": API_REQUESTS,
     "cpu_samples": CPU_SAMPLES,
     "node_memory_samples": NODE_MEMORY_SAMPLES,
+    "worker_cpu_samples": CPU_SAMPLES,
     "container_memory_samples": CONTAINER_MEMORY_SAMPLES,
+    "container_cpu_samples": CONTAINER_MEMORY_SAMPLES,
     "digit_images": DIGIT_IMAGES,
+    "digit_images_full": DIGIT_IMAGES,
 }

@@ -12,7 +12,7 @@ time.tzset()
 
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
 TABLES = ("movie_catalog", "text_lines", "api_requests", "cpu_samples", "node_memory_samples",
-          "container_memory_samples", "digit_images")
+          "container_memory_samples", "container_cpu_samples", "worker_cpu_samples", "digit_images")
 
 
 def data_dir(name: str) -> str:

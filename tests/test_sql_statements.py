@@ -3,7 +3,7 @@ running that statement over the same Parquet files."""
 
 import pytest
 
-from quarry.plans import digits, metrics, movies, streams, text, visits
+from quarry.plans import archive, digits, metrics, movies, operations, streams, text, visits
 from tests.conftest import data_dir, duck, rows_equal
 
 CASES = [
@@ -31,6 +31,8 @@ CASES = [
     (movies.missing_value_profile, movies.MISSING_VALUE_PROFILE_SQL, True),
     (movies.movie_numeric_summary, movies.MOVIE_NUMERIC_SUMMARY_SQL, False),
     (movies.non_null_counts, movies.NON_NULL_COUNTS_SQL, False),
+    (movies.clean_movie_csv, movies.CLEANED_MOVIES_SQL, False),
+    (movies.current_movie_catalog, movies.CURRENT_MOVIE_CATALOG_SQL, False),
     (movies.movie_csv_round_trip, movies.MOVIE_CSV_ROUND_TRIP_SQL, False),
     (movies.summary_word_count, movies.SUMMARY_WORD_COUNT_SQL, False),
     (text.word_count, text.WORD_COUNT_SQL, False),
@@ -40,6 +42,14 @@ CASES = [
     (visits.request_rate_by_status, visits.REQUEST_RATE_BY_STATUS_SQL, False),
     (visits.visit_count_by_minute, visits.VISIT_COUNT_BY_MINUTE_SQL, False),
     (metrics.cpu_utilization_panel, metrics.CPU_UTILIZATION_PANEL_SQL, False),
+    (metrics.pod_cpu_utilization_panel, metrics.POD_CPU_UTILIZATION_PANEL_SQL, False),
+    (metrics.node_cache_share, metrics.NODE_CACHE_SHARE_SQL, False),
+    (archive.metric_archive, archive.METRIC_ARCHIVE_SQL, False),
+    (operations.node_overload_episodes, operations.NODE_OVERLOAD_EPISODES_SQL, False),
+    (operations.backend_pod_health, operations.BACKEND_POD_HEALTH_SQL, False),
+    (operations.backend_replica_demand, operations.BACKEND_REPLICA_DEMAND_SQL, False),
+    (operations.container_restart_report, operations.CONTAINER_RESTART_REPORT_SQL, False),
+    (operations.node_availability_report, operations.NODE_AVAILABILITY_REPORT_SQL, False),
     (metrics.cpu_counter_rate, metrics.CPU_COUNTER_RATE_SQL, False),
     (metrics.cpu_mode_breakdown, metrics.CPU_MODE_BREAKDOWN_SQL, False),
     (metrics.cluster_cpu_utilization, metrics.CLUSTER_CPU_UTILIZATION_SQL, False),
