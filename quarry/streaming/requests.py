@@ -12,12 +12,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from quarry.plans.visits import is_visit
 from quarry.sources.schemas import API_REQUESTS
 from quarry.sources.tables import stream_table
+from quarry.sources.versions import VersionedTable
 from quarry.streaming import tables
 
+_STORED = StructType([*API_REQUESTS.fields, StructField(tables.DAY, IntegerType()),
+                      StructField(tables.BATCH, IntegerType())])
+_STORED_VISITS = StructType([f for f in _STORED.fields
+                             if f.name in ("request_id", "ts", tables.DAY, tables.BATCH)])
+TOTAL_SCHEMA = "visit_count bigint"
+
 
 def merge_new(spark: SparkSession, batch: DataFrame, table: str, batch_id: int) -> DataFrame:
     """Rows of ``batch`` whose ``request_id`` is not yet in ``table``, one per id.
@@ -56,17 +64,19 @@ def start_visit_counter(spark: SparkSession, source: str, visits_table: str, tot
     """Keep the running total of distinct visiting requests in ``total_table``.
 
     Visit ids are merged into ``visits_table`` as in ``start_request_ingest``.
-    After every micro-batch ``total_table`` is replaced by one row with the
-    current total.  The total of earlier batches is kept in memory and, after a
-    restart, counted from ``visits_table``, so a replayed batch or a lost total
-    comes out the same.
+    After every micro-batch ``total_table`` is replaced in one step by one row
+    with the current total, so readers see the old or the new total at any
+    moment.  The total of earlier batches is kept in memory and, after a restart,
+    counted from ``visits_table``, so a replayed batch comes out the same, wherever
+    the run before it stopped.
     """
     last = {}
+    published = VersionedTable(spark, total_table, keep=10)
 
     def total_before(batch_id: int) -> int:
         if last.get("batch") == batch_id - 1:
             return last["total"]
-        stored = tables.read_batches(spark, visits_table, before=batch_id)
+        stored = tables.read_batches(spark, visits_table, _STORED_VISITS, before=batch_id)
         return 0 if stored is None else stored.count()
 
     def handle(batch, batch_id):
@@ -75,8 +85,7 @@ def start_visit_counter(spark: SparkSession, source: str, visits_table: str, tot
         total = total_before(batch_id) + fresh.count()
         tables.write_days(fresh, visits_table, batch_id)
         fresh.unpersist()
-        spark.createDataFrame([(total,)], "visit_count bigint").write.mode("overwrite").parquet(
-            f"{total_table}/current")
+        published.replace(spark.createDataFrame([(total,)], TOTAL_SCHEMA))
         last.update(batch=batch_id, total=total)
     writer = (stream_table(spark, source, "api_requests", files_per_trigger).writeStream
               .option("checkpointLocation", checkpoint).foreachBatch(handle))
@@ -85,7 +94,7 @@ def start_visit_counter(spark: SparkSession, source: str, visits_table: str, tot
 
 
 def ingested_requests(spark: SparkSession, table: str) -> DataFrame:
-    stored = tables.read_batches(spark, table)
+    stored = tables.read_batches(spark, table, _STORED)
     if stored is None:
         return spark.createDataFrame([], API_REQUESTS)
     return stored.select(*API_REQUESTS.fieldNames())
@@ -93,6 +102,5 @@ def ingested_requests(spark: SparkSession, table: str) -> DataFrame:
 
 def visit_total(spark: SparkSession, total_table: str) -> DataFrame:
     """The current total; 0 before the first micro-batch."""
-    if not tables.exists(spark, f"{total_table}/current"):
-        return spark.createDataFrame([(0,)], "visit_count bigint")
-    return spark.read.parquet(f"{total_table}/current")
+    total = VersionedTable(spark, total_table).read()
+    return spark.createDataFrame([(0,)], TOTAL_SCHEMA) if total is None else total

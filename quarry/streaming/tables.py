@@ -60,11 +60,13 @@ def read_batches(spark: SparkSession, table: str, schema: StructType | None = No
                  before: int | None = None) -> DataFrame | None:
     """All partitions of ``table`` (optionally only batches before ``before``).
 
-    Returns None when nothing has been written yet.
+    Returns None when nothing has been written yet.  A writer that may have
+    stopped during its very first write must pass ``schema``, partition columns
+    included: such a table has a folder but no file to take the schema from.
     """
     if not exists(spark, table):
         return None
-    df = spark.read.parquet(table)
+    df = (spark.read if schema is None else spark.read.schema(schema)).parquet(table)
     if before is not None:
         df = df.filter(F.col(BATCH) < F.lit(before))
     return df

@@ -168,3 +168,58 @@ def test_redelivered_requests_are_found_in_the_repeated_hour(spark, monkeypatch)
     finally:
         monkeypatch.undo()
         time.tzset()
+
+
+class Crash(Exception):
+    """Stands for the end of the process."""
+
+
+def test_visit_counter_survives_a_crash_anywhere(spark, monkeypatch):
+    """The run is stopped before, during and after each write; the published total is
+    always that of whole micro-batches and the last run ends with the right one."""
+    folder, files = _deliver(spark, "api_requests", 3)
+    for path, chunk in files:
+        pq.write_table(chunk, path)
+    base = scratch_path(spark, "crash")
+    rows = [spark.read.parquet(*[p for p, _ in files[:n]]) for n in (1, 2, 3)]
+    totals = [0] + [visits.count_visits(r).first()[0] for r in rows]
+    run = lambda: R.start_visit_counter(spark, folder, f"{base}/v", f"{base}/total", f"{base}/ck",
+                                        files_per_trigger=1).awaitTermination()
+    total = lambda: R.visit_total(spark, f"{base}/total").first()[0]
+    write, replace = R.tables.write_days, R.VersionedTable.replace
+
+    def stop(*args):
+        raise Crash
+
+    def leave_staging_folder(df, table, batch_id):
+        os.makedirs(f"{table.removeprefix('file:')}/.spark-staging-x/day=1", exist_ok=True)
+        raise Crash
+
+    def write_then_stop(df, table, batch_id):
+        write(df, table, batch_id)
+        raise Crash
+
+    def leave_version_without_marker(self, df):
+        df.write.parquet(f"{self.path}/versions/999999999999.{len(seen)}")
+        raise Crash
+
+    def replace_then_stop(self, df):
+        replace(self, df)
+        raise Crash
+
+    seen = [total()]
+    for target, name, crash in [(R.tables, "write_days", leave_staging_folder), (R.tables, "write_days", stop),
+                                (R.tables, "write_days", write_then_stop), (R.VersionedTable, "replace", stop),
+                                (R.VersionedTable, "replace", leave_version_without_marker),
+                                (R.VersionedTable, "replace", replace_then_stop),
+                                (R.VersionedTable, "replace", replace_then_stop)]:
+        with monkeypatch.context() as patch:
+            patch.setattr(target, name, crash)
+            try:
+                run()
+            except Exception as error:
+                assert "Crash" in str(error)
+        seen.append(total())
+    run()
+    assert total() == totals[3]
+    assert seen == sorted(seen) and set(seen) <= set(totals)
