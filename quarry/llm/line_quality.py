@@ -9,6 +9,11 @@ repeats itself is rejected.
 Copies of one text must not make its own lines look like boilerplate.  Hence
 documents count as different by a hash of all their lines in order, which only
 copies share, however many lines different documents have in common.
+
+Many versions of one text look like documents that share lines, too, and would
+all lose them.  One of them is kept whole: a document that loses most of its
+words stays as it is if it has the smallest ``doc_id`` of the documents that
+carry most of what it would lose.
 """
 
 from __future__ import annotations
@@ -131,7 +136,8 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
     ``n_symbols``; ``n_dup_lines``, lines equal to an earlier one;
     ``n_repeat_words``; ``base_failed``, too short or too repetitive; ``kept``;
     ``removed_words`` and ``removed_lines``, the hashes of shared lines.
-    Null and empty texts have no words and are rejected.  A null source is a
+    Of many versions of a text the first is kept with all its lines.  Null and
+    empty texts have no words and are rejected.  A null source is a
     host of its own.  Repeated rows are judged one by one, alike.  An empty
     table gives no rows; other columns are ignored.
     """
@@ -141,23 +147,28 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
     profile = docs.sparkSession.read.schema(_PROFILE).parquet(path)
 
     lines = (profile
-             .select("row", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("host"),
+             .select("row", "doc_id", "n_words", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("host"),
                      F.xxhash64("lines").alias("content"),
                      F.explode(F.arrays_zip("lines", "line_words")).alias("line"))
-             .select("row", "host", "content", F.col("line.lines").alias("line"),
+             .select("row", "doc_id", "n_words", "host", "content", F.col("line.lines").alias("line"),
                      F.col("line.line_words").alias("words")))
-    shared = (lines.select("host", "line", "content").distinct()
-              .groupBy("host", "line").agg(F.count("*").alias("documents"))
+    shared = (lines.groupBy("host", "line", "content").agg(F.min("doc_id").alias("first"))
+              .groupBy("host", "line").agg(F.count("*").alias("documents"), F.min("first").alias("first"))
               .where(F.col("documents") > rules.most_documents_per_line).drop("documents"))
+    left = F.col("n_words") - F.col("removed_words")
+    depleted = left < rules.least_kept_share * F.col("n_words")
     removed = (lines.join(shared, ["host", "line"]).groupBy("row")
-               .agg(F.sum("words").alias("removed_words"), F.collect_set("line").alias("removed_lines")))
+               .agg(F.sum("words").alias("removed_words"), F.collect_set("line").alias("removed_lines"),
+                    F.sum(F.when(F.col("doc_id") == F.col("first"), F.col("words"))).alias("first_words"),
+                    F.max("n_words").alias("n_words"))
+               .where(~depleted | F.coalesce(2 * F.col("first_words") <= F.col("removed_words"), F.lit(True)))
+               .drop("first_words", "n_words"))
     failed = ((F.col("n_words") < rules.least_words)
               | (100 * F.col("n_repeat_words") > rules.most_repeated_percent * F.col("n_words")))
-    left = F.col("n_words") - F.col("removed_words")
     return (profile.drop("lines", "line_words").join(removed, "row", "left")
             .withColumn("removed_words", F.coalesce("removed_words", F.lit(0)))
             .withColumn("base_failed", failed)
-            .withColumn("kept", ~failed & (left >= rules.least_kept_share * F.col("n_words")))
+            .withColumn("kept", ~failed & ~depleted)
             .select("doc_id", *STATISTICS, "base_failed", "kept", "removed_words", "removed_lines"))
 
 
@@ -182,16 +193,19 @@ def clean_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
     stay or go together.
     """
     verdicts = (judge_documents(docs, rules).where("kept")
-                .groupBy(F.col("doc_id").alias("_of"))
-                .agg(F.first("removed_lines", ignorenulls=True).alias("_removed")))
-    joined = docs.join(verdicts, docs.doc_id.cast("long").eqNullSafe(verdicts["_of"])).drop("_of")
+                .groupBy("doc_id").agg(F.first("removed_lines", ignorenulls=True).alias("removed")))
+    # Whole rows as one column, so that no column name of ``docs`` can clash.
+    whole = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("document"))
+    joined = whole.join(verdicts, F.col("document.doc_id").cast("long").eqNullSafe(F.col("doc_id")))
     schema = docs.schema
 
     def clean(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for joined_batch in batches:
+            removed = joined_batch.column("removed")
+            batch = pa.RecordBatch.from_struct_array(joined_batch.column("document"))
             place = batch.schema.get_field_index("text")
             texts = [drop_lines(t.as_py(), set(r.as_py())) if r.is_valid else t.as_py()
-                     for t, r in zip(batch.column("text"), batch.column("_removed"))]
+                     for t, r in zip(batch.column("text"), removed)]
             column = pa.array(texts, batch.schema.field(place).type)
             batch = batch.set_column(place, "text", column)
             if (k := batch.schema.get_field_index("n_chars")) >= 0:
@@ -199,4 +213,4 @@ def clean_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
                     batch.schema.field(k).type))
             yield batch.select(schema.names)
 
-    return joined.mapInArrow(clean, schema)
+    return joined.select("document", "removed").mapInArrow(clean, schema)
