@@ -125,14 +125,37 @@ _NO_TEXT = frozenset("head script style template noscript iframe object svg math
                      "video select textarea button title".split())
 _FURNITURE_TAGS = frozenset("nav aside footer form dialog menu".split())
 _ARTICLE_TAGS = frozenset(["article", "main"])
-#: Names such as has-sidebar tell what a page has, not what the element is.
-_FURNITURE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bno[_-])(?<!\bwith[_-])(?<!\bwithout[_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|"
-    r"footer|gdpr|header|login|masthead|menu|modal|nav\w*|newsletter|notices?|pagination|popup|"
-    r"promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)"
-    r"(?:$|[\s_-])", re.IGNORECASE)
+
+
+def _names(words: str) -> re.Pattern:
+    """Class names and ids with one of ``words`` as a part.
+
+    Names such as has-sidebar or comments-open tell what a page has, not what
+    the element is."""
+    return re.compile(rf"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bno[_-])(?<!\bwith[_-])(?<!\bwithout[_-])"
+                      rf"(?:{words})(?![_-](?:open|closed|enabled|disabled|on|off)\b)(?:$|[\s_-])",
+                      re.IGNORECASE)
+
+
+_ADVERTS = r"ads?|advert\w*|promo\w*|sponsor\w*"
+_COMMENTS = "comments?|replies"
+_FURNITURE_NAMES = _names(
+    f"{_ADVERTS}|{_COMMENTS}|banner|breadcrumbs?|consent|cookies?|disclaimer|footer|gdpr|login|menu|"
+    r"modal|nav\w*|newsletter|notices?|pagination|popup|related|share|sharing|sidebar|social|"
+    "subscribe|toolbar|widget")
+#: Furniture around an article, but the title inside one.
+_HEADER_NAMES = _names("header|masthead")
+_COMMENT_NAMES = _names(_COMMENTS)
 #: Furniture that consists of articles of its own: comments and teasers.
-_LIST_NAMES = re.compile(r"comment|replies|related|promo|sponsor", re.IGNORECASE)
+_LIST_NAMES = _names(f"{_COMMENTS}|related|{_ADVERTS}")
+#: Inline elements with other such names are often part of the text, as in program code.
+_INLINE_NAMES = _names(_ADVERTS)
+_HIDDEN = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.IGNORECASE)
+#: Blocks that end an open block of the same group, since their end tags may be left out.
+_ENDS_BEFORE = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"},
+                "tr": {"td", "th", "tr"}}
+#: Controls that a forgotten end tag must not let swallow the page.
+_CONTROLS = frozenset(["button", "select"])
 _FURNITURE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert "
                              "menu form".split())
 _IGNORED_PARENTS = frozenset(["html", "body"])
@@ -145,6 +168,10 @@ class Block:
     place: int = PLAIN
 
 
+def is_hidden(attrs: dict[str, str | None]) -> bool:
+    return "hidden" in attrs or bool(_HIDDEN.search(attrs.get("style") or ""))
+
+
 class BlockParser(HTMLParser):
     """Collects the text blocks of a page in order; never fails on broken markup."""
 
@@ -154,12 +181,16 @@ class BlockParser(HTMLParser):
         self.block = Block()
         self.open: list[tuple[str, int]] = []      # block elements and their surroundings
         self.silent: str | None = None
-        self.links = 0
+        self.link: int | None = None               # number of blocks around the open link
+        self.dropped: list[str] = []               # inline elements whose text is left out
 
     def _end_block(self) -> None:
         if self.block.text:
             self.blocks.append(self.block)
         self.block = Block(place=self.open[-1][1] if self.open else PLAIN)
+        self.dropped.clear()
+        if self.link is not None and len(self.open) < self.link:
+            self.link = None
 
     def _place(self, tag: str, attrs: list) -> int:
         around = self.open[-1][1] if self.open else PLAIN
@@ -168,27 +199,38 @@ class BlockParser(HTMLParser):
         attrs = dict(attrs)
         names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}"
         if (tag in _FURNITURE_TAGS or (tag == "header" and around != ARTICLE)
-                or attrs.get("role") in _FURNITURE_ROLES or "hidden" in attrs):
+                or attrs.get("role") in _FURNITURE_ROLES or is_hidden(attrs)):
             return FURNITURE
         if tag in _ARTICLE_TAGS:
-            return FURNITURE if re.search("comment", names, re.IGNORECASE) else ARTICLE
-        if tag == "header" or not _FURNITURE_NAMES.search(names):
+            return FURNITURE if _COMMENT_NAMES.search(names) else ARTICLE
+        if tag == "header" or not (_FURNITURE_NAMES.search(names)
+                                   or (around != ARTICLE and _HEADER_NAMES.search(names))):
             return around
         return FURNITURE if around == ARTICLE or _LIST_NAMES.search(names) else NAMED
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if self.silent:
-            if self.silent != "head" or tag != "body":
+            inside = tag in _INLINE or tag in _VOID or tag in _NO_TEXT or tag in ("option", "optgroup")
+            if not (self.silent == "head" and tag == "body" or self.silent in _CONTROLS and not inside):
                 return
-            self.silent = None                     # a head that was never closed
+            self.silent = None                     # an element that was never closed
         if tag == "br":
             self.block.text.append(" ")
-        elif tag == "a":
-            self.links = 1
         elif tag in _NO_TEXT:
             self.silent = tag
+        elif tag in _INLINE and tag not in _VOID:
+            attrs = dict(attrs)
+            if tag == "a":
+                self.link = len(self.open) if attrs.get("href") is not None else None
+            if (tag in self.dropped or is_hidden(attrs)
+                    or _INLINE_NAMES.search(f"{attrs.get('class') or ''} {attrs.get('id') or ''}")):
+                self.dropped.append(tag)
         elif tag not in _INLINE:
             if tag not in _VOID:
+                ended = _ENDS_BEFORE.get(tag, ()) if self.open and self.open[-1][0] != "p" else {"p"}
+                while self.open and self.open[-1][0] in ended:
+                    self.open.pop()
+                self._end_block()
                 self.open.append((tag, self._place(tag, attrs)))
             self._end_block()
 
@@ -204,9 +246,12 @@ class BlockParser(HTMLParser):
             if tag == self.silent:
                 self.silent = None
             return
-        if tag == "a":
-            self.links = 0
-        elif tag not in _INLINE and tag not in _VOID:
+        if tag in _INLINE:
+            if tag == "a":
+                self.link = None
+            if tag in self.dropped:
+                del self.dropped[len(self.dropped) - 1 - self.dropped[::-1].index(tag):]
+        elif tag not in _VOID:
             for k in range(len(self.open) - 1, -1, -1):
                 if self.open[k][0] == tag:
                     del self.open[k:]
@@ -214,9 +259,9 @@ class BlockParser(HTMLParser):
             self._end_block()
 
     def handle_data(self, data: str) -> None:
-        if not self.silent:
+        if not self.silent and not self.dropped:
             self.block.text.append(data)
-            if self.links:
+            if self.link is not None:
                 self.block.link_text.append(data)
 
     def finish(self) -> list[Block]:
