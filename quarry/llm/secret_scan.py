@@ -29,7 +29,8 @@ BARE_KEY = re.compile(r"(?<![A-Za-z0-9+/_-])([A-Za-z0-9+/_-]{22,86}+)(={0,2}+)(?
 KEY_LENGTHS = frozenset([22, 24, 27, 32, 36, 40, 43, 48, 64, 86])
 ACCOUNT = re.compile(r"""(?:client_?id|user(?:name)?|login|account)["']?\x20*[:=]\x20*["']?"""
                      r"""[A-Za-z0-9_.@-]{3,}""", re.IGNORECASE | re.ASCII)
-ENDPOINT = re.compile(r"""[a-z][a-z0-9+]{1,15}://[^\s"'<>]+|[a-z0-9.-]+\.amazonaws\.com""")
+#: A host is only tried from its first character on, which keeps long runs of letters cheap.
+ENDPOINT = re.compile(r"""[a-z][a-z0-9+]{1,15}://[^\s"'<>]+|(?<![a-z0-9.-])[a-z0-9.-]+\.amazonaws\.com""")
 
 #: How many characters may lie between the parts of one credential.
 SCOPE = 400
@@ -93,8 +94,8 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
 def scan_secrets(docs: DataFrame) -> DataFrame:
     """Secrets of every document: ``doc_id, secrets`` (kind, start, end; end exclusive).
 
-    Positions count code points.  Null and empty texts have none; repeated rows
-    are scanned one by one; columns besides ``doc_id`` and ``text`` are ignored.
+    Positions count code points.  Null and empty texts have none; an empty table
+    gives no rows; repeated rows are scanned one by one; columns besides ``doc_id`` and ``text`` are ignored.
     """
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

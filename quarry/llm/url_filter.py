@@ -59,6 +59,10 @@ _TOKEN = re.compile(r"[^\W\d_]+")
 _TO_LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
 
 
+#: Longer words are looked up by their first letters.
+KEY_LETTERS = 8
+
+
 @dataclass(frozen=True)
 class Rule:
     """Allow or block a host with all its subdomains, below a path."""
@@ -102,7 +106,10 @@ class WordModel:
     def __init__(self, counts: Mapping[str, int], total: int | None = None):
         total = total or sum(counts.values())
         self.cost = {w: math.log(total / n) for w, n in counts.items()}
-        self.longest = max(map(len, counts), default=1)
+        self.long_words: dict[str, list[str]] = {}
+        for word in counts:
+            if len(word) > KEY_LETTERS:
+                self.long_words.setdefault(word[:KEY_LETTERS], []).append(word)
         self.unknown_start, self.unknown_letter = math.log(total) + 2, 2.5
 
     def split(self, name: str) -> list[str]:
@@ -110,22 +117,23 @@ class WordModel:
 
         States are the cost of the best split up to a letter that ends with a
         known word or inside an unknown run."""
-        known, unknown = [0.0], [math.inf]
-        steps: list[tuple[int, int]] = [(0, 0)]   # start of the last word or run, per state
-        for end in range(1, len(name) + 1):
-            best, start = math.inf, end - 1
-            for begin in range(max(0, end - self.longest), end):
-                cost = self.cost.get(name[begin:end])
-                if cost is not None and min(known[begin], unknown[begin]) + cost < best:
-                    best, start = min(known[begin], unknown[begin]) + cost, begin
-            fresh, longer = known[end - 1] + self.unknown_start, unknown[end - 1]
-            run = end - 1 if fresh <= longer else steps[end - 1][1]
-            known.append(best)
-            unknown.append(min(fresh, longer) + self.unknown_letter)
-            steps.append((start, run))
+        known, unknown = [0.0] + [math.inf] * len(name), [math.inf] * (len(name) + 1)
+        word_start, run_start = [0] * (len(name) + 1), [0] * (len(name) + 1)
+        for begin in range(len(name)):
+            here = min(known[begin], unknown[begin])
+            key = name[begin:begin + KEY_LETTERS]
+            words = [key[:n] for n in range(1, len(key) + 1)] + [
+                w for w in self.long_words.get(key, ()) if name.startswith(w, begin)]
+            for word in words:
+                cost = self.cost.get(word)
+                if cost is not None and here + cost < known[begin + len(word)]:
+                    known[begin + len(word)], word_start[begin + len(word)] = here + cost, begin
+            fresh, longer = known[begin] + self.unknown_start, unknown[begin]
+            unknown[begin + 1] = min(fresh, longer) + self.unknown_letter
+            run_start[begin + 1] = begin if fresh <= longer else run_start[begin]
         words, end = [], len(name)
         while end:
-            begin = steps[end][known[end] > unknown[end]]
+            begin = (run_start if known[end] > unknown[end] else word_start)[end]
             words.append(name[begin:end])
             end = begin
         return words[::-1]
@@ -161,9 +169,12 @@ def _letter_runs(text: Column) -> Column:
 
 
 def count_name_words(pages: DataFrame, docs: DataFrame) -> tuple[dict[str, int], int]:
-    """How often the words inside any host name occur in the documents, and the number of all words.
+    """How often the words that may be inside host names occur in the documents, and the
+    number of all words.
 
-    Words of one letter are left out: they would take every name apart.
+    A word may be inside a name if the name has its first letters; names are only
+    cut into pieces of that length, however long they are.  Words of one letter
+    are left out: they would take every name apart.
     """
     path = f"{scratch_path(docs.sparkSession, 'words')}/counts"
     (docs.select(_letter_runs(F.col("text")).alias("word")).where("length(word) > 1")
@@ -171,12 +182,13 @@ def count_name_words(pages: DataFrame, docs: DataFrame) -> tuple[dict[str, int],
     counts = docs.sparkSession.read.schema("word string, n long").parquet(path)
     names = (pages.select(_letter_runs(F.regexp_extract("url", _HEAD.pattern, 1)).alias("name"))
              .where("length(name) > 1").distinct())
-    parts = (names.select("name", F.explode(F.expr("sequence(1, length(name) - 1)")).alias("start"))
-             .select(F.explode(F.expr("transform(sequence(2, length(name) - start + 1), "
-                                      "size -> substring(name, start, size))")).alias("word"))
-             .distinct())
+    keys = (names.select("name", F.explode(F.expr("sequence(1, length(name) - 1)")).alias("start"))
+            .select(F.explode(F.expr(f"transform(sequence(2, least({KEY_LETTERS}, length(name) - start + 1)), "
+                                     "size -> substring(name, start, size))")).alias("key"))
+            .distinct())
     total = counts.agg(F.sum("n")).first()[0] or 0
-    return {r.word: r.n for r in counts.join(parts, "word", "left_semi").toLocalIterator()}, total
+    inside = counts.join(keys, F.substring("word", 1, KEY_LETTERS) == F.col("key"), "left_semi")
+    return {r.word: r.n for r in inside.toLocalIterator()}, total
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule], limit: float = 1.0,
@@ -185,8 +197,8 @@ def judge_urls(pages: DataFrame, rules: list[Rule], limit: float = 1.0,
 
     The longest fitting rule decides; without one, the address is blocked when
     its log odds exceed ``limit``.  Null urls and urls without ``://`` have an
-    empty host and path and are allowed; repeated rows are judged one by one;
-    columns besides ``page_id`` and ``url`` are ignored.  Host names are split by
+    empty host and path and are allowed; repeated rows are judged one by one; an
+    empty table gives no rows; columns besides ``page_id`` and ``url`` are ignored.  Host names are split by
     the words of ``docs``; without it, by those of the labelled phrases alone.
     """
     counts, total = count_name_words(pages, docs) if docs is not None else (None, 0)
