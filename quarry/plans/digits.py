@@ -4,14 +4,16 @@ statistics, training on one or two workers, scoring and export."""
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.operators import images as I
 from quarry.operators import training as T
 from quarry.session import scratch_path
 from quarry.sources.images import read_images
-from quarry.sources.tables import table_path
+from quarry.sources.tables import read_table, table_path
 
 TABLE = "digit_images"
 log = logging.getLogger(__name__)
@@ -122,8 +124,37 @@ def epoch_loss_history(spark: SparkSession, folder: str, epochs: int = 3,
                        world_size: int = 2) -> DataFrame:
     """Mean training loss per epoch and rank over several data-parallel epochs."""
     result = train_model(spark, folder, world_size=world_size, epochs=epochs)
-    return spark.createDataFrame(result.history,
-                                 "epoch int, rank int, samples bigint, loss double")
+    return T.epoch_loss(loss_parts(spark, result, range(1, epochs + 1), world_size))
+
+
+def loss_parts(spark: SparkSession, result: T.TrainResult, epochs: Iterable[int], world_size: int) -> DataFrame:
+    """``epoch, rank, n, loss`` of a training; every rank has a row, also without images."""
+    none = [(epoch, rank, 0, 0.0) for epoch in epochs for rank in range(world_size)]
+    return spark.createDataFrame(none + result.losses, "epoch int, rank int, n bigint, loss double")
+
+
+def resume_digit_training(spark: SparkSession, folder: str, epochs: int = 3, stop_after: int = 2,
+                          state: str | None = None) -> DataFrame:
+    """Train in two runs, the second from the state stored by the first; one row per epoch.
+
+    ``state`` is the table of stored states, by default a new one under the
+    checkpoint root; training goes on from what it holds.
+    """
+    images = read_table(spark, folder, "digit_images_full")
+    train, test = (images.filter(F.col("split") == name) for name in ("train", "test"))
+    state = state or scratch_path(spark, "digit-training")
+    accuracy: dict[int, float] = {}
+
+    def evaluate(epoch: int, params: dict) -> None:
+        accuracy[epoch] = float(T.accuracy(T.predict(spark, test, params)).first()["accuracy"])
+
+    for until in (stop_after, epochs):
+        result = T.train(spark, train, world_size=2, **{**DEFAULTS, "epochs": until}, state=state,
+                         after_epoch=evaluate)
+    known = spark.createDataFrame(list(accuracy.items()), "epoch int, accuracy double")
+    whole = T.epoch_loss(loss_parts(spark, result, accuracy, 1).withColumn("rank", F.lit(0)))
+    return whole.join(known, "epoch").select(
+        "epoch", (F.col("epoch") > stop_after).alias("resumed"), "samples", "loss", "accuracy")
 
 
 def predict_digits(spark: SparkSession, folder: str) -> DataFrame:

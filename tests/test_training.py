@@ -17,6 +17,12 @@ def _images(spark, n, seed=0):
     return spark.createDataFrame(rows, "image_id long, label int, pixels array<int>")
 
 
+def history(spark, result):
+    """Losses per epoch and rank, as ``epoch, rank, samples, loss``."""
+    parts = spark.createDataFrame(result.losses, "epoch int, rank int, n bigint, loss double")
+    return sorted(tuple(row) for row in T.epoch_loss(parts).collect())
+
+
 def test_gradient_matches_finite_differences():
     params = cnn.init_params(3)
     rng = np.random.default_rng(1)
@@ -84,7 +90,7 @@ def _bars(spark, n, seed):
 
 def test_learns_above_chance_on_held_out_images(spark):
     result = T.train(spark, _bars(spark, 600, 2), world_size=2, epochs=3, batch_size=32, seed=1)
-    losses = {(e, r): l for e, r, _, l in result.history}
+    losses = {(e, r): l for e, r, _, l in history(spark, result)}
     assert losses[(3, 0)] < losses[(1, 0)] and losses[(3, 1)] < losses[(1, 1)]
     acc = T.accuracy(T.predict(spark, _bars(spark, 200, 3), result.params)).first()
     assert acc.total == 200 and acc.accuracy > 0.5
@@ -98,7 +104,7 @@ def test_more_ranks_than_tasks(spark):
     many = T.train(spark, df, world_size=4, batch_size=2, seed=4, tasks=2)
     for name in cnn.PARAM_NAMES:
         assert np.allclose(one.params[name], many.params[name], atol=1e-6)
-    assert [h[2] for h in many.history] == [2, 2, 2, 2]
+    assert [h[2] for h in history(spark, many)] == [2, 2, 2, 2]
 
 
 def test_one_rank_on_four_tasks_equals_one_task(spark):
@@ -108,7 +114,7 @@ def test_one_rank_on_four_tasks_equals_one_task(spark):
     for name in cnn.PARAM_NAMES:
         assert np.allclose(one.params[name], four.params[name], atol=1e-6)
     assert four.steps_per_epoch == 3
-    assert [h[2] for h in four.history] == [37]
+    assert [h[2] for h in history(spark, four)] == [37]
     assert np.isclose(one.final_loss(), four.final_loss())
 
 
@@ -137,3 +143,28 @@ def test_single_worker_job_reports_the_whole_split(spark):
 def test_malformed_picture_is_reported_clearly():
     with pytest.raises(ValueError, match="784 pixels"):
         cnn.normalized(np.array([list(range(784)), list(range(783))], dtype=object), 0.1, 0.3)
+
+
+def test_epoch_loss_weighs_batches(spark):
+    parts = spark.createDataFrame([(1, 0, 3, 2.0), (1, 0, 1, 6.0), (1, 1, 0, 0.0), (2, 0, 2, 1.5)],
+                                  "epoch int, rank int, n bigint, loss double")
+    assert sorted(tuple(r) for r in T.epoch_loss(parts).collect()) == [
+        (1, 0, 4, 3.0), (1, 1, 0, 0.0), (2, 0, 2, 1.5)]
+
+
+def test_stopped_training_ends_the_same(spark):
+    """Stopped after epoch 2 and while storing epoch 3, in stages of two steps."""
+    from quarry.session import scratch_path
+    df, settings = _images(spark, 45), dict(world_size=2, batch_size=5, seed=3)
+    whole = T.train(spark, df, epochs=3, **settings)
+    state, seen = scratch_path(spark, "state"), []
+    T.train(spark, df, epochs=2, state=state, steps_per_stage=2, **settings)
+    spark.range(3).write.parquet(f"{state}/versions/000000000009.half")       # never became current
+    resumed = T.train(spark, df, epochs=3, state=state, after_epoch=lambda e, p: seen.append((e, p)), **settings)
+    assert [e for e, _ in seen] == [3]
+    for name in whole.params:
+        np.testing.assert_allclose(resumed.params[name], whole.params[name], atol=1e-6)
+        np.testing.assert_array_equal(seen[0][1][name], resumed.params[name])
+    np.testing.assert_allclose(history(spark, resumed), history(spark, whole), atol=1e-6)
+    with pytest.raises(ValueError):
+        T.train(spark, df, epochs=3, state=state, **{**settings, "seed": 4})
