@@ -110,14 +110,17 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     written = written_turns(F.col("formatted"))
     plain = F.transform(written, lambda t: F.concat(turn_role(t), F.lit("\n"), turn_text(t),
                                                     F.lit("\n")))
-    whole = formatted.select("conv_id", F.size(written).cast("long").alias("n_turns"),
+    whole = formatted.select("conv_id", "formatted", F.size(written).cast("long").alias("n_turns"),
                              F.sha2(F.array_join(plain, ""), 256).alias("turns_sha256"),
                              F.length("formatted").cast("long").alias("formatted_chars"))
-    replies = (expand_examples(formatted).groupBy(F.col("conv_id").alias("of"))
-               .agg(F.array_sort(F.collect_list(F.struct("turn", "reply"))).alias("replies"))
-               .select("of", F.array_join("replies.reply", "").alias("loss")))
-    loss = F.coalesce("loss", F.lit(""))
-    return (whole.join(replies, whole.conv_id.eqNullSafe(replies.of), "left")
+    span = F.struct("context_chars", "trainable_chars")
+    mask = (expand_examples(formatted).groupBy(F.col("conv_id").alias("of"))
+            .agg(F.array_sort(F.collect_list(span)).alias("mask")))
+    # The trainable text is what the mask shows of the formatted conversation.
+    shown = F.transform("mask", lambda s: unescape(F.substr(
+        "formatted", (s["context_chars"] + 1).cast("int"), s["trainable_chars"].cast("int"))))
+    loss = F.coalesce(F.array_join(shown, ""), F.lit(""))
+    return (whole.join(mask, whole.conv_id.eqNullSafe(mask.of), "left")
             .select("conv_id", "n_turns", "turns_sha256",
                     F.length(loss).cast("long").alias("loss_chars"),
                     F.sha2(loss, 256).alias("loss_sha256"), "formatted_chars"))

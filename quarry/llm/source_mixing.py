@@ -12,6 +12,8 @@ All choices are hashes of ids and the seed, so reruns agree.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ from quarry.session import scratch_path
 WEIGHTS = (5, 2, 1)
 #: No source or document is used more often than this.
 MOST_COPIES = 3
+#: Words of an output shard, and of a block of all sources together, on average.
+WORDS_PER_SHARD, WORDS_PER_BLOCK = 20_000_000, 2_000_000
 WORDS = r"[^\x20\x09-\x0D]+"
 
 
@@ -34,8 +38,22 @@ def order_key(seed: int) -> Column:
     return F.xxhash64(F.lit(seed), F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)))
 
 
-def block_of(seed: int, blocks: int) -> Column:
-    return F.pmod(F.xxhash64(F.lit(seed + 1), order_key(seed)), F.lit(blocks)).cast("int")
+def block_of(place: Column, seed: int, blocks: int) -> Column:
+    return F.pmod(F.xxhash64(F.lit(seed + 1), place), F.lit(blocks)).cast("int")
+
+
+def parts_for(words: int, words_per_part: int, least: int) -> int:
+    """A power of two, so that a part has at most ``words_per_part`` words."""
+    return max(least, 1 << max(0, -(-words // words_per_part) - 1).bit_length())
+
+
+@dataclass(frozen=True)
+class Mix:
+    """Sizes of the documents, what is taken of each block, and the numbers of both kinds of parts."""
+    sizes: DataFrame
+    plan: DataFrame
+    shards: int
+    blocks: int
 
 
 def source_targets(sources: DataFrame, weights=WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
@@ -88,11 +106,13 @@ def split_draws(draws: DataFrame, shards: int, seed: int) -> DataFrame:
                       & (draws.slot == quotas.place)).drop("of", "place", "slot")
 
 
-def plan_mix(docs: DataFrame, weights=WEIGHTS, most: int = MOST_COPIES, shards: int = 8,
-             blocks: int = 64, seed: int = 2026) -> tuple[DataFrame, DataFrame]:
+def plan_mix(docs: DataFrame, weights=WEIGHTS, most: int = MOST_COPIES, shards: int | None = None,
+             blocks: int | None = None, seed: int = 2026) -> Mix:
     """Decide how often and where every block of documents is used.
 
-    Returns the documents' sizes (``doc_id, source, size, block, place``) and
+    ``shards`` (a power of two) and ``blocks`` per source follow from the number of
+    words unless given, so that the work on each stays bounded.
+    Returns the documents' sizes (``doc_id, source, size, place, block``) and
     the plan: for every source and block ``source_size``, ``target`` and
     ``draws``, an array of the shard of each draw and, for the draw that
     reaches the target, the last ``place`` it includes.
@@ -104,9 +124,12 @@ def plan_mix(docs: DataFrame, weights=WEIGHTS, most: int = MOST_COPIES, shards:
     spark = docs.sparkSession
     path = scratch_path(spark, "mix")
     docs.select(F.col("doc_id").cast("long"), "source", text_size(F.col("text")).alias("size"),
-                block_of(seed, blocks).alias("block"), order_key(seed).alias("place")
-                ).write.parquet(f"{path}/sizes")
+                order_key(seed).alias("place")).write.parquet(f"{path}/sizes")
     sizes = spark.read.parquet(f"{path}/sizes")
+    words = sizes.agg(F.sum("size")).first()[0] or 0
+    shards = shards or parts_for(words, WORDS_PER_SHARD, 8)
+    blocks = blocks or parts_for(words, WORDS_PER_BLOCK, 64)
+    sizes = sizes.withColumn("block", block_of(F.col("place"), seed, blocks))
 
     held = sizes.groupBy("source", "block").agg(F.sum("size").alias("words"))
     targets = source_targets(held.groupBy("source").agg(F.sum("words").alias("source_size")),
@@ -148,7 +171,7 @@ def plan_mix(docs: DataFrame, weights=WEIGHTS, most: int = MOST_COPIES, shards:
                     d["copy"] == F.col("until.col1"), F.col("until.until")).alias("until")))
                 .alias("draws")))
     plan.write.parquet(f"{path}/plan")
-    return sizes, spark.read.parquet(f"{path}/plan")
+    return Mix(sizes, spark.read.parquet(f"{path}/plan"), shards, blocks)
 
 
 def drawn_shards() -> Column:
@@ -166,26 +189,25 @@ def with_plan(docs: DataFrame, plan: DataFrame) -> DataFrame:
 
 def mixing_report(docs: DataFrame, **settings) -> DataFrame:
     """How much the mix takes of every document: ``doc_id, size, source_size, target, taken``."""
-    sizes, plan = plan_mix(docs, **settings)
-    return with_plan(sizes, plan).select(
+    mix = plan_mix(docs, **settings)
+    return with_plan(mix.sizes, mix.plan).select(
         "doc_id", "size", "source_size", "target",
         (F.size(drawn_shards()) * F.col("size")).alias("taken"), "source")
 
 
-def mix_sources(docs: DataFrame, shards: int = 8, blocks: int = 64, seed: int = 2026,
-                **settings) -> DataFrame:
+def mix_sources(docs: DataFrame, seed: int = 2026, **settings) -> DataFrame:
     """The mixed corpus with the columns of ``docs``; repeated documents are repeated rows.
 
-    Rows of one output shard are together and in random order.
+    Every output shard is one partition, its rows in random order.
     """
-    _, plan = plan_mix(docs, shards=shards, blocks=blocks, seed=seed, **settings)
+    mix = plan_mix(docs, seed=seed, **settings)
     names = docs.columns
     inner = [f"c{i}" for i in range(len(names))]        # clear of any column of the plan
     keyed = docs.select(*[F.col(f"`{n}`").alias(i) for n, i in zip(names, inner)],
-                        "source", block_of(seed, blocks).alias("block"),
+                        "source", block_of(order_key(seed), seed, mix.blocks).alias("block"),
                         order_key(seed).alias("place"))
-    mixed = with_plan(keyed, plan).select(
+    mixed = with_plan(keyed, mix.plan).select(
         *inner, "place", F.posexplode(drawn_shards()).alias("copy", "shard"))
-    return (mixed.repartition("shard")
+    return (mixed.repartitionById(mix.shards, "shard")
             .sortWithinPartitions("shard", F.xxhash64(F.lit(seed), "place", "copy"))
             .select(*[F.col(i).alias(n) for i, n in zip(inner, names)]))
