@@ -4,6 +4,11 @@ Each stage works on what the one before kept: quality rules, near-duplicates,
 benchmark passages, mixing of sources, token files.  ``run`` writes every
 stage's result to the shared scratch folder and reads it again, so a lost
 executor never costs more than one stage.
+
+Documents with a null, empty or very short text go in the first stage.  A null
+source is a source of its own.  Of equal or similar documents the one with the
+smallest ``doc_id`` stays.  An empty table passes through all stages and gives no
+rows.  Other columns are kept up to the token files, whatever their names.
 """
 
 from __future__ import annotations
