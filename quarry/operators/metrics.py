@@ -253,6 +253,30 @@ def bucket_increases(summaries: DataFrame, series: Sequence[str]) -> DataFrame:
         counter_step(before, F.col("first_value")), F.lit(0.0)))
 
 
+def rate_of_summaries(summaries: DataFrame, series: Sequence[str], range_s: int = 300,
+                      bucket_s: int = 30) -> DataFrame:
+    """Per-second rate at every grid time, merged from ``bucket_s``-second summaries.
+
+    ``summaries`` holds, per series and bucket end ``t_us``, the first and last sample
+    and ``inner_increase``.  A range takes the growth inside its buckets, and the
+    step from the bucket before wherever it contains that one too.  Output
+    ``series..., t_us, rate``, equal to ``counter_rate`` of the samples.
+    """
+    reach = (range_s - bucket_s) * US
+    order = Window.partitionBy(*series).orderBy("t_us")
+    before = {f"_{c}": F.lag(c).over(order) for c in ("t_us", "last_us", "last_value")}
+    linked = F.coalesce(F.col("_t_us") + F.lit(reach) >= F.col("t"), F.lit(False))
+    increase = F.col("inner_increase") + F.when(
+        linked, counter_step(F.col("_last_value"), F.col("first_value"))).otherwise(0.0)
+    elapsed = F.col("last_us") - F.when(linked, F.col("_last_us")).otherwise(F.col("first_us"))
+    times = F.sequence(F.col("t_us"), F.col("t_us") + F.lit(reach), F.lit(bucket_s * US))
+    return (summaries.withColumns(before).withColumn("t", F.explode(times))
+            .groupBy(*series, F.col("t").alias("t_us"))
+            .agg(F.sum(increase).alias("_increase"), F.sum(elapsed).alias("_elapsed"))
+            .filter(F.col("_elapsed") > 0)
+            .select(*series, "t_us", (F.col("_increase") / (F.col("_elapsed") / F.lit(US))).alias("rate")))
+
+
 def unbroken_runs(points: DataFrame, series: Sequence[str], step_s: int = 30) -> DataFrame:
     """Number the longest runs of grid times without a gap: ``points`` with ``run``.
 

@@ -1,15 +1,17 @@
 """Live dashboard panels from streams of metric samples.
 
-Each panel is an event-time sliding-window aggregation: windows of five
-minutes every 30 seconds over ``ts - 1 microsecond`` are exactly the
-``(t - 300 s, t]`` ranges of the batch panels, with ``t`` the window end.
-The watermark trails the newest sample by eleven minutes, so samples up to
-ten minutes behind newer ones still update their windows, and window state
-is dropped once no admissible sample can reach it.  The query runs in update
-mode: every micro-batch emits the windows it changed, with their complete
-content, and ``foreachBatch`` turns those into panel values written to a
-latest-wins table (``quarry.streaming.tables``).  The end result after the
-stream has been read equals the batch panel, including the newest windows.
+The stateful part of each panel only summarises: one row per series and 30
+seconds, so a sample is in the state once, however many panel values it
+counts for.  Buckets cover ``(t - 30 s, t]``, hence ten of them make up exactly
+the ``(t - 300 s, t]`` range of a batch panel.  The watermark trails the newest
+sample by eleven minutes: samples up to ten minutes behind newer ones still
+change their bucket, then its state is dropped.
+
+The query runs in update mode: every micro-batch emits the buckets it changed
+with their complete content.  ``foreachBatch`` stores them in a latest-wins table
+(``quarry.streaming.tables``) and merges the buckets around them into the panel
+values that can have changed.  The end result after the stream has been read
+equals the batch panel, including the newest values.
 
 Each panel query has its own checkpoint; a restarted query resumes from its
 committed offsets and state, and replays of a batch overwrite that batch's
@@ -32,14 +34,17 @@ WATERMARK = "11 minutes"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-RANGE, SLIDE = "5 minutes", "30 seconds"
+BUCKET_S, RANGE_S = 30, 300
+#: From the first panel time that a bucket counts for to the last, in microseconds.
+REACH = (RANGE_S - BUCKET_S) * M.US
+CONTAINER = ["namespace", "pod", "container", "instance"]
 
 
 @dataclass
 class PanelPaths:
     """Where one panel query keeps its progress and output.
 
-    Every ``compact_every`` micro-batches the output tables are folded into a
+    The summaries of a panel's samples are stored beside its output.  Every ``compact_every`` micro-batches the output tables are folded into a
     snapshot (see ``quarry.streaming.tables.compact``).
     """
     checkpoint: str
@@ -47,92 +52,129 @@ class PanelPaths:
     ranking: str | None = None
     compact_every: int = 200
 
+    @property
+    def summaries(self) -> str:
+        return f"{self.output.rstrip('/')}_summaries"
 
-def _maybe_compact(spark, paths: PanelPaths, batch_id: int, keys, ranking_keys=None):
+
+def _maybe_compact(spark, paths: PanelPaths, batch_id: int, series, output_keys=None):
     if paths.compact_every and batch_id > 0 and batch_id % paths.compact_every == 0:
-        tables.compact(spark, paths.output, keys)
-        if ranking_keys is not None:
-            tables.compact(spark, paths.ranking, ranking_keys, whole_groups=True)
+        tables.compact(spark, paths.summaries, [*series, "t_us"])
+        if output_keys is not None:
+            tables.compact(spark, paths.output, output_keys)
+        else:
+            tables.compact(spark, paths.ranking, ["t_us"], whole_groups=True)
 
 
-def _windowed(df: DataFrame, *keys):
-    event = (F.col("ts") - F.expr("INTERVAL 1 MICROSECOND")).alias("_event")
+def _buckets(df: DataFrame, *series):
+    """Group by series and 30 seconds; shifted by a microsecond, a bucket includes its end."""
+    event = F.col("ts") - F.expr("INTERVAL 1 MICROSECOND")
     return (df.withColumn("_event", event).withWatermark("_event", WATERMARK)
-            .groupBy(*keys, F.window("_event", RANGE, SLIDE).alias("w")))
+            .groupBy(*series, F.window("_event", f"{BUCKET_S} seconds").alias("w")))
 
 
-def _t_us():
+def _bucket_end():
     return F.unix_micros(F.col("w.end")).alias("t_us")
 
 
-# --- CPU --------------------------------------------------------------------
+def _reached(end: str = "t_us"):
+    """The panel times whose range contains the bucket."""
+    return F.explode(F.sequence(F.col(end), F.col(end) + F.lit(REACH), F.lit(BUCKET_S * M.US)))
 
-def cpu_windows(samples: DataFrame) -> DataFrame:
-    """Per node and window, the set of its idle samples (copies collapse)."""
-    idle = samples.filter((F.col("mode") == "idle") & F.col("value").isNotNull()
-                          & ~F.isnan("value"))
-    return _windowed(idle, "instance").agg(
-        F.collect_set(F.struct("cpu", "ts", "value")).alias("samples"))
 
+def _store(spark, buckets: DataFrame, table: str, batch_id: int, series):
+    """Store changed buckets.  Returns them, and the current content of all buckets
+    that count for the same panel times; None if the batch only moved the watermark.
+
+    Files are written per batch and sorted by time, so their statistics let the
+    second scan skip the rest of the history.
+    """
+    tables.write_batch(buckets.sortWithinPartitions("t_us"), table, batch_id)
+    changed = spark.read.schema(buckets.schema).parquet(f"{table}/{tables.BATCH}={batch_id}")
+    first, last = changed.agg(F.min("t_us"), F.max("t_us")).first()
+    if first is None:
+        return None
+    around = tables.read_current(spark, table).filter(
+        F.col("t_us").between(first - REACH, last + REACH))
+    return changed, tables.latest(around, [*series, "t_us"])
 
-def cpu_values(windows: DataFrame) -> DataFrame:
-    """Panel value per changed (node, window) that has a rate.
 
-    A window only ever gains samples, and a new sample only splits a pair,
-    so a window that once had a rate keeps one: no deletion markers needed.
+# --- CPU --------------------------------------------------------------------
+
+def cpu_buckets(samples: DataFrame) -> DataFrame:
+    """Per CPU and 30 seconds: first and last idle counter value and the growth between them.
+
+    Growth depends on the order of the samples, which may arrive in any; so an open
+    bucket holds its own samples (one or two at usual scrape intervals).
+    """
+    idle = samples.filter((F.col("mode") == "idle") & F.col("value").isNotNull()
+                          & ~F.isnan("value"))
+    sets = _buckets(idle, "instance", "cpu").agg(
+        F.array_sort(F.collect_set(F.struct(F.unix_micros("ts").alias("us"), "value"))).alias("s"))
+    s, pairs = F.col("s"), F.size("s") - 1
+    steps = F.zip_with(F.slice(s, F.lit(1), pairs), F.slice(s, F.lit(2), pairs),
+                       lambda a, b: M.counter_step(a["value"], b["value"]))
+    first, last = F.element_at(s, 1), F.element_at(s, -1)
+    return sets.select(
+        "instance", "cpu", _bucket_end(), first["us"].alias("first_us"), first["value"].alias("first_value"),
+        last["us"].alias("last_us"), last["value"].alias("last_value"),
+        F.aggregate(steps, F.lit(0.0), lambda total, step: total + step).alias("inner_increase"))
+
+
+def cpu_values(buckets: DataFrame) -> DataFrame:
+    """Busy percent per node and panel time.
+
+    A range only ever gains samples, so a time that once had a value keeps one:
+    no deletion markers needed.
     """
-    rows = windows.select("instance", _t_us(), F.explode("samples").alias("s")).select(
-        "instance", "t_us", "s.cpu", "s.ts", "s.value")
-    pairs = M.counter_pairs(rows, ["instance", "t_us", "cpu"])
-    rates = pairs.groupBy("instance", "t_us", "cpu").agg(
-        (F.sum("increase") / (F.sum(F.col("cur_us") - F.col("prev_us")) / F.lit(M.US)))
-        .alias("rate"))
+    rates = M.rate_of_summaries(buckets, ["instance", "cpu"], RANGE_S, BUCKET_S)
     return rates.groupBy("instance", "t_us").agg(
         (F.lit(100.0) * (F.lit(1.0) - F.avg("rate"))).alias("value"))
 
 
 # --- memory -----------------------------------------------------------------
 
-def memory_windows(samples: DataFrame) -> DataFrame:
-    """Per node and window, the newest available and total gauge values."""
+def memory_buckets(samples: DataFrame) -> DataFrame:
+    """Per node and 30 seconds, the newest available and total gauge values with their times."""
     m = F.col("metric")
     pair = samples.filter(m.isin(MEM_AVAILABLE, MEM_TOTAL))
-    return _windowed(pair, "instance").agg(
-        F.max_by("value", F.when(m == MEM_AVAILABLE, F.col("ts"))).alias("available"),
-        F.max_by("value", F.when(m == MEM_TOTAL, F.col("ts"))).alias("total"))
+    newest = [c for name, metric in (("available", MEM_AVAILABLE), ("total", MEM_TOTAL))
+              for at in [F.when(m == metric, F.unix_micros("ts"))]
+              for c in (F.max_by("value", at).alias(name), F.max(at).alias(f"{name}_us"))]
+    return _buckets(pair, "instance").agg(*newest).select(
+        "instance", _bucket_end(), "available", "available_us", "total", "total_us")
 
 
-def memory_values(windows: DataFrame) -> DataFrame:
+def memory_values(buckets: DataFrame) -> DataFrame:
+    """Used percent per node and panel time; ``present`` is false when a gauge went stale."""
     a, t = F.col("available"), F.col("total")
     ok = a.isNotNull() & ~F.isnan(a) & t.isNotNull() & ~F.isnan(t)
-    return windows.select(
-        "instance", _t_us(),
+    newest = buckets.withColumn("t_us", _reached()).groupBy("instance", "t_us").agg(
+        F.max_by("available", "available_us").alias("available"),
+        F.max_by("total", "total_us").alias("total"))
+    return newest.select(
+        "instance", "t_us",
         F.when(ok & (t != 0), F.lit(100.0) * (F.lit(1.0) - a / t)).alias("value"),
         ok.alias("present"))
 
 
 # --- pod memory -------------------------------------------------------------
 
-def pod_windows(samples: DataFrame) -> DataFrame:
-    """Per pod and window, the samples of its real containers (copies collapse)."""
+def container_buckets(samples: DataFrame) -> DataFrame:
+    """Per real container and 30 seconds, its newest value with its time."""
     real = M.normalize_labels(samples, CONTAINER_LABELS).filter(
         (F.col("container") != "") & (F.col("pod") != ""))
-    return _windowed(real, "namespace", "pod").agg(
-        F.collect_set(F.struct("container", "instance", "ts", "value")).alias("samples"))
-
-
-def pod_values(windows: DataFrame) -> DataFrame:
-    """Working set (MiB) per changed (pod, window); ``present`` false when none."""
-    keys = windows.select("namespace", "pod", _t_us())
-    rows = windows.select("namespace", "pod", _t_us(), F.explode("samples").alias("s")).select(
-        "namespace", "pod", "t_us", "s.container", "s.instance", "s.ts", "s.value")
-    newest = (rows.groupBy("namespace", "pod", "t_us", "container", "instance")
-              .agg(F.max_by("value", "ts").alias("value"))
-              .filter(~F.isnan("value")))
-    per_pod = newest.groupBy("namespace", "pod", "t_us").agg(
+    return _buckets(real, *CONTAINER).agg(
+        F.max_by("value", "ts").alias("value"), F.max(F.unix_micros("ts")).alias("last_us")
+    ).select(*CONTAINER, _bucket_end(), "value", "last_us")
+
+
+def pod_values(buckets: DataFrame) -> DataFrame:
+    """Working set (MiB) per pod and panel time."""
+    newest = (buckets.withColumn("t_us", _reached()).groupBy(*CONTAINER, "t_us")
+              .agg(F.max_by("value", "last_us").alias("value")).filter(~F.isnan("value")))
+    return newest.groupBy("namespace", "pod", "t_us").agg(
         (F.sum("value") / F.lit(float(M.MIB))).alias("value"))
-    return (keys.join(per_pod, ["namespace", "pod", "t_us"], "left")
-            .withColumn("present", F.col("value").isNotNull()))
 
 
 def rank_pods(values: DataFrame, k: int = 20) -> DataFrame:
@@ -144,23 +186,23 @@ def rank_pods(values: DataFrame, k: int = 20) -> DataFrame:
 
 # --- running the panels ------------------------------------------------------
 
-def _run(windows: DataFrame, handler, checkpoint: str, trigger_once: bool,
+def _run(buckets: DataFrame, handler, checkpoint: str, trigger_once: bool,
          state_partitions: int | None = None):
-    """Start the windowed query in update mode with ``foreachBatch``.
+    """Start the summarising query in update mode with ``foreachBatch``.
 
     The number of state partitions and the state store are fixed when a
     checkpoint is created.  A query that keeps running must be given the
     number, sized for the state it will hold; a single run, whose checkpoint is
     not used again, takes the cluster's parallelism.  The store is RocksDB
-    (window state off the JVM heap) unless the session names one.
+    (state off the JVM heap) unless the session names one.
     The query runs on a copy of the session taken at start, so the caller's
     settings are put back right after.
     """
-    spark = windows.sparkSession
+    spark = buckets.sparkSession
     if state_partitions is None and not trigger_once:
         raise ValueError("a continuous panel needs state_partitions: they cannot change later")
     parts = state_partitions or spark.sparkContext.defaultParallelism
-    writer = (windows.writeStream.outputMode("update")
+    writer = (buckets.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
               .foreachBatch(handler))
     writer = writer.trigger(availableNow=True) if trigger_once else \
@@ -178,65 +220,58 @@ def _run(windows: DataFrame, handler, checkpoint: str, trigger_once: bool,
             spark.conf.unset(STATE_STORE)
 
 
+def _start_node_panel(buckets: DataFrame, series, values, paths: PanelPaths, trigger_once, state_partitions):
+    spark = buckets.sparkSession
+
+    def handle(batch, batch_id):
+        stored = _store(spark, batch, paths.summaries, batch_id, series)
+        if stored is not None:
+            changed, around = stored
+            touched = changed.select("instance", _reached().alias("t_us")).distinct()
+            tables.write_batch(values(around).join(touched, ["instance", "t_us"], "left_semi"),
+                               paths.output, batch_id)
+            _maybe_compact(spark, paths, batch_id, series, ["instance", "t_us"])
+    return _run(buckets, handle, paths.checkpoint, trigger_once, state_partitions)
+
+
 def start_cpu_panel(spark: SparkSession, source: str, paths: PanelPaths,
                     files_per_trigger: int | None = None, trigger_once: bool = True,
                     state_partitions: int | None = None):
-    """CPU busy percent per node; values of changed windows go to ``paths.output``."""
+    """CPU busy percent per node; changed values go to ``paths.output``."""
     stream = stream_table(spark, source, "cpu_samples", files_per_trigger)
-
-    def handle(batch, batch_id):
-        tables.write_batch(cpu_values(batch), paths.output, batch_id)
-        _maybe_compact(spark, paths, batch_id, ["instance", "t_us"])
-    return _run(cpu_windows(stream), handle, paths.checkpoint, trigger_once, state_partitions)
+    return _start_node_panel(cpu_buckets(stream), ["instance", "cpu"], cpu_values, paths,
+                             trigger_once, state_partitions)
 
 
 def start_memory_panel(spark: SparkSession, source: str, paths: PanelPaths,
                        files_per_trigger: int | None = None, trigger_once: bool = True,
                        state_partitions: int | None = None):
-    """Memory used percent per node; values of changed windows go to ``paths.output``."""
+    """Memory used percent per node; changed values go to ``paths.output``."""
     stream = stream_table(spark, source, "node_memory_samples", files_per_trigger)
-
-    def handle(batch, batch_id):
-        tables.write_batch(memory_values(batch), paths.output, batch_id)
-        _maybe_compact(spark, paths, batch_id, ["instance", "t_us"])
-    return _run(memory_windows(stream), handle, paths.checkpoint, trigger_once,
-                state_partitions)
+    return _start_node_panel(memory_buckets(stream), ["instance"], memory_values, paths,
+                             trigger_once, state_partitions)
 
 
 def start_pod_panel(spark: SparkSession, source: str, paths: PanelPaths,
                     files_per_trigger: int | None = None, trigger_once: bool = True,
                     k: int = 20, state_partitions: int | None = None):
-    """Pod values go to ``paths.output``; each refresh's ranking of every
-    evaluation time it touched goes to ``paths.ranking``, with one marker row
-    per time so a time whose pods all vanished is re-ranked as empty."""
+    """Each refresh's ranking of every panel time it touched goes to ``paths.ranking``,
+    with one marker row per time so a time whose pods all vanished is re-ranked as empty."""
     stream = stream_table(spark, source, "container_memory_samples", files_per_trigger)
 
     def handle(batch, batch_id):
-        batch = batch.persist()         # read twice: changed keys and their values
-        values = pod_values(batch).persist()
-        # Sorted by time within each file: later batches read a time range.
-        tables.write_batch(values.sortWithinPartitions("t_us"), paths.output, batch_id)
-        touched = values.select("t_us").distinct()
-        lo, hi = touched.agg(F.min("t_us"), F.max("t_us")).first()
-        if lo is None:                  # a batch that only advanced the watermark
-            values.unpersist()
-            batch.unpersist()
-            return
-        # Only history in the touched time range is read; files are written
-        # per batch, so their statistics let the scan skip older batches.
-        history = tables.read_current(spark, paths.output).filter(
-            F.col("t_us").between(lo, hi))
-        current = tables.latest(history, ["namespace", "pod", "t_us"]).join(
-            touched, "t_us", "left_semi")
-        ranked = rank_pods(current, k).select("t_us", "namespace", "pod", "value")
-        markers = touched.select("t_us", F.lit(None).cast("string").alias("namespace"),
-                                 F.lit(None).cast("string").alias("pod"),
-                                 F.lit(None).cast("double").alias("value"))
-        tables.write_batch(ranked.unionByName(markers), paths.ranking, batch_id)
-        _maybe_compact(spark, paths, batch_id, ["namespace", "pod", "t_us"], ["t_us"])
-        values.unpersist()
-        batch.unpersist()
-    return _run(pod_windows(stream), handle, paths.checkpoint, trigger_once, state_partitions)
+        stored = _store(spark, batch, paths.summaries, batch_id, CONTAINER)
+        if stored is not None:
+            changed, around = stored
+            touched = changed.select(_reached().alias("t_us")).distinct()
+            current = pod_values(around).join(touched, "t_us", "left_semi")
+            ranked = rank_pods(current, k).select("t_us", "namespace", "pod", "value")
+            markers = touched.select("t_us", F.lit(None).cast("string").alias("namespace"),
+                                     F.lit(None).cast("string").alias("pod"),
+                                     F.lit(None).cast("double").alias("value"))
+            tables.write_batch(ranked.unionByName(markers), paths.ranking, batch_id)
+            _maybe_compact(spark, paths, batch_id, CONTAINER)
+    return _run(container_buckets(stream), handle, paths.checkpoint, trigger_once, state_partitions)
 
 
 # --- reading the panel tables -------------------------------------------------

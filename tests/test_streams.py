@@ -223,3 +223,32 @@ def test_visit_counter_survives_a_crash_anywhere(spark, monkeypatch):
     run()
     assert total() == totals[3]
     assert seen == sorted(seen) and set(seen) <= set(totals)
+
+
+def test_summaries_give_the_rates_of_their_samples(spark):
+    """Samples in any order, with restarts of the counter at and inside buckets, gaps
+    and copies; the rate merged from 30-second summaries equals the samples' own."""
+    import random
+    from datetime import datetime, timedelta
+    from quarry.operators import metrics as M
+    from quarry.sources.schemas import CPU_SAMPLES
+    rng, start, rows = random.Random(5), datetime(2026, 3, 2), []
+    for cpu in "01234":
+        second, value = 0.0, 50.0
+        for _ in range(150):
+            second += rng.choice([0.000001, 7, 15, 30, 30 - second % 30, 400 if rng.random() < 0.1 else 15])
+            value = rng.random() if rng.random() < 0.15 else value + rng.random() * 20
+            rows.append(("n", cpu, "idle", start + timedelta(seconds=second), value))
+    rows += rng.sample(rows, 50)
+    rng.shuffle(rows)
+    samples = spark.createDataFrame(rows, CPU_SAMPLES)
+    merged = M.rate_of_summaries(D.cpu_buckets(samples), ["instance", "cpu"])
+    direct = M.counter_rate(M.dedupe(samples, ["instance", "cpu"]), ["instance", "cpu"])
+    _panel_equal(merged, direct)
+
+
+def test_state_holds_every_sample_once(spark):
+    """Buckets do not overlap: the rows in state do not multiply with the length of the range."""
+    samples = spark.read.parquet(os.path.join(data_dir("sf0.001"), "node_memory_samples.parquet"))
+    buckets = D.memory_buckets(samples)
+    assert buckets.count() <= samples.select("instance", "ts").distinct().count()
