@@ -301,6 +301,37 @@ def exact_percentile(rows: DataFrame, by: Sequence[str], value: str, percent: in
             .groupBy(*by).agg(F.min(value).alias(value)))
 
 
+def usage_review(values: DataFrame, by: Sequence[str], value: str, requested: str, allowed: str,
+                 percent: int = 95) -> DataFrame:
+    """Compare many values of few groups with what each group requests and may use.
+
+    Output ``by..., requested, allowed, points, p<percent>, peak, above_request, above_limit``;
+    the last two are shares.  The percentile is the smallest value that at least
+    ``percent`` % of the values do not exceed.  It is exact without sorting a group:
+    approximate bounds, ten times wider than their error, leave 0.2 % of the
+    values to be sorted, and the rest is only counted.  There must be few enough
+    groups for one row of each to fit into every task.  Values may not be NULL or NaN.
+    """
+    v, n, part = F.col(value), F.count(F.lit(1)), percent / 100
+    near = [F.lit(max(part - 0.001, 0.0)), F.lit(min(part + 0.001, 1.0))]
+    groups = values.groupBy(*by).agg(
+        F.any_value(requested).alias("requested"), F.any_value(allowed).alias("allowed"),
+        n.alias("points"), F.max(v).alias("peak"),
+        (F.count_if(v > F.col(requested)) / n).alias("above_request"),
+        (F.count_if(v > F.col(allowed)) / n).alias("above_limit"),
+        F.percentile_approx(v, F.array(*near), 10_000).alias("_near"))
+    bounds = groups.select(*by, "points", "_near")
+    counts = (values.select(*by, v.alias("_v")).join(F.broadcast(bounds), list(by))
+              .filter(F.col("_v") <= F.col("_near")[1])
+              .groupBy(*by, "points", F.when(F.col("_v") >= F.col("_near")[0], F.col("_v")).alias("_v"))
+              .agg(n.alias("_n")))
+    up_to = F.sum("_n").over(Window.partitionBy(*by).orderBy(F.asc_nulls_first("_v")))
+    found = (counts.withColumn("_up_to", up_to).filter(F.col("_up_to") * 100 >= F.col("points") * percent)
+             .groupBy(*by).agg(F.min("_v").alias(f"p{percent}")))
+    return groups.join(found, list(by)).select(
+        *by, "requested", "allowed", "points", f"p{percent}", "peak", "above_request", "above_limit")
+
+
 def series_ratio(left: DataFrame, right: DataFrame, labels: Sequence[str],
                  value: str = "value") -> DataFrame:
     """``left / right`` for series matched on ``labels`` and ``t_us``.

@@ -19,6 +19,10 @@ ORANGE, RED = 70, 90
 BACKEND_NAMESPACE = "default"
 #: CPU that every back-end pod requests, and the autoscaler's settings.
 REQUESTED_CPU, TARGET_PERCENT, LEAST_REPLICAS, MOST_REPLICAS = 0.1, 60, 1, 4
+#: What the containers of the application request and may use: CPU seconds per second, MiB.
+WORKLOADS = {"backend": {"cpu": (0.1, 0.5), "memory": (128.0, 512.0)},
+             "frontend": {"cpu": (0.05, 0.2), "memory": (64.0, 256.0)},
+             "redis": {"cpu": (0.1, 0.5), "memory": (128.0, 512.0)}}
 
 
 def overload_episodes(panel: DataFrame, name: str) -> DataFrame:
@@ -91,6 +95,29 @@ def backend_replica_demand(spark: SparkSession, folder: str) -> DataFrame:
                     .alias("wanted_replicas"), (F.col("whole") > MOST_REPLICAS).alias("capped")))
 
 
+def workload_resource_review(spark: SparkSession, folder: str) -> DataFrame:
+    """What back end, front end and store really use, against the CPU and memory they request and may use.
+
+    CPU is the rate over five minutes, memory the newest value within them, both
+    for every container series every 30 seconds.
+    """
+    def containers(table):
+        samples = M.normalize_labels(read_table(spark, folder, table), panels.CONTAINER_LABELS)
+        return M.dedupe(samples.filter(F.col("container").isin(*WORKLOADS) & (F.col("pod") != "")
+                                       & (F.col("namespace") == BACKEND_NAMESPACE)), panels.CONTAINER_SERIES)
+
+    limits = F.create_map(*[F.lit(x) for name, resources in WORKLOADS.items()
+                            for resource, (low, high) in resources.items()
+                            for x in (f"{name} {resource}", [low, high])])
+    cpu = M.counter_rate(containers("container_cpu_samples"), panels.CONTAINER_SERIES)
+    memory = M.instant_vector(containers("container_memory_samples"), panels.CONTAINER_SERIES)
+    used = cpu.select("container", F.lit("cpu").alias("resource"), F.col("rate").alias("value")).unionByName(
+        memory.select("container", F.lit("memory").alias("resource"), (F.col("value") / M.MIB).alias("value")))
+    limit = limits[F.concat_ws(" ", "container", "resource")]
+    return M.usage_review(used.withColumns({"low": limit[0], "high": limit[1]}),
+                          ["container", "resource"], "value", "low", "high")
+
+
 def container_restart_report(spark: SparkSession, folder: str, before_s: int = 300) -> DataFrame:
     """Every container restart, and the memory in use in the five minutes before it.
 
@@ -196,6 +223,30 @@ SELECT make_timestamp(t) AS t, pods, cpu, utilization,
        CAST(least(greatest(whole, 1), 4) AS INTEGER) AS wanted_replicas, whole > 4 AS capped FROM c
 """
 
+WORKLOAD_RESOURCE_REVIEW_SQL = f"""
+WITH {panels._DUCK_POD_CPU},
+{panels._DUCK_CONTAINERS.strip()},
+s AS (SELECT * FROM c WHERE namespace = 'default' AND pod <> '' AND container IN ('backend', 'frontend', 'redis')),
+g AS (SELECT DISTINCT pod, container, instance, (us // 30000000 + k) * 30000000 AS t FROM s, range(0, 11) r(k)),
+m AS (SELECT g.pod, g.container, g.instance, g.t, arg_max(s.value, s.us) / 1048576 AS value
+      FROM g JOIN s ON s.pod = g.pod AND s.container = g.container AND s.instance = g.instance
+      AND s.us > g.t - 300000000 AND s.us <= g.t GROUP BY ALL),
+u AS (SELECT container, 'cpu' AS resource, rate AS value FROM cr
+      WHERE namespace = 'default' AND container IN ('backend', 'frontend', 'redis')
+      UNION ALL SELECT container, 'memory', value FROM m WHERE NOT isnan(value)),
+l AS (SELECT *, CASE WHEN container = 'frontend' THEN 0.5 ELSE 1.0 END AS part,
+             row_number() OVER (PARTITION BY container, resource ORDER BY value) AS place,
+             count(*) OVER (PARTITION BY container, resource) AS n FROM u),
+r AS (SELECT *, CAST(CASE resource WHEN 'cpu' THEN 0.1 ELSE 128 END * part AS DOUBLE) AS requested,
+             CAST(CASE WHEN resource = 'memory' THEN 512 * part WHEN container = 'frontend' THEN 0.2
+                  ELSE 0.5 END AS DOUBLE) AS allowed FROM l)
+SELECT container, resource, requested, allowed, count(*) AS points,
+       min(value) FILTER (WHERE place * 100 >= n * 95) AS p95, max(value) AS peak,
+       count(*) FILTER (WHERE value > requested) / count(*) AS above_request,
+       count(*) FILTER (WHERE value > allowed) / count(*) AS above_limit
+FROM r GROUP BY ALL
+"""
+
 CONTAINER_RESTART_REPORT_SQL = f"""
 WITH {panels._DUCK_CONTAINERS},
 s AS (SELECT DISTINCT coalesce(namespace, '') AS namespace, coalesce(pod, '') AS pod,

@@ -101,3 +101,20 @@ def test_node_availability(spark):
     assert (r.reboots, r.down_seconds, r.unobserved_seconds, r.last_reboot) == (2, 70.0, 70.0, at(320))
     assert abs(r.availability - (1 - 70 / 320)) < 1e-12
     assert (got["single"].reboots, got["single"].last_reboot, got["single"].availability) == (0, None, 1.0)
+
+
+def test_usage_review_is_exact_for_large_groups(spark):
+    """Ties, small groups and many values: the percentile is that of the sorted values."""
+    rng = random.Random(3)
+    groups = {"one": [4.0], "two": [1.0, 2.0], "same": [7.0] * 500,
+              "ties": [float(rng.randrange(9)) for _ in range(1999)],
+              "many": [rng.lognormvariate(0, 2) for _ in range(40_000)]}
+    rows = [(name, v, 1.5, 7.0) for name, values in groups.items() for v in values]
+    rng.shuffle(rows)
+    values = spark.createDataFrame(rows, "g string, v double, low double, high double").repartition(7)
+    for percent in (50, 95, 100):
+        got = {r.g: r for r in M.usage_review(values, ["g"], "v", "low", "high", percent).collect()}
+        for name, vs in groups.items():
+            assert got[name][f"p{percent}"] == sorted(vs)[-(-len(vs) * percent // 100) - 1]
+            assert got[name].points == len(vs) and got[name].peak == max(vs)
+            assert got[name].above_limit == sum(v > 7 for v in vs) / len(vs)

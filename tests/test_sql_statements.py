@@ -48,6 +48,7 @@ CASES = [
     (operations.node_overload_episodes, operations.NODE_OVERLOAD_EPISODES_SQL, False),
     (operations.backend_pod_health, operations.BACKEND_POD_HEALTH_SQL, False),
     (operations.backend_replica_demand, operations.BACKEND_REPLICA_DEMAND_SQL, False),
+    (operations.workload_resource_review, operations.WORKLOAD_RESOURCE_REVIEW_SQL, False),
     (operations.container_restart_report, operations.CONTAINER_RESTART_REPORT_SQL, False),
     (operations.node_availability_report, operations.NODE_AVAILABILITY_REPORT_SQL, False),
     (metrics.cpu_counter_rate, metrics.CPU_COUNTER_RATE_SQL, False),
