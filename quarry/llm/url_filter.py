@@ -61,6 +61,9 @@ _TO_LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
 
 #: Longer words are looked up by their first letters.
 KEY_LETTERS = 8
+#: Memory that the words of the documents may take in every worker, and what a word takes
+#: besides its letters.
+SHARED_BYTES, WORD_BYTES = 200_000_000, 200
 
 
 @dataclass(frozen=True)
@@ -147,13 +150,20 @@ class UrlClassifier:
                  counts: Mapping[str, int] | None = None, total: int = 0):
         """``counts``: how often words occur among ``total`` words of text."""
         bad, good = (Counter(" ".join(p).split()) for p in (blocked, allowed))
-        self.words = (WordModel(bad + good) if counts is None else
-                      WordModel(dict.fromkeys(bad + good, 1) | dict(counts), total + len(bad + good)))
+        self.labelled = dict.fromkeys(bad + good, 1)
+        if counts is None:
+            self.words = WordModel(bad + good)
+        else:
+            self.use_words(counts, total)
         size = len(bad + good)
         self.weight = {w: math.log((bad[w] + smoothing) / (bad.total() + smoothing * size))
                        - math.log((good[w] + smoothing) / (good.total() + smoothing * size))
                        for w in bad + good}
 
+    def use_words(self, counts: Mapping[str, int], total: int) -> None:
+        """Split names by these words; only those inside the next names are needed."""
+        self.words = WordModel(self.labelled | dict(counts), total + len(self.labelled))
+
     def tokens(self, host: str, path: str) -> list[str]:
         names = _TOKEN.findall(host)
         return ([w for name in names for w in self.words.split(name)]
@@ -168,40 +178,77 @@ def _letter_runs(text: Column) -> Column:
     return F.explode(F.split(F.lower(text), r"[^\p{L}]+"))
 
 
-def count_name_words(pages: DataFrame, docs: DataFrame) -> tuple[dict[str, int], int]:
-    """How often the words that may be inside host names occur in the documents, and the
-    number of all words.
+def _host_names(pages: DataFrame) -> DataFrame:
+    """``host, name``: the runs of letters in every host."""
+    host = F.regexp_extract("url", _HEAD.pattern, 1).alias("host")
+    return (pages.select(host).distinct().select("host", _letter_runs(F.col("host")).alias("name"))
+            .where("length(name) > 1"))
+
+
+def _with_keys(names: DataFrame) -> DataFrame:
+    """Each name with the first letters (``key``) of all words that may be inside it.
+
+    Names are only cut into pieces of that length, however long they are.
+    """
+    return (names.select("*", F.explode(F.expr("sequence(1, length(name) - 1)")).alias("start"))
+            .select(*names.columns, F.explode(F.expr(
+                f"transform(sequence(2, least({KEY_LETTERS}, length(name) - start + 1)), "
+                "size -> substring(name, start, size))")).alias("key")).distinct())
+
+
+def count_name_words(pages: DataFrame, docs: DataFrame) -> tuple[DataFrame, int]:
+    """How often the words that may be inside host names occur in the documents
+    (``word, n``), and the number of all words.
 
-    A word may be inside a name if the name has its first letters; names are only
-    cut into pieces of that length, however long they are.  Words of one letter
-    are left out: they would take every name apart.
+    Words of one letter are left out: they would take every name apart.
     """
-    path = f"{scratch_path(docs.sparkSession, 'words')}/counts"
+    spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "words")
     (docs.select(_letter_runs(F.col("text")).alias("word")).where("length(word) > 1")
-     .groupBy("word").agg(F.count("*").alias("n")).write.parquet(path))
-    counts = docs.sparkSession.read.schema("word string, n long").parquet(path)
-    names = (pages.select(_letter_runs(F.regexp_extract("url", _HEAD.pattern, 1)).alias("name"))
-             .where("length(name) > 1").distinct())
-    keys = (names.select("name", F.explode(F.expr("sequence(1, length(name) - 1)")).alias("start"))
-            .select(F.explode(F.expr(f"transform(sequence(2, least({KEY_LETTERS}, length(name) - start + 1)), "
-                                     "size -> substring(name, start, size))")).alias("key"))
-            .distinct())
+     .groupBy("word").agg(F.count("*").alias("n")).write.parquet(f"{path}/counts"))
+    counts = spark.read.schema("word string, n long").parquet(f"{path}/counts")
     total = counts.agg(F.sum("n")).first()[0] or 0
-    inside = counts.join(keys, F.substring("word", 1, KEY_LETTERS) == F.col("key"), "left_semi")
-    return {r.word: r.n for r in inside.toLocalIterator()}, total
+    keys = _with_keys(_host_names(pages).select("name").distinct()).select("key").distinct()
+    (counts.join(keys, _first_letters() == F.col("key"), "left_semi")
+     .write.parquet(f"{path}/inside"))
+    return spark.read.schema("word string, n long").parquet(f"{path}/inside"), total
+
+
+def _first_letters() -> Column:
+    return F.substring("word", 1, KEY_LETTERS)
+
+
+def add_host_words(pages: DataFrame, counts: DataFrame) -> DataFrame:
+    """``pages`` with ``words``: the counted words inside the names of each page's host."""
+    inside = (_with_keys(_host_names(pages)).join(counts, _first_letters() == F.col("key"))
+              .where(F.contains("name", "word"))
+              .groupBy("host").agg(F.map_from_entries(F.collect_set(F.struct("word", "n"))).alias("words")))
+    return (pages.withColumn("host", F.regexp_extract("url", _HEAD.pattern, 1))
+            .join(inside, "host", "left").drop("host"))
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule], limit: float = 1.0,
-               docs: DataFrame | None = None) -> DataFrame:
+               docs: DataFrame | None = None, shared_bytes: int = SHARED_BYTES) -> DataFrame:
     """Allow or block every page: ``page_id, host, path, rule, verdict, score``.
 
     The longest fitting rule decides; without one, the address is blocked when
     its log odds exceed ``limit``.  Null urls and urls without ``://`` have an
     empty host and path and are allowed; repeated rows are judged one by one; an
-    empty table gives no rows; columns besides ``page_id`` and ``url`` are ignored.  Host names are split by
-    the words of ``docs``; without it, by those of the labelled phrases alone.
+    empty table gives no rows; columns besides ``page_id`` and ``url`` are ignored.
+
+    Host names are split by the words of ``docs``; without it, by those of the
+    labelled phrases alone.  Every worker gets the words that may be inside names
+    if they take at most ``shared_bytes``; otherwise a join gives each host its own.
+    The verdicts are the same.
     """
-    counts, total = count_name_words(pages, docs) if docs is not None else (None, 0)
+    pages = pages.selectExpr("cast(page_id AS long) page_id", "url")
+    counts, total = None, 0
+    if docs is not None:
+        words, total = count_name_words(pages, docs)
+        size = words.agg(F.sum(F.octet_length("word") + WORD_BYTES)).first()[0] or 0
+        if size <= shared_bytes:
+            counts = {r.word: r.n for r in words.toLocalIterator()}
+        else:
+            pages = add_host_words(pages, words)
     shared = pages.sparkSession.sparkContext.broadcast((counts, total))
 
     def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,8 +256,10 @@ def judge_urls(pages: DataFrame, rules: list[Rule], limit: float = 1.0,
         known, classifier = Rules(rules), UrlClassifier(counts=counts, total=total)
         for batch in batches:
             out = []
-            for page_id, url in zip(*(batch.column(c).to_pylist() for c in ("page_id", "url"))):
+            for page_id, url, *words in zip(*(column.to_pylist() for column in batch.columns)):
                 host, path = split_url(url)
+                if words:
+                    classifier.use_words(dict(words[0] or ()), total)
                 rule, score = known.match(host, path), classifier.score(host, path)
                 verdict = rule.verdict if rule else "block" if score > limit else "allow"
                 out.append((page_id, host, path, rule and rule.pattern, verdict, score))
@@ -220,5 +269,5 @@ def judge_urls(pages: DataFrame, rules: list[Rule], limit: float = 1.0,
                     pa.int64(), *[pa.string()] * 4, pa.float64()])],
                 ["page_id", "host", "path", "rule", "verdict", "score"])
 
-    return pages.selectExpr("cast(page_id AS long) page_id", "url").mapInArrow(
+    return pages.mapInArrow(
         judge, "page_id long, host string, path string, rule string, verdict string, score double")
