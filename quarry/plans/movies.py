@@ -8,14 +8,17 @@ it.
 
 from __future__ import annotations
 
+import itertools
 import logging
 import time
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.strings import split_tags
 from quarry.operators import catalog, clean, profile
-from quarry.operators.merge import merge_rows, number_order
+from quarry.operators.merge import largest_rows, merge_rows, number_order
+from quarry.operators.related import most_alike
 from quarry.operators.text import word_count
 from quarry.plans.text import DUCK_WORD_SEPARATORS, duck_lower
 from quarry.session import scratch_path
@@ -325,6 +328,29 @@ def current_movie_catalog(spark: SparkSession, folder: str, table: str | None =
     return merge_fetches(stored, raw_movies(spark, folder))
 
 
+def related_movies(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """For every movie the ten others most like it in genres, directors and countries.
+
+    Among equally alike movies those with more votes come first.
+    """
+    path, parts = scratch_path(spark, "related-movies"), itertools.count()
+
+    def store(df: DataFrame) -> DataFrame:
+        part = f"{path}/{next(parts)}"
+        df.write.parquet(part)
+        return spark.read.schema(df.schema).parquet(part)
+
+    current = largest_rows(raw_movies(spark, folder), ["movie_id"], number_order("rating_count"))
+    traits = F.concat(*[
+        F.transform(F.coalesce(split_tags(F.col(c), "/"), F.array().cast("array<string>")),
+                    lambda piece, c=c: F.concat(F.lit(f"{c}:"), piece))
+        for c in ("genres", "directors", "countries")])
+    votes = F.nanvl(F.coalesce("rating_count", F.lit(float("nan"))), F.lit(float("-inf")))
+    items = current.select(F.col("movie_id").alias("id"), F.array_distinct(traits).alias("traits"),
+                           (-votes).alias("rank"))
+    return most_alike(items, store, k).withColumnRenamed("id", "movie_id")
+
+
 MOVIES_VIEW = "movies"
 GENRE_VIEW = "genre_movies"
 
@@ -600,6 +626,24 @@ QUALIFY row_number() OVER (PARTITION BY movie_id ORDER BY
     directors DESC NULLS LAST, countries DESC NULLS LAST, summary DESC NULLS LAST) = 1
 """
 
+RELATED_MOVIES_SQL = f"""
+WITH m AS ({CURRENT_MOVIE_CATALOG_SQL}),
+p AS (SELECT movie_id, 'g' AS kind, unnest(string_split(genres, '/')) AS piece FROM m
+      UNION ALL SELECT movie_id, 'd', unnest(string_split(directors, '/')) FROM m
+      UNION ALL SELECT movie_id, 'c', unnest(string_split(countries, '/')) FROM m),
+t AS (SELECT DISTINCT movie_id, kind, trim(piece, ' ') AS piece FROM p WHERE trim(piece, ' ') <> ''),
+n AS (SELECT movie_id, count(*) AS n FROM t GROUP BY 1),
+s AS (SELECT a.movie_id, b.movie_id AS related_id, count(*) AS shared
+      FROM t a JOIN t b ON a.kind = b.kind AND a.piece = b.piece AND a.movie_id <> b.movie_id GROUP BY ALL),
+l AS (SELECT s.movie_id, related_id, shared / (x.n + y.n - shared) AS likeness,
+             CASE WHEN CAST(rating_count AS VARCHAR) <> 'nan' THEN rating_count END AS votes
+      FROM s JOIN n x ON x.movie_id = s.movie_id JOIN n y ON y.movie_id = related_id
+      JOIN m ON m.movie_id = related_id)
+SELECT movie_id, CAST(row_number() OVER (PARTITION BY movie_id ORDER BY likeness DESC, votes DESC NULLS LAST,
+       related_id) AS INTEGER) AS position, related_id, likeness
+FROM l QUALIFY position <= 10
+"""
+
 MOVIE_CSV_ROUND_TRIP_SQL = "SELECT * FROM movie_catalog"
 
 SUMMARY_WORD_COUNT_SQL = f"""

@@ -33,6 +33,7 @@ CASES = [
     (movies.non_null_counts, movies.NON_NULL_COUNTS_SQL, False),
     (movies.clean_movie_csv, movies.CLEANED_MOVIES_SQL, False),
     (movies.current_movie_catalog, movies.CURRENT_MOVIE_CATALOG_SQL, False),
+    (movies.related_movies, movies.RELATED_MOVIES_SQL, False),
     (movies.movie_csv_round_trip, movies.MOVIE_CSV_ROUND_TRIP_SQL, False),
     (movies.summary_word_count, movies.SUMMARY_WORD_COUNT_SQL, False),
     (text.word_count, text.WORD_COUNT_SQL, False),
