@@ -54,19 +54,28 @@ def most_alike(items: DataFrame, store: Callable[[DataFrame], DataFrame], k: int
     common = (held.where("common").groupBy("set").agg(F.array_sort(F.collect_list("trait")).alias("common")))
     wide = held.join(common.where(F.size("common") > most_combined), "set", "left_semi")
 
-    combined = store(common.where(F.size("common") <= most_combined)
-                     .select("set", F.explode(_combinations(F.col("common"))).alias("shared")))
     sizes = sets.select("set", F.size("traits").alias("size"), F.col("best")[0].alias("first"))
+    combined = store(common.where(F.size("common") <= most_combined).join(sizes, "set")
+                     .select("set", "size", "first", F.explode(_combinations(F.col("common"))).alias("shared")))
     order = Window.partitionBy("shared", "size").orderBy("first")
-    leaders = (combined.join(sizes, "set").withColumn("place", F.row_number().over(order))
-               .where(F.col("place") <= k + 1).select("shared", F.col("set").alias("other")))
+    leaders = (combined.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k + 1)
+               .select("shared", F.col("set").alias("other"), F.col("size").alias("their_size"),
+                       F.col("first").alias("theirs")))
+    # Two sets are at least as much alike as any combination they share shows, so the
+    # same holds here: what comes after k + 1 others cannot be among the best.
+    n = F.size("shared")
+    shown = (combined.join(leaders, "shared").groupBy("set", "other")
+             .agg(F.max(n / (F.col("size") + F.col("their_size") - n)).alias("shown"),
+                  F.any_value("theirs").alias("theirs")))
+    by_shown = Window.partitionBy("set").orderBy(F.desc("shown"), "theirs")
+    hopeful = shown.withColumn("place", F.row_number().over(by_shown)).where(F.col("place") <= k + 1)
 
     def through_trait(left: DataFrame, right: DataFrame) -> DataFrame:
         return left.select("set", "trait").join(
             right.select(F.col("set").alias("other"), "trait"), "trait").select("set", "other")
 
     few = held.where("NOT common")
-    pairs = (combined.join(leaders, "shared").select("set", "other")
+    pairs = (hopeful.select("set", "other")
              .union(through_trait(few, few)).union(through_trait(wide, held))
              .union(through_trait(held, wide)).distinct())
 
