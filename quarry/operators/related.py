@@ -64,9 +64,8 @@ def most_alike(items: DataFrame, store: Callable[[DataFrame], DataFrame], k: int
     # Two sets are at least as much alike as any combination they share shows, so the
     # same holds here: what comes after k + 1 others cannot be among the best.
     n = F.size("shared")
-    shown = (combined.join(leaders, "shared").groupBy("set", "other")
-             .agg(F.max(n / (F.col("size") + F.col("their_size") - n)).alias("shown"),
-                  F.any_value("theirs").alias("theirs")))
+    shown = (combined.join(leaders, "shared").groupBy("set", "other", "theirs")
+             .agg(F.max(n / (F.col("size") + F.col("their_size") - n)).alias("shown")))
     by_shown = Window.partitionBy("set").orderBy(F.desc("shown"), "theirs")
     hopeful = shown.withColumn("place", F.row_number().over(by_shown)).where(F.col("place") <= k + 1)
 
