@@ -3,9 +3,8 @@
 Items with the same traits are one set.  Two sets that share a rare trait are
 paired through it: a rare trait has few holders.  All other pairs share common
 traits only.  For these, every combination of a set's common traits keeps the few
-best sets of each size that have all of them: an item with that size and exactly
-these traits in common can only be beaten by items that are at least as much
-alike.  So the work grows with the number of sets and not with its square,
+smallest sets that have all of them: whatever has exactly these traits in common with a
+set is less like it than any smaller set that has them, too.  So the work grows with the number of sets and not with its square,
 even if a trait is held by a third of all items.
 """
 
@@ -24,7 +23,7 @@ MOST_COMBINED = 10
 
 def _combinations(values: Column) -> Column:
     """All non-empty selections from an array, each in the array's order."""
-    none = F.array(F.array().cast("array<string>"))
+    none = F.array(F.array().cast("array<bigint>"))
     every = F.aggregate(values, none, lambda found, value: F.concat(
         found, F.transform(found, lambda one: F.concat(one, F.array(value)))))
     return F.filter(every, lambda one: F.size(one) > 0)
@@ -48,24 +47,29 @@ def most_alike(items: DataFrame, store: Callable[[DataFrame], DataFrame], k: int
                  .groupBy("traits").agg(F.array_sort(F.collect_list(one)).alias("best"))
                  .withColumn("set", F.col("best")[0]["id"]))
 
-    held = sets.select("set", F.explode("traits").alias("trait"))
-    holders = held.groupBy("trait").agg(F.count(F.lit(1)).alias("holders"))
-    held = store(held.join(holders, "trait").select("set", "trait", (F.col("holders") > rare).alias("common")))
+    held = sets.select("set", F.explode("traits").alias("name"))
+    # Numbers stand for the traits from here on: they take less room than names.
+    traits = store(held.groupBy("name").agg((F.count(F.lit(1)) > rare).alias("common"))
+                   .withColumn("trait", F.monotonically_increasing_id()))
+    held = store(held.join(traits, "name").select("set", "trait", "common"))
     common = (held.where("common").groupBy("set").agg(F.array_sort(F.collect_list("trait")).alias("common")))
     wide = held.join(common.where(F.size("common") > most_combined), "set", "left_semi")
 
     sizes = sets.select("set", F.size("traits").alias("size"), F.col("best")[0].alias("first"))
-    combined = store(common.where(F.size("common") <= most_combined).join(sizes, "set")
-                     .select("set", "size", "first", F.explode(_combinations(F.col("common"))).alias("shared")))
-    order = Window.partitionBy("shared", "size").orderBy("first")
+    few_common = store(common.where(F.size("common") <= most_combined).join(sizes, "set")
+                       .select("size", "first", "common"))
+    # Made anew for each use, as the combinations are many times larger than the sets.
+    combined = few_common.select("size", "first", F.explode(_combinations(F.col("common"))).alias("shared"))
+    order = Window.partitionBy("shared").orderBy("size", "first")
     leaders = (combined.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k + 1)
-               .select("shared", F.col("set").alias("other"), F.col("size").alias("their_size"),
-                       F.col("first").alias("theirs")))
+               .select("shared", F.col("size").alias("their_size"), F.col("first").alias("theirs")))
     # Two sets are at least as much alike as any combination they share shows, so the
     # same holds here: what comes after k + 1 others cannot be among the best.
     n = F.size("shared")
-    shown = (combined.join(leaders, "shared").groupBy("set", "other", "theirs")
-             .agg(F.max(n / (F.col("size") + F.col("their_size") - n)).alias("shown")))
+    shown = (combined.join(leaders, "shared").where("first.id <> theirs.id")
+             .groupBy(F.col("first.id").alias("set"), "theirs")
+             .agg(F.max(n / (F.col("size") + F.col("their_size") - n)).alias("shown"))
+             .withColumn("other", F.col("theirs.id")))
     by_shown = Window.partitionBy("set").orderBy(F.desc("shown"), "theirs")
     hopeful = shown.withColumn("place", F.row_number().over(by_shown)).where(F.col("place") <= k + 1)
 
@@ -74,7 +78,7 @@ def most_alike(items: DataFrame, store: Callable[[DataFrame], DataFrame], k: int
             right.select(F.col("set").alias("other"), "trait"), "trait").select("set", "other")
 
     few = held.where("NOT common")
-    pairs = (hopeful.select("set", "other")
+    pairs = (hopeful.select("set", "other").union(sets.select("set", F.col("set").alias("other")))
              .union(through_trait(few, few)).union(through_trait(wide, held))
              .union(through_trait(held, wide)).distinct())
 

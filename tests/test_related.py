@@ -21,3 +21,18 @@ def test_equals_all_pairs(spark):
         got = most_alike(df, lambda table: table.checkpoint(), 4, rare, most_combined)
         assert {tuple(r) for r in got.collect()} == want
     assert most_alike(df.limit(0), lambda table: table.checkpoint()).count() == 0
+
+
+def test_stores_sets_and_not_their_combinations(spark):
+    """Eight common traits have 255 combinations; what is stored grows with the items instead."""
+    rng, stored = random.Random(5), []
+    items = [(i, rng.sample("abcdefghijkl", 8), 0.0) for i in range(200)]
+
+    def store(table):
+        kept = table.checkpoint()
+        stored.append(kept.count())
+        return kept
+
+    df = spark.createDataFrame(items, "id long, traits array<string>, rank double")
+    assert most_alike(df, store, 3, 10).count() == 600
+    assert sum(stored) < 12 * len(items)
