@@ -168,3 +168,11 @@ def test_stopped_training_ends_the_same(spark):
     np.testing.assert_allclose(history(spark, resumed), history(spark, whole), atol=1e-6)
     with pytest.raises(ValueError):
         T.train(spark, df, epochs=3, state=state, **{**settings, "seed": 4})
+
+
+def test_steps_of_two_workers_do_not_wait(spark):
+    """Thirty tiny steps: waiting a second at each for the other worker would take thirty."""
+    df = _images(spark, 60)
+    T.train(spark, df, world_size=2, batch_size=30)                            # starts the Python workers
+    result = T.train(spark, df, world_size=2, batch_size=1)
+    assert result.steps_per_epoch == 30 and result.train_seconds < 25
