@@ -176,3 +176,10 @@ def test_steps_of_two_workers_do_not_wait(spark):
     T.train(spark, df, world_size=2, batch_size=30)                            # starts the Python workers
     result = T.train(spark, df, world_size=2, batch_size=1)
     assert result.steps_per_epoch == 30 and result.train_seconds < 25
+
+
+def test_packed_pictures_are_read_like_plain_ones():
+    pixels = pd.Series([list(range(784)), [7] * 784])
+    np.testing.assert_array_equal(cnn.normalized(cnn.packed(pixels), 0.1, 0.3), cnn.normalized(pixels, 0.1, 0.3))
+    with pytest.raises(ValueError, match="784 pixels"):
+        cnn.normalized(cnn.packed(pd.Series([[1, 2], None])), 0.1, 0.3)
