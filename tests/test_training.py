@@ -183,3 +183,13 @@ def test_packed_pictures_are_read_like_plain_ones():
     np.testing.assert_array_equal(cnn.normalized(cnn.packed(pixels), 0.1, 0.3), cnn.normalized(pixels, 0.1, 0.3))
     with pytest.raises(ValueError, match="784 pixels"):
         cnn.normalized(cnn.packed(pd.Series([[1, 2], None])), 0.1, 0.3)
+
+
+def test_single_precision_gradient_is_close():
+    rng, weights = np.random.default_rng(2), cnn.flatten(cnn.init_params(3))
+    pixels, labels = rng.integers(0, 256, (12, 784)), rng.integers(0, 10, 12)
+    rows = pd.DataFrame({"rank": 0, "label": labels, "pixels": list(pixels)})
+    gradient, seen = cnn.step_gradient(weights, rows, 12, 1, 0.1, 0.3)
+    loss, exact = cnn.loss_and_grad(cnn.unflatten(weights), cnn.normalized(list(pixels), 0.1, 0.3), labels)
+    np.testing.assert_allclose(gradient, cnn.flatten(exact) / 12, atol=1e-5)
+    assert seen[0][0] == 12 and np.isclose(seen[0][1], loss)
