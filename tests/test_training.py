@@ -193,3 +193,16 @@ def test_single_precision_gradient_is_close():
     loss, exact = cnn.loss_and_grad(cnn.unflatten(weights), cnn.normalized(list(pixels), 0.1, 0.3), labels)
     np.testing.assert_allclose(gradient, cnn.flatten(exact) / 12, atol=1e-5)
     assert seen[0][0] == 12 and np.isclose(seen[0][1], loss)
+
+
+def test_parts_of_a_step_add_up():
+    """The tasks that share a step return gradients whose sum is that of the whole step."""
+    rng = np.random.default_rng(4)
+    images = [(i // 2, i % 2, i % 10, rng.integers(0, 256, 784).tolist()) for i in range(8)]
+    weights = type("Shared", (), {"value": cnn.flatten(cnn.init_params(3)).astype(np.float32)})
+    run = cnn.shared_step(weights, 4, 2, 0.1, 0.3)
+
+    def gradient(part):
+        return np.frombuffer(next(run([{"images": part}]))[0], np.float32)
+
+    np.testing.assert_allclose(gradient(images[::2]) + gradient(images[1::2]), gradient(images), atol=1e-5)
