@@ -206,3 +206,10 @@ def test_parts_of_a_step_add_up():
         return np.frombuffer(next(run([{"images": part}]))[0], np.float32)
 
     np.testing.assert_allclose(gradient(images[::2]) + gradient(images[1::2]), gradient(images), atol=1e-5)
+
+
+def test_a_tied_pool_passes_its_gradient_to_the_first_corner():
+    """An even picture ties all corners; no images give no logits."""
+    kept = cnn._conv_pool(np.ones((1, 4, 4, 2)), np.ones((1, 1, 3, 3)), np.zeros(1))[1]
+    np.testing.assert_array_equal(cnn._conv_pool_grad(np.full((1, 1, 1, 2), 5.0), kept)[2], [[5, 5, 0, 0, 0, 0, 0, 0]])
+    assert cnn.forward(cnn.init_params(1), np.zeros((0, 784))).shape == (0, 10)
