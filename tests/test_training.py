@@ -208,6 +208,13 @@ def test_parts_of_a_step_add_up():
     np.testing.assert_allclose(gradient(images[::2]) + gradient(images[1::2]), gradient(images), atol=1e-5)
 
 
+def test_weights_travel_with_each_step(spark, monkeypatch):
+    """Every task of every step would wait for a broadcast besides its job."""
+    df = _images(spark, 8)
+    monkeypatch.setattr(spark.sparkContext, "broadcast", None)
+    assert T.train(spark, df, world_size=2, batch_size=2, seed=5).steps_per_epoch == 2
+
+
 def test_a_tied_pool_passes_its_gradient_to_the_first_corner():
     """An even picture ties all corners; no images give no logits."""
     kept = cnn._conv_pool(np.ones((1, 4, 4, 2)), np.ones((1, 1, 3, 3)), np.zeros(1))[1]
