@@ -215,6 +215,18 @@ def test_weights_travel_with_each_step(spark, monkeypatch):
     assert T.train(spark, df, world_size=2, batch_size=2, seed=5).steps_per_epoch == 2
 
 
+def test_model_code_is_pickled_once_for_all_steps(spark, monkeypatch):
+    dumps, code = T.cloudpickle.dumps, []
+
+    def counted(value, *settings):
+        code.append(value is cnn.shared_step)
+        return dumps(value, *settings)
+
+    monkeypatch.setattr(T.cloudpickle, "dumps", counted)
+    assert T.train(spark, _images(spark, 12), world_size=2, batch_size=2, seed=5).steps_per_epoch == 3
+    assert sum(code) == 1
+
+
 def test_a_tied_pool_passes_its_gradient_to_the_first_corner():
     """An even picture ties all corners; no images give no logits."""
     kept = cnn._conv_pool(np.ones((1, 4, 4, 2)), np.ones((1, 1, 3, 3)), np.zeros(1))[1]
